@@ -15,4 +15,23 @@ Layout:
 * ``streaming`` -- Structured Streaming versions of the incremental jobs
 """
 
+import sys as _sys
+
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value for Python workers.
+
+    Executors then run the package's Arrow task functions without having the
+    package installed; only PySpark, pyarrow and the standard library are
+    needed there.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
+
+_ship_by_value()
