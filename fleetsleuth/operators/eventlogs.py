@@ -69,7 +69,7 @@ _ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})
 def parse_event_time(text) -> F.Column:
     """``M/d/yyyy h:mm:ss AM|PM`` or ``yyyy-MM-dd HH:mm:ss`` as a zone-less timestamp, else null."""
     def g(p, i):
-        return F.regexp_extract(text, p, i).cast("int")
+        return F.regexp_extract(text, p, i).try_cast("int")
 
     us_hour = g(_US_TIME, 4)
     pm = F.regexp_extract(text, _US_TIME, 7) == "PM"

@@ -21,7 +21,7 @@ _DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}
 
 
 def _dt_part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, _DATE_TIME, i).cast("int")
+    return F.regexp_extract(text, _DATE_TIME, i).try_cast("int")
 
 
 def parse_datetime(text: Column) -> Column:

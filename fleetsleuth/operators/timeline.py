@@ -30,7 +30,7 @@ def _date_part(date: Column, iso_group: int, us_group: int) -> Column:
         F.when(date.rlike(_ISO_DATE), F.regexp_extract(date, _ISO_DATE, iso_group)),
         F.when(date.rlike(_US_DASH_DATE), F.regexp_extract(date, _US_DASH_DATE, us_group)),
         F.when(date.rlike(_US_SLASH_DATE), F.regexp_extract(date, _US_SLASH_DATE, us_group)),
-    ).cast("int")
+    ).try_cast("int")
 
 
 def parse_event_ts(date: Column, time: Column) -> Column:
@@ -39,12 +39,12 @@ def parse_event_ts(date: Column, time: Column) -> Column:
     month = _date_part(date, 2, 1)
     day = _date_part(date, 3, 2)
     ok_time = time.rlike(_TIME)
-    hour = F.when(ok_time, F.regexp_extract(time, _TIME, 1)).cast("int")
-    minute = F.when(ok_time, F.regexp_extract(time, _TIME, 2)).cast("int")
+    hour = F.when(ok_time, F.regexp_extract(time, _TIME, 1)).try_cast("int")
+    minute = F.when(ok_time, F.regexp_extract(time, _TIME, 2)).try_cast("int")
     frac = F.regexp_extract(time, _TIME, 4)
     seconds = F.when(
         ok_time,
-        F.concat(F.regexp_extract(time, _TIME, 3), F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(8,6)"),
+        F.concat(F.regexp_extract(time, _TIME, 3), F.lit("."), F.rpad(frac, 6, "0")).try_cast("decimal(8,6)"),
     )
     valid = F.coalesce(hour <= 23, F.lit(False)) & year.isNotNull()
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))

@@ -37,12 +37,57 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return f"{table.rstrip('/')}/v={versions[-1]}" if versions else None
 
 
-def write_version(spark: SparkSession, table: str, parts: dict[str, DataFrame]) -> str:
-    """Write the next version, one Parquet folder per part, then mark it complete."""
+def write_version(
+    spark: SparkSession, table: str, parts: dict[str, DataFrame], marks: tuple[str, ...] = ()
+) -> str:
+    """Write the next version, one Parquet folder per part, then mark it complete.
+
+    ``marks`` are empty marker files written before the completion marker.
+    """
     versions = _versions(spark, table)
     folder = f"{table.rstrip('/')}/v={(versions[-1] + 1) if versions else 0}"
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    for mark in marks:
+        fs, p = _fs(spark, f"{folder}/{mark}")
+        fs.create(p, True).close()
     fs, p = _fs(spark, f"{folder}/{_MARKER}")
     fs.create(p, True).close()
     return folder
+
+
+_BATCH_MARK = "_BATCH_"
+
+
+def _last_batch(spark: SparkSession, folder: str) -> int | None:
+    fs, p = _fs(spark, folder)
+    ids = [
+        int(s.getPath().getName()[len(_BATCH_MARK):])
+        for s in fs.listStatus(p)
+        if s.getPath().getName().startswith(_BATCH_MARK)
+    ]
+    return max(ids) if ids else None
+
+
+def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Replace the rows of ``keys`` present in ``batch`` and add new keys, as a new version.
+
+    The version records ``batch_id``; a batch not newer than the last one
+    recorded is skipped, so replaying a micro-batch after a restart changes
+    nothing.  Keys must not be null.
+    """
+    current = latest_version(spark, table)
+    if current is not None:
+        done = _last_batch(spark, current)
+        if done is not None and done >= batch_id:
+            return
+    batch = batch.persist()
+    try:
+        if current is None:
+            merged = batch
+        else:
+            old = spark.read.parquet(f"{current}/rows")
+            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        write_version(spark, table, {"rows": merged}, marks=(f"{_BATCH_MARK}{batch_id}",))
+    finally:
+        batch.unpersist()
