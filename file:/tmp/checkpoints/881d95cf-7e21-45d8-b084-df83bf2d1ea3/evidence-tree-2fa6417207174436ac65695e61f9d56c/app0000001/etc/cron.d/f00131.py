@@ -1,0 +1,11 @@
+listen 0 0 0 value disable 1
+root host level listen yes 日本 key
+été yes host # value key /var/log
+allow yes = yes log include debug
+key yes value log disable no /var/log
+1 été = deny key host #
+retry retry log level timeout été key
+0 no timeout path yes user #
+host level # = root allow enable
+no no debug 1 allow root enable
+1 timeout

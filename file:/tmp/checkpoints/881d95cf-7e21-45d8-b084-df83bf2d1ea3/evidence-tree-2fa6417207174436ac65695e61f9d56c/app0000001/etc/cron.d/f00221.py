@@ -1,0 +1,10 @@
+日本 include port debug root 1 /tmp
+timeout 日本 = root disable no path
+listen timeout level 1 /tmp deny 日本
+# host deny yes log timeout #
+été listen log level allow # disable
+# log enable /var/log retry log host
+include host deny yes root key listen
+port été 1 retry enable port allow
+deny host allow level yes enable key
+port no level value

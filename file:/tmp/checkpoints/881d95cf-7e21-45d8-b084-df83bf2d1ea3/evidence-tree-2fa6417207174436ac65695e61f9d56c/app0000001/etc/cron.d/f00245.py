@@ -1,0 +1,11 @@
+value 1 user retry listen value root
+été yes timeout deny timeout yes include
+value # deny 日本 host yes deny
+yes user deny retry /var/log # timeout
+level key level 1 value 日本 disable
+= disable /tmp user enable root no
+yes host 1 = host key key
+value allow include level été no 1
+log disable root 0 disable level root
+no yes timeout timeout 日本 日本 0
+value port

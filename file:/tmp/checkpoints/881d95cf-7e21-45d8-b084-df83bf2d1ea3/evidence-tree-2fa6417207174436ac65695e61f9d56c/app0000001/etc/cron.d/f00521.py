@@ -1,0 +1,5 @@
+disable timeout listen key listen path été
+host 0 disable level deny disable allow
+timeout key enable path /tmp retry été
+retry retry port /tmp allow 0 port
+key disable host value

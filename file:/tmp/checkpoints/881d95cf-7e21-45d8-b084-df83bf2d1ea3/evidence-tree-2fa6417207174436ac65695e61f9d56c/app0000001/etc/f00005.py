@@ -1,0 +1,2 @@
+g��?�ҭK�9�`���;���N��׿�(��bf��IM")0���[�깖��Ggh���Jkr!��܄U����=�f������S�+����D���]
+�����`Q���y��*���zS����1��跦�;M�RK��%�$Zu]�ۻD@���1�K򵵫b��Œ_yO��M
\ No newline at end of file

@@ -1,0 +1,9 @@
+listen timeout debug yes # # log
+日本 1 /var/log yes yes port enable
+value log /var/log deny no host 日本
+listen listen deny debug allow port include
+level port allow no user path include
+= path log allow key root =
+allow enable port retry 0 include 1
+deny host value host log été log
+log /tmp

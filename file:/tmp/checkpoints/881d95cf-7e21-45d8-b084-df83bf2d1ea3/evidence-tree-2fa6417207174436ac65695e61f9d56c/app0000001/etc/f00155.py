@@ -1,0 +1,8 @@
+0 deny key level 日本 level /tmp
+no = 0 disable /tmp listen value
+été enable port path key include log
+enable no /tmp host enable port 日本
+# log deny path # log =
+timeout debug 0 level disable /var/log key
+1 deny 0 value deny enable 1
+/var/log key listen /var/log 1 =

@@ -1,0 +1 @@
+value enable # root no user allow

@@ -1,0 +1 @@
+host host timeout root host host

@@ -1,0 +1,10 @@
+no key port allow retry include path
+= include # 日本 0 /tmp =
+path path 0 path retry include /tmp
+1 include retry /tmp port port level
+debug 1 no = /tmp retry host
+0 enable log root # user user
+/tmp log été path debug include root
+# user value deny log retry retry
+value enable = disable /var/log no allow
+enable level no

@@ -1,0 +1,9 @@
+/var/log enable 0 port log /tmp deny
+disable no allow = path yes log
+level no # allow key allow include
+no deny retry deny root = timeout
+host yes value include /var/log 日本 /var/log
+include log user level root /tmp disable
+disable 0 value /var/log 日本 deny listen
+enable disable 1 path host # yes
+allow host

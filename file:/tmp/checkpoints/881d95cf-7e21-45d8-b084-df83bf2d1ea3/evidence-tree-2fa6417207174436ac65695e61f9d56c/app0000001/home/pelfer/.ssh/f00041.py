@@ -1,0 +1,7 @@
+0 timeout 1 root /tmp include yes
+# 1 level port 1 path listen
+key deny disable 日本 日本 host level
+allow key deny yes disable allow 0
+level log # été yes /var/log disable
+host yes host timeout level retry port
+include include 日本 /var/log

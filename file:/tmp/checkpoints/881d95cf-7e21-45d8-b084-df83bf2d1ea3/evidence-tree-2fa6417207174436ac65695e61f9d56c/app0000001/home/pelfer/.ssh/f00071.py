@@ -1,0 +1,7 @@
+deny = key include yes user été
+retry 日本 disable allow level include 0
+include path retry listen key 日本 value
+= host host no allow log include
+# enable /tmp path 0 1 =
+disable user /var/log enable allow /var/log deny
+/var/log host include

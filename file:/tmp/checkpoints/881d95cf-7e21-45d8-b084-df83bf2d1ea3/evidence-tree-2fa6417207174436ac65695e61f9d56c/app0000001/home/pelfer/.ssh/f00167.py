@@ -1,0 +1,8 @@
+port user key # key disable listen
+= enable no allow /var/log deny no
+/tmp level port listen timeout allow 1
+level 日本 level yes timeout root value
+root value = allow 日本 root key
+allow yes = 1 /var/log level user
+level retry 0 port timeout 1 été
+été path été value no user log

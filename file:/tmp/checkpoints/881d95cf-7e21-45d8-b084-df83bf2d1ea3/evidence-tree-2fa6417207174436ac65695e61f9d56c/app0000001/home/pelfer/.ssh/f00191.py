@@ -1,0 +1,12 @@
+debug enable timeout value # root 日本
+value value host 0 /var/log /var/log 0
+include user key host yes debug =
+listen # listen deny = 日本 /tmp
+key host port no 0 path listen
+host value été timeout = disable yes
+1 /tmp key user listen enable 日本
+/tmp root value host key enable debug
+été include key no key path listen
+deny timeout retry include 1 value path
+host level host disable = key level
+host disable

@@ -1,0 +1,4 @@
+path port /tmp host path deny /tmp
+1 yes /var/log deny level 1 allow
+été deny = timeout value no listen
+listen yes

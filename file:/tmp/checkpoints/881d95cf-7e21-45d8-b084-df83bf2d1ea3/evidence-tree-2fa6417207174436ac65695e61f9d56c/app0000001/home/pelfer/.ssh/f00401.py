@@ -1,0 +1,2 @@
+yes no /var/log = root include value
+no listen user 0 allow

@@ -1,0 +1,11 @@
+listen yes host 1 1 1 path
+log listen level disable enable 日本 include
+host 0 allow root level enable /var/log
+allow yes retry = deny include port
+port port disable debug 日本 disable été
+listen yes path no level key value
+root log 0 no /var/log debug yes
+listen level include 日本 yes user disable
+host debug timeout timeout deny root level
+= enable enable level port root timeout
+timeout

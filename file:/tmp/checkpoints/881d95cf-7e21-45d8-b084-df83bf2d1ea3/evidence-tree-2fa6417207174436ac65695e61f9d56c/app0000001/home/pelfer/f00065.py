@@ -1,0 +1,11 @@
+path /var/log disable allow 0 value path
+root yes /var/log retry = root retry
+retry user listen timeout host = debug
+key # /var/log # debug value key
+include listen /var/log port 0 host value
+level timeout path user allow deny /var/log
+été 0 1 = 1 user listen
+été log retry log user port 日本
+listen debug debug value été log host
+port /tmp été path value include log
+= timeout listen /var/log user 日本

@@ -1,0 +1,9 @@
+enable 1 # timeout deny include deny
+key 日本 1 port deny key port
+disable = deny allow log enable debug
+/tmp no no debug été été yes
+level debug /tmp path été include host
+= allow allow = 0 /tmp log
+listen level allow été /tmp root #
+no port retry debug 1 port 1
+yes timeout no user été debug

@@ -1,0 +1,9 @@
+disable level key enable retry include root
+allow host disable retry port timeout path
+yes host /tmp /var/log debug debug path
+yes root 1 deny path retry host
+yes retry include 1 enable /var/log timeout
+/var/log 0 enable host include log path
+= enable host yes no été user
+debug listen root 0 enable retry key
+disable allow no

@@ -1,0 +1,10 @@
+/var/log listen host user disable yes allow
+0 disable 0 log path deny port
+debug root # deny allow allow include
+# debug user log listen enable enable
+listen log log enable /tmp 日本 été
+enable host 1 value level retry user
+deny user enable retry yes include listen
+listen = value 日本 été retry =
+debug level retry # host log value
+root 日本 日本 1

@@ -1,0 +1,7 @@
+listen /var/log enable 1 port path root
+# = no log path = key
+retry été /var/log port allow level 1
+key /tmp 日本 include include key level
+user log log /var/log listen path deny
+allow value 0 listen user /var/log deny
+deny host deny path yes retry

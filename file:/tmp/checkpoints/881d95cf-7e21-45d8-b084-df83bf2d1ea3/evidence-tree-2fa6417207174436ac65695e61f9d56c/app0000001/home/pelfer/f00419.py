@@ -1,0 +1,11 @@
+# 1 user include key /tmp yes
+# enable retry include no key disable
+no /var/log root disable 日本 include listen
+host enable 0 port = enable port
+/tmp = path key root port =
+include 日本 0 allow 0 level path
+listen 日本 yes /var/log enable debug yes
+no no log retry value path /tmp
+日本 host enable log 日本 = enable
+log debug timeout path yes yes /tmp
+enable listen debug key

@@ -1,0 +1,9 @@
+listen 1 key disable /var/log path 日本
+key timeout timeout key allow value yes
+timeout disable no disable root été include
+log host debug port user key retry
+timeout allow retry retry disable port =
+日本 user été deny 0 /var/log /tmp
+# key disable retry no 日本 1
+= listen listen /tmp log root disable
+root

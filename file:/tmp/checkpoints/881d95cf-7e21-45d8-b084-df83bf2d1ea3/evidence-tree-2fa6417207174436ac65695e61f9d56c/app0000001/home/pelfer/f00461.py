@@ -1,0 +1,2 @@
+�CuO��}�*p�*�At���iì�	rY�u�F.*Wi�,7��e�� �����4�1?��3Z����D�j�؟�4{���I��r��;"�M��tK/�T
+�֍�H0�]TCSc��6I�g�AV���e��F6��k�}C��'�0�a}m��R[C�ɀ���wy�p�:��ԴnU��R/ߖ�|` ��Hb�~!�Q�V�`-,��i�!H��y��}|(����xY8
\ No newline at end of file

@@ -1,0 +1,9 @@
+disable user port enable disable value key
+log host disable allow no level 0
+path level 日本 /var/log /var/log port user
+deny /var/log log 0 listen disable key
+user enable /tmp host level allow /var/log
+debug = /var/log debug /tmp # 1
+allow include key timeout allow 日本 value
+host user log /var/log disable allow /var/log
+日本 host yes disable timeout 0 port

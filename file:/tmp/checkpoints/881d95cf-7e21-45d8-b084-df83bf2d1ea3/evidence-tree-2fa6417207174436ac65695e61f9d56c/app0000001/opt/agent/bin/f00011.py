@@ -1,0 +1,6 @@
+root yes enable timeout include root value
+no port debug = level include été
+deny root no 1 port path no
+0 level retry 1 path log value
+no log # été include debug #
+listen /tmp

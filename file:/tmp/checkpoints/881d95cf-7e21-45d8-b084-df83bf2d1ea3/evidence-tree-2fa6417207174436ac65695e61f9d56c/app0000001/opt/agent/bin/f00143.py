@@ -1,0 +1,12 @@
+timeout allow 0 deny 1 key retry
+include /var/log = = enable /var/log path
+timeout log disable no enable port log
+user no = /tmp enable key disable
+value deny log timeout port /var/log root
+listen enable = debug listen no listen
+include 1 user disable # 1 key
+/var/log timeout 日本 allow port # #
+retry listen 0 # enable level disable
+port timeout yes 0 deny disable level
+# key debug retry timeout level timeout
+host été

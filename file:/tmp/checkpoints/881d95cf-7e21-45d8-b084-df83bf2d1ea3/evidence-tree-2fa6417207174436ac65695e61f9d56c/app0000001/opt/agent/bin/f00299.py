@@ -1,0 +1,8 @@
+port /tmp timeout /tmp retry port 日本
+disable timeout enable 日本 = disable #
+path 日本 log include path 1 timeout
+host root /tmp retry debug root /tmp
+disable disable été no 0 path deny
+allow level 0 include = /tmp user
+été été key /tmp disable retry #
+timeout log log timeout

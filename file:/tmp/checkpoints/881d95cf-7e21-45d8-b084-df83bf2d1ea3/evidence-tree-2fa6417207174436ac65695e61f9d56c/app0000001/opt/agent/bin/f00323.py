@@ -1,0 +1,8 @@
+été listen = 日本 été /var/log /var/log
+日本 /tmp = path value debug path
+été 日本 deny root 1 deny 日本
+été allow no debug level no key
+debug timeout path host key user level
+/tmp 1 retry disable été retry 1
+yes enable /tmp listen host host key
+= #

@@ -1,0 +1,10 @@
+key root key log 1 port enable
+key 0 no 0 = allow /tmp
+1 yes debug level 日本 include port
+allow enable /var/log root host include listen
+été allow yes key deny deny root
+debug root level deny listen 1 value
+key retry path 1 /var/log timeout #
+retry deny host include timeout = deny
+# value /tmp log enable level debug
+listen été

@@ -1,0 +1,2 @@
+debug 日本 path level port key path
+listen deny path level no listen

@@ -1,0 +1,10 @@
+/var/log retry debug = été retry /tmp
+1 path level no # root key
+user été no /var/log path # include
+# enable include 1 enable 0 user
+level path # # 1 yes include
+include /var/log 日本 /tmp host # value
+log key 日本 /var/log 0 0 value
+yes été debug disable host debug host
+no /var/log 1 no listen été enable
+yes disable path value value user

@@ -1,0 +1,8 @@
+log value listen listen no # =
+disable key yes yes = enable /tmp
+日本 port 1 no value value include
+/var/log user listen retry 1 log enable
+/tmp 1 no key value key 1
+user level root 0 port user retry
+yes timeout = port disable no retry
+key

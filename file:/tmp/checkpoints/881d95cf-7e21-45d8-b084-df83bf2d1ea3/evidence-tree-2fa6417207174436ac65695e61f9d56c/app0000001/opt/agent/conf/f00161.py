@@ -1,0 +1,11 @@
+été = 0 log deny 0 /tmp
+key root 1 retry disable user deny
+= # log timeout debug level deny
+/tmp 1 listen # retry key path
+/tmp enable # 日本 = listen root
+été host allow /tmp = 日本 #
+retry root /var/log log port = value
+value value listen debug retry listen #
+level disable listen /var/log allow allow yes
+user path include # 1 timeout port
+include #

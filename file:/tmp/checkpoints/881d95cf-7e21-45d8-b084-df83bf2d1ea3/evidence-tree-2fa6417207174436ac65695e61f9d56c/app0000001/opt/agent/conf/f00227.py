@@ -1,0 +1,8 @@
+timeout level host path = log host
+user port log /var/log yes root yes
+été 日本 port value 1 value debug
+port key path include # level /tmp
+= path value 0 enable retry =
+allow timeout include log allow host user
+listen root no key debug listen value
+# level /var/log

@@ -1,0 +1,9 @@
+path value 1 /tmp value = listen
+allow no été value /tmp 日本 include
+0 value key 日本 # retry yes
+path log été 1 debug = listen
+日本 no été disable = 0 value
+= root 0 debug value include =
+level user include retry port enable 日本
+yes # timeout root host = allow
+# include /var/log

@@ -1,0 +1,11 @@
+= root key port été enable debug
+port level path log 0 0 =
+root log 1 deny no path 0
+timeout path root 日本 = listen été
+/tmp listen listen deny disable /tmp root
+= 0 disable yes été port yes
+日本 allow root yes allow deny =
+user user # no allow level allow
+allow include enable allow include 1 été
+disable user disable 日本 yes no root
+日本 include

@@ -1,0 +1,11 @@
+allow retry enable été allow debug deny
+log listen log port 0 disable deny
+yes no log root debug # été
+retry retry /tmp host /var/log /tmp yes
+host key user level timeout listen retry
+disable disable 0 port timeout listen 日本
+timeout retry /var/log level level path listen
+disable 日本 root listen yes debug disable
+debug /tmp allow /tmp key été include
+deny # debug port = debug value
+debug disable level yes debug retry

@@ -1,0 +1,10 @@
+debug listen path = port 0 no
+level user path root timeout 1 user
+# 日本 port /tmp port no 0
+yes debug 日本 日本 1 include 1
+level timeout timeout /var/log timeout disable yes
+enable user port disable /var/log /var/log enable
+retry value user yes 1 retry été
+debug user log 1 path /tmp yes
+value disable path = # port path
+retry /tmp

@@ -1,0 +1,10 @@
+listen retry include été enable 0 host
+日本 user path yes debug no retry
+user /tmp 0 include /var/log listen disable
+= enable /tmp 日本 retry enable yes
+deny retry key log level value allow
+retry timeout = key key level /var/log
+日本 # été timeout timeout enable été
+allow timeout /tmp disable port 0 été
+1 1 日本 0 disable log 1
+deny include enable disable yes allow log

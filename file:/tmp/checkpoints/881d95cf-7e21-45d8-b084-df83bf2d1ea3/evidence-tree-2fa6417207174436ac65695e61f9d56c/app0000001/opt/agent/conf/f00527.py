@@ -1,0 +1,7 @@
+deny 1 été yes yes level allow
+debug user path disable /var/log retry enable
+0 /var/log /tmp user level 0 日本
+enable 1 retry level log root yes
+include été port include disable /var/log allow
+debug /tmp root /tmp deny été enable
+debug log /tmp include host

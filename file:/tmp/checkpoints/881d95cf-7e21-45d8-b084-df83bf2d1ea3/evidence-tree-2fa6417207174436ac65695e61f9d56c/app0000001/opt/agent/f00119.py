@@ -1,0 +1,9 @@
+listen yes root user été no #
+0 path no no retry level timeout
+/tmp /var/log # key allow user debug
+retry key allow include 日本 no listen
+key port 日本 été 1 level /tmp
+user port value timeout key = value
+user port key allow yes debug /var/log
+include user log = log # été
+disable /var/log

@@ -1,0 +1 @@
+�4ά�@wA�,�cMHi� Z�c�jH��bL����U��X��H�L��ԅ�o/�7�h&���Y�^�j�y���Z;AU�g-�븏�Ky���������6����aA	���u�pY����Ӄ�ܟo�&����iɗ�9בY���j���)��R�&��R�
\ No newline at end of file

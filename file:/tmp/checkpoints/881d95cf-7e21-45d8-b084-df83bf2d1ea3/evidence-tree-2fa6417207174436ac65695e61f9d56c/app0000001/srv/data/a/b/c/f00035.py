@@ -1,0 +1,6 @@
+0 deny include timeout /tmp /var/log 1
+include level enable deny listen disable log
+= user enable debug = debug yes
+été host root no port /var/log #
+include 1 disable include = yes disable
+user = /tmp port listen path

@@ -1,0 +1,11 @@
+port port path 0 root yes timeout
+level host log disable 0 debug 日本
+disable = retry retry path host yes
+# host value log root level /tmp
+listen 1 disable deny path listen deny
+deny 1 host 0 yes include debug
+include /tmp allow 日本 path no user
+/tmp /tmp allow enable 日本 listen 日本
+host retry root no 1 /tmp 0
+0 deny /tmp 0 disable path log
+no user disable level log

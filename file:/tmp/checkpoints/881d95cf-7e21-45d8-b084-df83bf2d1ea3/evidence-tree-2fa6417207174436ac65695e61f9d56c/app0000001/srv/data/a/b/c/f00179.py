@@ -1,0 +1,6 @@
+timeout = port host no port debug
+host allow timeout host include level include
+no host été root no include root
+include été 日本 user level retry host
+# = yes 0 /tmp root root
+port path user

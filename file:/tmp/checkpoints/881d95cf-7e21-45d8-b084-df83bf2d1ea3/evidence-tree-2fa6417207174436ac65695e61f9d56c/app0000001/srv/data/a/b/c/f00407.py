@@ -1,0 +1,6 @@
+log 1 1 no 日本 yes été
+/var/log yes été user /var/log été debug
+/tmp disable 日本 deny include value debug
+/tmp yes /tmp = timeout value no
+disable host enable value enable yes yes
+été yes host user

@@ -1,0 +1,8 @@
+/var/log 0 key timeout root enable listen
+host user no deny include 1 no
+deny yes port host listen value log
+log retry host disable /tmp # log
+host key listen level 0 deny deny
+/var/log debug user host 0 日本 disable
+listen retry allow user /tmp allow value
+user path disable retry

@@ -1,0 +1,10 @@
+été /var/log port retry allow 1 log
+= path été root enable debug =
+/var/log timeout = allow enable no disable
+été retry été allow listen # no
+log retry /var/log key = 0 yes
+value include value deny no user été
+user level no root host log deny
+/var/log allow = no été value value
+retry 1 log deny log key 1
+host /var/log retry 日本 port /tmp

@@ -1,0 +1,9 @@
+deny log log retry value 1 key
+log /tmp listen user path deny port
+host enable deny log 日本 # disable
+key key include enable user level /tmp
+日本 disable retry log key /tmp allow
+enable key deny enable deny key 0
+été disable enable value 0 listen 0
+/var/log value deny été 0 enable enable
+disable host

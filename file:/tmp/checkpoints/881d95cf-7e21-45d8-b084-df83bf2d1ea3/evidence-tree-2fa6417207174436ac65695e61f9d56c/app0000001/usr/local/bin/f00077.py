@@ -1,0 +1,3 @@
+no été disable listen /tmp no enable
+/tmp 0 1 /tmp deny listen été
+retry port debug retry

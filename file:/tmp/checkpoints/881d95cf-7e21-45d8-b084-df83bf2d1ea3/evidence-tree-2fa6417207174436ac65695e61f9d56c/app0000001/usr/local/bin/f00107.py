@@ -1,0 +1,6 @@
+no retry include include 0 debug yes
+été /var/log = 1 été = no
+disable deny disable enable no user /var/log
+include host allow listen /var/log path port
+value /var/log root disable debug été include
+= allow user disable root user deny

@@ -1,0 +1,10 @@
+été timeout timeout listen été root no
+0 retry root 0 debug debug key
+user timeout # disable key enable user
+key path include 日本 include value /tmp
+key port key host port user =
+port yes include = include # 日本
+0 debug host host user debug timeout
+日本 enable disable user root level path
+include 日本 key retry enable = timeout
+value /tmp été enable /tmp root port

@@ -1,0 +1,9 @@
+/var/log /tmp allow 日本 value root value
+port user debug include deny enable 0
+enable path allow # 0 include yes
+debug path key log # port 日本
+deny été include value # enable 0
+path user été 1 host level listen
+retry enable enable user root /tmp user
+timeout debug no path = /var/log allow
+host deny /var/log allow =

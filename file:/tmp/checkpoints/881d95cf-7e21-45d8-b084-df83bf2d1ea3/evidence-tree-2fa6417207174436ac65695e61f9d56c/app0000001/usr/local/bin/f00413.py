@@ -1,0 +1,8 @@
+disable allow root root # allow /var/log
+= no # /var/log timeout deny user
+yes timeout 0 key 1 0 /tmp
+debug debug allow retry port disable listen
+yes include root include level # #
+= level key path retry root 1
+timeout disable debug include /tmp include retry
+1 0 0

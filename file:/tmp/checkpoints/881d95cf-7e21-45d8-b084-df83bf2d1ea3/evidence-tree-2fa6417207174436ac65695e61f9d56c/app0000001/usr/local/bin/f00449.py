@@ -1,0 +1,4 @@
+allow été root été key deny yes
+deny user root /tmp root value deny
+retry path 日本 log 0 deny disable
+debug disable deny 日本 deny

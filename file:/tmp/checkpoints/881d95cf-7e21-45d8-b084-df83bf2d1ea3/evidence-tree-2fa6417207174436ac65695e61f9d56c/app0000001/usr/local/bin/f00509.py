@@ -1,0 +1,7 @@
+deny allow port enable yes allow allow
+value debug host port include 日本 allow
+host log log disable /var/log été /tmp
+port include port # 1 /tmp retry
+include # debug host enable 1 include
+value port /tmp allow retry allow allow
+retry log port /var/log

@@ -1,0 +1,11 @@
+/var/log /var/log no yes listen 日本 0
+level no include /tmp debug listen 1
+/var/log 0 debug user port path root
+level value deny été yes user 0
+allow listen level yes allow key listen
+/tmp deny key user 1 level été
+level 日本 retry root # level key
+/tmp value level debug été # value
+listen no été key port listen 日本
+include = log user path root listen
+= deny debug

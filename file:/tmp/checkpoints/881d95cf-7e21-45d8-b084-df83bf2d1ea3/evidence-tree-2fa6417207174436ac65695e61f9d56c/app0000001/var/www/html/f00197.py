@@ -1,0 +1,5 @@
+user user port include include timeout deny
+level no 日本 = log retry /tmp
+key 1 port level allow debug key
+debug no 1 enable /var/log allow deny
+disable enable /var/log

@@ -1,0 +1 @@
+no debug no 日本 root host timeout

@@ -1,0 +1,9 @@
+log key listen allow 0 enable level
+retry timeout port /tmp 日本 timeout deny
+/var/log 0 1 path # # yes
+disable timeout value user # port enable
+level = yes key root deny 0
+disable yes # include /tmp enable port
+value # # value value listen path
+enable log listen value yes level user
+disable listen

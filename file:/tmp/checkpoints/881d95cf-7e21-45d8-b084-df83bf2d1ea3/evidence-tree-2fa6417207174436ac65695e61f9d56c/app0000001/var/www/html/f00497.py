@@ -1,0 +1,8 @@
+listen 0 # deny 1 host port
+include # 日本 host log 日本 listen
+host enable include debug yes path /tmp
+host timeout été # path enable enable
+disable yes 1 retry été # /tmp
+user debug user level # listen été
+include yes deny root disable 日本 timeout
+timeout listen timeout

@@ -1,0 +1,8 @@
+log level user user 0 user port
+listen # 0 deny port path deny
+key port value = 0 user 0
+level value port user user path =
+include /tmp root listen 日本 port timeout
+/tmp port allow user key /var/log user
+allow /var/log 1 yes include host retry
+timeout

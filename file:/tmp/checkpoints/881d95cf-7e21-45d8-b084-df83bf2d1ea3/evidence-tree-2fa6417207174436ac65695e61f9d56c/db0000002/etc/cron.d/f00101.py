@@ -1,0 +1,4 @@
+level yes deny level 日本 retry port
+# allow retry yes include path include
+/tmp allow debug allow 0 root user
+debug

@@ -1,0 +1,7 @@
+1 value log 日本 host level host
+host 日本 retry 1 port path /var/log
+0 allow debug 0 level enable 日本
+deny disable path disable key value root
+debug root allow host debug level deny
+/var/log timeout 0 no été 1 enable
+yes # /var/log

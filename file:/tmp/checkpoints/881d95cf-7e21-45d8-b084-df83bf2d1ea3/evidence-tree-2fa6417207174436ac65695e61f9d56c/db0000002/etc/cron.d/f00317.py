@@ -1,0 +1,12 @@
+/var/log enable key /var/log no key host
+retry = include /tmp listen allow été
+log listen allow timeout log deny host
+yes timeout retry # été # =
+no = host include 0 yes 1
+1 debug disable port été 1 deny
+1 timeout timeout level 1 /var/log 日本
+host root path # été /tmp port
+listen listen disable value root user value
+path host root /tmp retry allow path
+deny retry no key port enable key
+1 user

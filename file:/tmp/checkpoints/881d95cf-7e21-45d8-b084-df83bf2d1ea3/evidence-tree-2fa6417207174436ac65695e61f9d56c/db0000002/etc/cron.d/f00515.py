@@ -1,0 +1,3 @@
+no été 1 value user include user
+root deny key value host allow /var/log
+no path

@@ -1,0 +1,11 @@
+no 0 log yes enable 日本 no
+key key no /tmp value retry log
+yes debug = deny = # allow
+retry log user user log disable été
+no yes value # deny retry 1
+allow timeout été include /var/log enable root
+/var/log yes # value enable 1 retry
+timeout allow timeout user 日本 retry disable
+path log yes user no no deny
+value log été host 日本 value /var/log
+host port listen enable

@@ -1,0 +1,9 @@
+été log 1 host /tmp user key
+key disable retry /var/log = deny value
+# = yes key host key user
+enable root été level port root host
+été 1 user enable host # enable
+root 1 = 1 été deny deny
+1 1 # user 0 no log
+root host 1 user = 日本 été
+path listen root user timeout port port

@@ -1,0 +1,2 @@
+disable value root key timeout host disable
+retry path /tmp timeout

@@ -1,0 +1,8 @@
+port deny debug = no 日本 0
+# /tmp 日本 debug allow key key
+level enable 日本 path level allow user
+1 été /var/log enable /tmp port retry
+/tmp été yes include include key 日本
+path listen deny value été user /tmp
+no level disable include retry value no
+# /var/log retry

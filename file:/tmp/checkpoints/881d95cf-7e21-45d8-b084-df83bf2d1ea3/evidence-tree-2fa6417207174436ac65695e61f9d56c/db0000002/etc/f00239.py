@@ -1,0 +1,5 @@
+# value /var/log level listen disable timeout
+été user host 0 /tmp host #
+allow root no /tmp = key enable
+port root user 1 path /tmp deny
+log allow value level key path été

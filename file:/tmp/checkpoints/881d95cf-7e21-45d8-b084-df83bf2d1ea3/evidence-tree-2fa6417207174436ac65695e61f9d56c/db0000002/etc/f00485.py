@@ -1,0 +1,5 @@
+value host 日本 /var/log disable été timeout
+listen allow 0 0 deny no debug
+port 1 port debug enable path log
+path /tmp allow /tmp 0 deny path
+allow value timeout 1

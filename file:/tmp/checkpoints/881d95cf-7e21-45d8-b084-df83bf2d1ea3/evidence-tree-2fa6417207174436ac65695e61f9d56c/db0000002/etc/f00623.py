@@ -1,0 +1,7 @@
+0 0 enable retry path 1 path
+# yes port enable no timeout no
+level log value yes allow user deny
+listen port disable port retry user allow
+enable 0 no 0 /tmp no value
+/tmp value /tmp 1 level 0 listen
+/var/log port 日本 root allow enable no

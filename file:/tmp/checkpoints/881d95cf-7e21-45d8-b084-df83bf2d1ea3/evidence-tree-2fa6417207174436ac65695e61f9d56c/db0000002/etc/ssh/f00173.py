@@ -1,0 +1,9 @@
+été root /var/log value root log =
+log /tmp timeout path allow host retry
+host timeout /tmp allow 1 host yes
+user 0 0 enable retry log enable
+timeout enable debug port /var/log level host
+0 # = enable host port key
+/tmp path disable été 日本 disable 1
+timeout /var/log 1 allow 1 include user
+1 retry listen log # root 日本

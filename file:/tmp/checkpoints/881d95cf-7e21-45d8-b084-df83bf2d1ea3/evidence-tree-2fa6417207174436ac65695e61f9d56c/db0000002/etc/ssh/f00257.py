@@ -1,0 +1,5 @@
+no yes timeout retry port 日本 disable
+0 value /tmp enable été 1 0
+host deny listen include 1 disable /var/log
+debug port 0 debug deny level enable
+= /tmp debug

@@ -1,0 +1,10 @@
+root timeout debug level yes /tmp timeout
+port yes timeout key value allow 0
+no debug path # port 1 path
+path no 1 host retry allow timeout
+日本 timeout retry deny enable deny key
+enable retry log 0 /tmp /tmp 日本
+path user été deny 1 0 #
+no key # host 0 port 1
+value 1 /tmp yes value value include
+1 0 = 1 enable

@@ -1,0 +1,9 @@
+/tmp 1 debug retry allow timeout key
+root value value 日本 日本 no port
+yes disable # path level disable /var/log
+level no # 1 log /tmp value
+path yes host timeout 0 root deny
+/tmp key enable /var/log timeout # value
+# log /var/log enable no /tmp debug
+timeout /var/log level root root include deny
+path 0

@@ -1,0 +1,10 @@
+1 /var/log value enable path no path
+/tmp root deny no user port root
+# no debug root listen allow key
+disable path retry deny disable path 1
+include été 1 日本 allow enable no
+level path debug = timeout debug yes
+timeout retry debug /tmp 0 = timeout
+no # log port no yes deny
+level no include root enable # 日本
+yes

@@ -1,0 +1,7 @@
+日本 no log user root listen /var/log
+level key disable log 日本 # disable
+timeout path /tmp 0 allow debug level
+retry 1 enable no # retry host
+/var/log level level retry allow retry log
+été include yes 日本 allow 日本 été
+été key

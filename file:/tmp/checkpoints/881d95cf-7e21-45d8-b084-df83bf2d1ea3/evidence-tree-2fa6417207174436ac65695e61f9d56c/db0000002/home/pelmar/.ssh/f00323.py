@@ -1,0 +1,3 @@
+= debug timeout deny 日本 log user
+include no no timeout path deny log
+/tmp allow port level listen allow timeout

@@ -1,0 +1,2 @@
+# listen include port deny 0 path
+no

@@ -1,0 +1,10 @@
+/tmp timeout 1 level 1 debug retry
+timeout = timeout # allow timeout yes
+root 1 yes host = log root
+0 level deny value /var/log 1 1
+retry host key été listen path disable
+日本 allow root listen yes debug 0
+= user no = retry été root
+enable root /var/log user 日本 deny disable
+allow key 日本 disable enable listen key
+/tmp = été user host retry

@@ -1,0 +1,5 @@
+value no = key key deny /tmp
+host include été log no listen yes
+value path key allow user # debug
+日本 retry include enable include 1 0
+= timeout /tmp = 0 0 no

@@ -1,0 +1,7 @@
+user # key disable deny disable log
+1 port deny 1 user log listen
+user disable timeout debug user /tmp #
+level listen include value log value path
+disable port /tmp timeout user 日本 path
+user /var/log path level key value disable
+include host root /var/log

@@ -1,0 +1,2 @@
+/var/log /tmp yes timeout log key #
+include enable timeout /var/log # 日本

@@ -1,0 +1 @@
+key yes root port listen level

@@ -1,0 +1,7 @@
+value value timeout allow été timeout été
+日本 été 0 log user yes allow
+level allow include 1 path port listen
+0 root no # enable debug timeout
+1 enable disable /tmp port 1 level
+root enable allow yes retry # path
+enable été yes path retry user

@@ -1,0 +1,8 @@
+listen root disable no été = /var/log
+0 host host key 日本 level level
+listen log # value root value host
+deny path /var/log deny debug 日本 deny
+port yes disable timeout log 0 no
+no port 日本 # = path 日本
+port value key user allow retry port
+# log port disable

@@ -1,0 +1,6 @@
+日本 0 level host été 日本 include
+listen enable port # = 0 port
+0 /tmp 0 retry /var/log value host
+/tmp /var/log key log 日本 enable 0
+timeout no yes timeout value log 1
+/var/log user yes # deny

@@ -1,0 +1,2 @@
+日本 path allow été path timeout user
+no 日本 include user port

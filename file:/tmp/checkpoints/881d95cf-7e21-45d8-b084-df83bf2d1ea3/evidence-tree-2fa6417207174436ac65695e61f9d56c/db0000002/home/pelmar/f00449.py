@@ -1,0 +1,8 @@
+été include yes = /var/log deny host
+enable path deny port enable retry allow
+user allow path value no key path
+listen user root enable disable listen no
+timeout root retry 日本 include enable host
+allow value root log /var/log debug path
+host level listen été path user yes
+/var/log user =

@@ -1,0 +1,6 @@
+0 /tmp 0 value include root log
+yes disable /var/log level 1 retry enable
+level debug value path # = allow
+debug port enable retry enable allow key
+/tmp host root retry level 日本 0
+key timeout include log 0

@@ -1,0 +1,5 @@
+path user include key # timeout listen
+enable debug allow enable level enable path
+root /tmp port timeout /tmp port =
+path enable deny host level = timeout
+retry = allow no

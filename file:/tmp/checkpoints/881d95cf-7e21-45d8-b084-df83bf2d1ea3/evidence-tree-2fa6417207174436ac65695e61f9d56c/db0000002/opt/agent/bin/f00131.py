@@ -1,0 +1,8 @@
+user no port 1 allow 日本 debug
+# timeout port listen value 1 #
+retry deny port deny debug 0 allow
+log log retry enable listen key value
+été key # user # 1 debug
+log include include host yes root timeout
+日本 host log deny include key listen
+deny no level

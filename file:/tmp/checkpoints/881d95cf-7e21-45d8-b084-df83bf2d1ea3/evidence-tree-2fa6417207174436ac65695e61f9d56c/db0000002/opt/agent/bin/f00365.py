@@ -1,0 +1 @@
+no timeout value port deny log

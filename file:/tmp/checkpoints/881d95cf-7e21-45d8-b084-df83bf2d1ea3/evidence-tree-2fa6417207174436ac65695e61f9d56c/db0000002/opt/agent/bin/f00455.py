@@ -1,0 +1,11 @@
+1 retry log value level timeout disable
+allow deny /var/log root key # enable
+level 0 user listen level 1 #
+host value root key port retry listen
+enable listen enable retry host retry debug
+level enable value 日本 path # listen
+root path 1 /var/log 1 日本 listen
+timeout deny value key allow allow level
+debug debug retry enable listen include 日本
+port host no /var/log no 1 #
+timeout

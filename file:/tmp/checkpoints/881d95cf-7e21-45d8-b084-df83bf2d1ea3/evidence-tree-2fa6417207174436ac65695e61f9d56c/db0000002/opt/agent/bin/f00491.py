@@ -1,0 +1,10 @@
+port host yes value été user listen
+été enable host yes allow deny /tmp
+日本 disable value path 日本 disable retry
+no /var/log yes user include level #
+listen allow debug port 日本 0 value
+= include level deny disable enable path
+deny disable yes key deny include 1
+listen deny retry 0 root port 日本
+retry allow retry debug debug /tmp été
+path listen debug = 0 日本

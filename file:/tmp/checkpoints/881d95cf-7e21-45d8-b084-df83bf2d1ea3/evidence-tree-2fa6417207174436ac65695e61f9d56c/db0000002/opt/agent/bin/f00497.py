@@ -1,0 +1,2 @@
+/tmp level no enable enable retry value
+yes path deny value root log debug

@@ -1,0 +1,5 @@
+1 /var/log listen yes allow listen no
+debug = root include retry 1 /tmp
+user 1 value level disable port log
+日本 debug yes debug port disable disable
+/var/log 0 retry été

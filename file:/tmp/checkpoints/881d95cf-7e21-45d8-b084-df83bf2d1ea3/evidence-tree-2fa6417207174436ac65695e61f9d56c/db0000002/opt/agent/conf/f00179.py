@@ -1,0 +1,11 @@
+yes 1 port key host key level
+path port /tmp = 0 1 deny
+enable 1 value été no = =
+log user host log = /tmp timeout
+deny été /tmp 1 allow value listen
+# value enable été /var/log été été
+debug = 1 disable value no disable
+= yes yes path root 0 retry
+port log root allow user key user
+日本 /var/log 1 port include path 日本
+/var/log /tmp

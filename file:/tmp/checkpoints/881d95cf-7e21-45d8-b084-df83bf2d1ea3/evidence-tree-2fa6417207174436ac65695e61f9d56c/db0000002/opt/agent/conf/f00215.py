@@ -1,0 +1,7 @@
+value disable enable path host /tmp 0
+retry no 0 = timeout /var/log enable
+path deny timeout été debug listen path
+host = /tmp 1 log allow /var/log
+allow # été = path include yes
+0 root 1 deny path timeout include
+deny host

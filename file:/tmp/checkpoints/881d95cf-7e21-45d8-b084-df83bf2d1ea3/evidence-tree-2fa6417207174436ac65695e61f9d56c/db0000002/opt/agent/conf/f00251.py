@@ -1,0 +1,11 @@
+= = user deny path log user
+= value debug port value port root
+debug port level /tmp value disable key
+root /var/log timeout 日本 1 no yes
+allow 0 key root enable level 0
+log path allow disable été # disable
+# log enable 1 1 path port
+timeout port # deny include 0 no
+/tmp include user debug # /var/log log
+allow timeout level été # # yes
+= disable allow allow

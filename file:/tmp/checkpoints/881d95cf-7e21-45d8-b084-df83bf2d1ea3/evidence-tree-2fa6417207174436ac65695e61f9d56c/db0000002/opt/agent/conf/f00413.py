@@ -1,0 +1,8 @@
+été no listen key 日本 port key
+key key /var/log enable enable log root
+# no enable level key no root
+yes port # timeout path retry #
+value enable = 0 1 日本 include
+0 yes no root include allow log
+timeout = log allow 1 debug path
+yes host no #

@@ -1,0 +1,6 @@
+enable key listen yes host port path
+level level allow port level 0 retry
+disable value no yes été value include
+listen 日本 /tmp user enable /tmp =
+path user été # user port allow
+=

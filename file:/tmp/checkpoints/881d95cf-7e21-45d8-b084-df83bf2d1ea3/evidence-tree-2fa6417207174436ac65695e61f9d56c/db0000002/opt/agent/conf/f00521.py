@@ -1,0 +1,8 @@
+no no listen include port /tmp timeout
+listen = port été disable no 1
+retry log port timeout allow /tmp 1
+port /tmp /var/log key root key root
+log debug key port # user user
+allow /tmp host /var/log no # level
+level 日本 debug listen allow disable été
+no timeout timeout été #

@@ -1,0 +1,11 @@
+enable = log include path # log
+debug deny path /tmp level key listen
+value level timeout disable host level include
+log host include 1 key deny debug
+user log host path root listen 1
+debug level root include host deny deny
+no deny 1 timeout key root port
+/tmp level retry /var/log retry deny path
+timeout yes /tmp value yes host 日本
+日本 /tmp = key yes path yes
+= timeout 1 disable

@@ -1,0 +1,8 @@
+key été = path retry host listen
+level /tmp 0 # été port deny
+include 0 include enable yes level level
+# debug # level deny no =
+port 0 host 1 timeout value 1
+enable no 1 0 key no =
+port port key # 日本 enable timeout
+host key debug

@@ -1,0 +1,8 @@
+include include enable 1 level = listen
+disable /var/log 1 日本 host level /var/log
+= enable /var/log host user 0 listen
+user /var/log yes été path disable été
+log yes = host include no host
+root host root allow key 1 disable
+= path root allow = log 1
+yes deny no disable

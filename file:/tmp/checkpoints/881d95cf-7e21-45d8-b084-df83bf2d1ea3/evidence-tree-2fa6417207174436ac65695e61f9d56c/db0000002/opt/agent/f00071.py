@@ -1,0 +1,7 @@
+allow host allow yes 0 deny path
+value enable port path listen disable host
+# user # retry allow disable user
+port host value enable = /var/log #
+root log host = level été path
+key user value 日本 retry enable no
+disable 1

@@ -1,0 +1,11 @@
+1 allow yes log 0 debug user
+log log = 1 yes no timeout
+1 yes 日本 1 deny été 日本
+host include value timeout deny root yes
+enable retry user user yes /var/log path
+# disable allow été retry debug timeout
+retry log = allow retry retry level
+include été /tmp enable enable yes value
+/tmp host = disable listen user no
+value = retry deny enable 日本 #
+allow /var/log deny yes été value log

@@ -1,0 +1,11 @@
+debug port timeout allow port value retry
+listen user 0 path debug port log
+debug enable retry yes disable value 日本
+timeout port log été = user host
+# key = path /tmp 0 log
+/var/log level # listen été été user
+# log user disable host # level
+/tmp # listen no user no allow
+enable été 1 root allow allow debug
+log /tmp retry listen level disable enable
+deny enable path /var/log disable

@@ -1,0 +1,11 @@
+timeout /var/log value 0 debug level deny
+user timeout yes été été port timeout
+root /var/log disable yes timeout # 日本
+debug port timeout level log disable /tmp
+/tmp deny host deny été retry user
+include 0 include value key key disable
+key no 日本 level include level 0
+debug retry yes path host # timeout
+debug /tmp 1 value 1 host =
+enable timeout user path debug 1 timeout
+été retry

@@ -1,0 +1,3 @@
+été 1 日本 disable retry = /var/log
+1 listen value 0 no yes root
+debug port listen no port value 日本

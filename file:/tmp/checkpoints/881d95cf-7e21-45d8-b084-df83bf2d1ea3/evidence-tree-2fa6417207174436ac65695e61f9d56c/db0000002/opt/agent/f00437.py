@@ -1,0 +1,7 @@
+key enable 0 # /tmp /var/log enable
+yes 0 path retry value 0 log
+key = = # listen level user
+timeout log root 1 0 retry /tmp
+= yes include enable debug enable 0
+include value root deny timeout path =
+debug host 1 deny = deny deny

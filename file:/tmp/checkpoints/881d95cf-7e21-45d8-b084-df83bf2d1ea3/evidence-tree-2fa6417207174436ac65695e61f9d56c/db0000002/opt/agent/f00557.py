@@ -1,0 +1,7 @@
+deny enable debug été log log no
+1 deny /tmp = 1 1 no
+no listen value été log include no
+deny été port /var/log 日本 0 /var/log
+/tmp enable enable path disable = /tmp
+debug = no log path /tmp root
+/tmp allow

@@ -1,0 +1,4 @@
+listen /tmp # key = # 0
+root # log level value debug root
+listen été path 0 port # level
+listen retry /var/log root user

@@ -1,0 +1,10 @@
+1 /var/log deny debug été disable log
+/var/log # value 1 1 include timeout
+deny key retry /tmp été # été
+deny 1 1 yes disable = debug
+/tmp 1 root user timeout # no
+deny yes log no été été /var/log
+listen host no include retry 日本 timeout
+log yes host host enable debug level
+# include level listen = no 0
+retry 日本 = no debug # deny

@@ -1,0 +1,8 @@
+retry disable path disable root = listen
+deny port retry 1 été port enable
+debug port key 日本 host key =
+host value timeout /var/log /tmp listen /var/log
+include 0 /var/log disable debug deny user
+deny host disable 1 include debug host
+port retry user été path level no
+root port timeout 日本 key

@@ -1,0 +1,2 @@
+root # disable = 0 disable listen
+disable # # timeout /var/log key

@@ -1,0 +1,6 @@
+yes debug 日本 include root enable host
+root value key timeout key path debug
+= debug 0 日本 enable /var/log yes
+retry host 1 allow disable allow listen
+deny key level debug allow été deny
+no 日本 /var/log /tmp value root

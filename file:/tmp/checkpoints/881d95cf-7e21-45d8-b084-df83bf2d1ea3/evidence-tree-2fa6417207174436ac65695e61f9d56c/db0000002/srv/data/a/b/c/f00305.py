@@ -1,0 +1,10 @@
+retry disable # log value disable port
+enable port # include deny yes 0
+retry enable level log include été host
+yes enable été enable key log log
+level host value 1 0 path enable
+enable /var/log user enable include root listen
+path /tmp level été no timeout /var/log
+key level level timeout value path enable
+timeout debug # key deny value value
+host 日本

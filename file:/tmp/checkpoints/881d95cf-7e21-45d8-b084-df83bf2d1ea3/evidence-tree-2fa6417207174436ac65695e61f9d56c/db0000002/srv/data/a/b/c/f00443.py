@@ -1,0 +1,7 @@
+# key port deny path 0 deny
+path no disable = enable timeout host
+no listen level debug timeout /tmp key
+0 = path user retry debug timeout
+level /var/log 日本 host allow key 1
+timeout = enable listen host # root
+= deny key

@@ -1,0 +1,6 @@
+root level value retry key retry deny
+log été log = log user timeout
+root path key été debug # debug
+yes deny port user key 1 =
+enable /tmp listen retry # 1 0
+user key root disable timeout

@@ -1,0 +1,5 @@
+disable yes yes disable debug /var/log log
+retry no 1 /var/log include level été
+deny = enable disable path disable value
+value /tmp allow value 0 key no
+host # path /tmp port 日本 root

@@ -1,0 +1 @@
+port path 日本 listen disable root

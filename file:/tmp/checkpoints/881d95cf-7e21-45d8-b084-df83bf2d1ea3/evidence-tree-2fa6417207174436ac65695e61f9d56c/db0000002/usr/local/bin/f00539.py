@@ -1,0 +1,2 @@
+level 日本 retry 0 yes # allow
+log host path = disable /tmp enable

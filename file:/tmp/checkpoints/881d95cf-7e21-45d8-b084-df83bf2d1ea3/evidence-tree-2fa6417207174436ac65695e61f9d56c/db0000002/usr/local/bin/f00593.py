@@ -1,0 +1,11 @@
+no été host /var/log timeout enable 0
+root no include 1 no root listen
+enable 日本 # 日本 no yes disable
+/var/log allow deny /tmp level listen enable
+listen allow retry path /var/log user root
+été include /var/log 0 log été /tmp
+path disable include = level value disable
+root 日本 retry include yes 0 /tmp
+été level /var/log allow /tmp disable no
+/var/log port disable allow disable value no
+日本 /var/log disable

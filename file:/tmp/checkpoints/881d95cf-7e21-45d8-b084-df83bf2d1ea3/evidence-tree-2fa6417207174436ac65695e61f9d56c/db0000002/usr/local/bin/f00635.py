@@ -1,0 +1,9 @@
+enable include value root deny /var/log yes
+no debug user /tmp host listen include
+key 日本 host user /var/log key timeout
+/tmp enable = listen 0 key timeout
+日本 # yes debug = value allow
+root root /var/log user deny retry path
+value root include timeout /tmp timeout include
+1 # include host log 0 disable
+0 no level key deny

@@ -1,0 +1,3 @@
+# level user 0 log allow retry
+été debug 0 level include yes /var/log
+value été /var/log allow

@@ -1,0 +1,10 @@
+# level path path été user disable
+include yes root port yes /var/log /var/log
+path retry # /tmp = été debug
+host debug été path yes yes user
+1 user yes value allow log /tmp
+no timeout key debug host key value
+listen host deny key level include log
+listen enable 0 root # /tmp /var/log
+enable timeout level = 日本 timeout deny
+1 /var/log /tmp user

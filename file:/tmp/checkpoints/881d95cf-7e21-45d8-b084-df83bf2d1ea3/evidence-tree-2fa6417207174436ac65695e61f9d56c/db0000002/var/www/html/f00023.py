@@ -1,0 +1,11 @@
+1 value disable été enable enable 日本
+root host log level yes listen disable
+1 timeout yes key /var/log deny yes
+deny deny debug allow 日本 root listen
+/tmp listen include timeout /tmp deny log
+yes # 1 /tmp level value timeout
+include 日本 include enable host 0 include
+disable disable host include /var/log no deny
+yes path disable root host user timeout
+日本 port timeout été retry allow level
+level path

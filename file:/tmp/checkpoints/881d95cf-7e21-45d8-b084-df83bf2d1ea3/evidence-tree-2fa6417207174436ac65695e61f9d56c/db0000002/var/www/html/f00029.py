@@ -1,0 +1,11 @@
+日本 port # user user host debug
+user allow value no 日本 root port
+disable deny debug host yes 1 enable
+日本 日本 日本 user yes yes log
+user disable # disable port path #
+日本 0 /var/log value # key allow
+path retry root disable path /tmp host
+value deny user 0 listen root port
+root 0 allow key # key host
+日本 include key include host allow yes
+1

@@ -1,0 +1,2 @@
+include allow disable include port enable include
+= 0 value = été timeout

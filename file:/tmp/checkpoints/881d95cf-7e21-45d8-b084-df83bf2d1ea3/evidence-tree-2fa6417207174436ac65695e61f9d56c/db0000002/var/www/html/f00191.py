@@ -1,0 +1,8 @@
+include path user no port listen key
+yes level 日本 日本 /var/log debug enable
+level retry yes # level enable #
+port user yes port include 0 log
+root listen yes host path /var/log enable
+/var/log yes deny enable 0 retry host
+1 no 日本 = level user /tmp
+log disable debug 0

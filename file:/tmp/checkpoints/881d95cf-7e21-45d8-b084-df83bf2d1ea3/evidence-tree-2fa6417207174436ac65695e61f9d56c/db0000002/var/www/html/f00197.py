@@ -1,0 +1,5 @@
+yes level log level 0 port été
+port no = # include disable retry
+root listen yes timeout yes 日本 /tmp
+host root key key include 0 port
+level

@@ -1,0 +1,11 @@
+path debug allow key = yes #
+# retry enable retry deny log debug
+include key include 0 root /var/log root
+allow 1 disable log key enable 1
+level 日本 allow /var/log retry enable disable
+include debug debug yes no key enable
+deny path user no root /tmp 日本
+日本 日本 = include include yes level
+= allow 0 path deny user timeout
+listen key 1 host 日本 log path
+level host deny 日本 host

@@ -1,0 +1,6 @@
+root enable /var/log user debug retry yes
+/var/log level debug path disable listen key
+listen key 日本 disable key deny /var/log
+1 port key deny value # /var/log
+listen 0 key /tmp user été /var/log
+retry no = /var/log listen été retry

@@ -1,0 +1,3 @@
+allow root enable allow été yes allow
+listen port debug été listen # level
+allow no log enable = user

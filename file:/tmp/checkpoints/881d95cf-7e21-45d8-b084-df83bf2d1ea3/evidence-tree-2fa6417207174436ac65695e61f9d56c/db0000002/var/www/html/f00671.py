@@ -1,0 +1,5 @@
+retry enable retry deny timeout no no
+root allow root host deny enable allow
+= listen no 日本 1 été 日本
+root allow log été root 日本 host
+host
