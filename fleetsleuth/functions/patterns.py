@@ -24,8 +24,11 @@ CORE_EXTENSIONS = ("exe", "dll", "rar", "sys", "jar")
 ENDS_WITH_EXE = r"(?i)\.exe\z"
 
 # A trusted location: "program<ws>files" or "system32" with text before it
-# and text between it and the final ".exe".
-TRUSTED_EXE = r"(?is)^.+(program\sfiles|system32).+\.exe\z"
+# and text between it and the final ".exe", that is the value matches
+# (?is)^.+(program\sfiles|system32).+\.exe\z.  That form backtracks on long
+# paths, so it is applied as "ends in .exe" plus a search for the word with
+# at least one character before it and five after it (one, then ".exe").
+TRUSTED_WORD = r"(?is).(?:program\sfiles|system32).{5}"
 
 CREATION_ENTRY_TYPE = r"(?i)(create|entry)\z"
 

@@ -22,27 +22,65 @@ def sha256_upper(content: Column) -> Column:
     return F.upper(F.sha2(content, 256))
 
 
+_FNV_CHUNK_BYTES = 16 << 20
+
+
+def _fnv1_values(values: list) -> list:
+    """FNV-1 (32-bit) of each bytes value; None stays None.
+
+    Values are sorted by length and hashed in chunks as a matrix, one byte
+    position at a time across all rows of the chunk, so the Python loop runs
+    over positions rather than over every byte of every file.  A chunk of a
+    single long value falls back to a plain loop.
+    """
+    import numpy as np
+
+    out = [None] * len(values)
+    order = sorted((i for i, v in enumerate(values) if v is not None), key=lambda i: len(values[i]))
+    k = 0
+    while k < len(order):
+        end = k + 1
+        while end < len(order) and (end - k + 1) * len(values[order[end]]) <= _FNV_CHUNK_BYTES:
+            end += 1
+        chunk = order[k:end]
+        k = end
+        longest = len(values[chunk[-1]])
+        if len(chunk) == 1:
+            h = FNV_OFFSET
+            for b in values[chunk[0]]:
+                h = ((h * FNV_PRIME) & 0xFFFFFFFF) ^ b
+            out[chunk[0]] = h
+            continue
+        lengths = np.array([len(values[i]) for i in chunk])
+        mat = np.zeros((len(chunk), max(longest, 1)), dtype=np.uint64)
+        for r, i in enumerate(chunk):
+            if lengths[r]:
+                mat[r, : lengths[r]] = np.frombuffer(values[i], dtype=np.uint8)
+        h = np.full(len(chunk), FNV_OFFSET, dtype=np.uint64)
+        first = 0
+        for pos in range(longest):
+            while lengths[first] <= pos:
+                first += 1
+            h[first:] = ((h[first:] * np.uint64(FNV_PRIME)) & np.uint64(0xFFFFFFFF)) ^ mat[first:, pos]
+        for r, i in enumerate(chunk):
+            out[i] = int(h[r])
+    return out
+
+
+def _fnv1_series(contents):
+    import pandas as pd
+
+    return pd.Series(_fnv1_values(list(contents)), dtype="Int64")
+
+
 def fnv1_32(content: Column) -> Column:
     """Published 32-bit FNV-1 of bytes, unsigned in a bigint; null for null content.
 
-    Start at 2166136261; for each byte multiply by 16777619 modulo 2^32,
-    then XOR the byte.  Bytes are read from the hex form of the content.
+    Start at 2166136261; for each byte multiply by 16777619 modulo 2^32, then
+    XOR the byte.  Spark has no FNV function, so this runs as an Arrow-batched
+    pandas UDF.
     """
-    hexed = F.hex(content)
-    n = F.length(content)
-    digits = F.lit("0123456789ABCDEF")
-
-    def nibble(i):
-        return F.instr(digits, F.substring(hexed, i, 1)) - 1
-
-    folded = F.aggregate(
-        F.sequence(F.lit(1), n),
-        F.lit(FNV_OFFSET).cast("long"),
-        lambda acc, i: F.pmod(acc * F.lit(FNV_PRIME), F.lit(1 << 32)).bitwiseXOR(
-            (nibble(i * 2 - 1) * 16 + nibble(i * 2)).cast("long")
-        ),
-    )
-    return F.when(content.isNull(), F.lit(None).cast("long")).when(n == 0, F.lit(FNV_OFFSET).cast("long")).otherwise(folded)
+    return F.pandas_udf(_fnv1_series, "long")(content)
 
 
 def collapse_roots(files: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -246,7 +246,11 @@ def suspicious_condition(cols: tuple[str, ...] = ("filename", "description")) ->
 
     Trust is a substring test: ``C:\\Temp\\system32\\x.exe`` counts as trusted.
     """
-    return matches_any(P.ENDS_WITH_EXE, *cols) & ~matches_any(P.TRUSTED_EXE, *cols)
+    trusted = None
+    for c in cols:
+        t = F.coalesce(F.col(c).rlike(P.ENDS_WITH_EXE) & F.col(c).rlike(P.TRUSTED_WORD), F.lit(False))
+        trusted = t if trusted is None else (trusted | t)
+    return matches_any(P.ENDS_WITH_EXE, *cols) & ~trusted
 
 
 def filter_suspicious_executables(

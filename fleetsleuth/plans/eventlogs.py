@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsleuth.operators import eventlogs as E
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import new_output_dir, read_spread, read_table
 from fleetsleuth.sources import eventlogs as S
 
 PROJECT = "case-01"
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_exports")
+    return read_spread(spark, data_dir, "log_exports")
 
 
 def _fixed(spark: SparkSession, data_dir: str) -> DataFrame:

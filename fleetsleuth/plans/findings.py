@@ -14,7 +14,7 @@ from fleetsleuth.operators import memory as M
 from fleetsleuth.operators import prefetch as PF
 from fleetsleuth.operators.timeline import filter_suspicious_executables, normalize_timeline
 from fleetsleuth.plans import eventlogs as logs
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import checkpoint, new_output_dir, read_spread, read_table, spread
 from fleetsleuth.sinks.files import write_dated_snapshot
 from fleetsleuth.sources.reports import report_lines
 from fleetsleuth.sources.timeline import read_timeline
@@ -28,10 +28,10 @@ BEHAVIOUR_FEATURES = [
 
 
 def host_findings_result(spark: SparkSession, data_dir: str, snapshot_date: str = REPORT_DATE) -> DataFrame:
-    timeline = normalize_timeline(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
+    timeline = normalize_timeline(spread(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet")))
     seen = read_table(spark, data_dir, "prefetch_seen")
-    reports = read_table(spark, data_dir, "memory_reports")
-    disk = read_table(spark, data_dir, "disk_files")
+    reports = read_spread(spark, data_dir, "memory_reports")
+    disk = read_spread(spark, data_dir, "disk_files")
     baseline = PF.parse_baseline(read_table(spark, data_dir, "prefetch_known"))
     hosts = reduce(
         lambda a, b: a.unionByName(b),
@@ -62,7 +62,7 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct(event_id).alias("n_event_ids"),
         F.count_if(event_id == "4624").alias("n_logons"),
     )
-    reports = read_table(spark, data_dir, "memory_reports")
+    reports = read_spread(spark, data_dir, "memory_reports")
     lines = report_lines(reports)
     body = M.report_body_after_dashes(lines)
     scanned = M.scanned_processes(body)
@@ -89,4 +89,4 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_behavior_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts whose activity departs from the fleet: robust z-scores of per-host activity counts."""
-    return FD.robust_scores(behaviour_features(spark, data_dir), BEHAVIOUR_FEATURES)
+    return FD.robust_scores(checkpoint(behaviour_features(spark, data_dir)), BEHAVIOUR_FEATURES)

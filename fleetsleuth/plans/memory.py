@@ -13,13 +13,13 @@ from fleetsleuth.operators.timeline import filter_watchlist as _filter_watchlist
 from fleetsleuth.operators.timeline import normalize_timeline
 from fleetsleuth.plans.prefetch import known_executables as _known_executables
 from fleetsleuth.schemas import PROCESS_STRUCT
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import new_output_dir, read_spread, read_table, spread
 from fleetsleuth.sources.reports import report_lines
 from fleetsleuth.sources.timeline import read_timeline, read_watchlist
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "memory_reports")
+    return read_spread(spark, data_dir, "memory_reports")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def hidden_process_file_origins(spark: SparkSession, data_dir: str) -> DataFrame
         .distinct()
         .withColumn("_key", F.lower("name"))
     )
-    rows = normalize_timeline(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
+    rows = normalize_timeline(spread(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet")))
     rows = rows.filter(F.col("filename").isNotNull()).withColumn("_key", F.lower("filename"))
     return pairs.join(rows, ["host", "_key"]).select(
         "host", "name", "src_file", "src_line", "description", "event_ts"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetsleuth.operators import prefetch as PF
 from fleetsleuth.operators.lookalike import find_lookalikes, name_variants as _name_variants
 from fleetsleuth.operators.timeline import normalize_timeline
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import new_output_dir, read_table, spread
 from fleetsleuth.sinks.files import read_text_lines, write_text
 from fleetsleuth.sources.timeline import read_timeline
 
@@ -67,7 +67,7 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_timeline(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
+    return normalize_timeline(spread(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet")))
 
 
 def lookalike_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsleuth.operators import timeline as T
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import new_output_dir, read_table, spread
 from fleetsleuth.sinks.files import read_sequence_file, write_csv, write_sequence_file
 from fleetsleuth.sources.timeline import read_timeline as _read_timeline
 from fleetsleuth.sources.timeline import read_watchlist as _read_watchlist
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet")
+    return spread(_read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,12 @@ def report_lines(reports: DataFrame, keep: tuple[str, ...] = ("report_id", "host
     spaces.  ``keep`` names the report columns carried onto each line.
     """
     parts = F.split(F.col("body"), "\n", -1)
-    exploded = reports.filter(F.col("body").isNotNull() & (F.col("body") != "")).select(
-        *keep, F.posexplode(parts).alias("_pos", "_part"), F.size(parts).alias("_n")
+    # The line count is computed once per report, before the explode, so that
+    # no per-line expression refers back to the whole body.
+    sized = reports.filter(F.col("body").isNotNull() & (F.col("body") != "")).select(
+        *keep, F.size(parts).alias("_n"), parts.alias("_parts")
     )
+    exploded = sized.select(*keep, "_n", F.posexplode("_parts").alias("_pos", "_part"))
     last = F.col("_pos") == F.col("_n") - 1
     return exploded.filter(~(last & (F.col("_part") == ""))).select(
         *keep,
