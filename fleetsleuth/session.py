@@ -65,13 +65,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few large row groups is scanned by a few tasks; for
     the row-heavy parsing that follows (report and log bodies, regular
-    expressions over timelines) the rows are redistributed round-robin first.
-    On large inputs, which already have more splits than cores, this does
-    nothing.
+    expressions over timelines) the rows are redistributed round-robin and
+    checkpointed once.  On large inputs, which already have more splits than
+    cores, this does nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Filters above a repartition are pushed below it, back into the
+        # narrow scan; materialising the spread rows keeps them parallel.
+        return checkpoint(df.repartition(cores))
     return df
 
 
