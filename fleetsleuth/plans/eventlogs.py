@@ -77,3 +77,8 @@ def drop_benign_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per host, log and record number across overlapping exports."""
     return E.distinct_event_records(S.read_fixed_event_logs(_exports(spark, data_dir)))
+
+
+def viewer_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct event-viewer header layouts (repaired column lists) and how many exports use each."""
+    return S.viewer_layouts(_exports(spark, data_dir))
