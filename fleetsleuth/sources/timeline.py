@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsleuth.functions.text import strip_ascii_ws
@@ -21,41 +21,65 @@ def read_timeline(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select("host", "src_file", "src_line", *TIMELINE_RAW_COLUMNS)
 
 
+def number_text_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (0-based position in its file) to rows of ``spark.read.text``.
+
+    Lines keep their order inside a file split, so each line's position is the
+    number of lines in earlier splits of the same file plus its rank inside
+    its split.  A small table of per-split line counts gives those offsets;
+    no task ever holds a whole file.  ``lines`` must carry ``src_file`` and
+    ``_split`` (the split's start byte) and come straight from the scan.
+    """
+    tagged = lines.withColumn("_mid", F.monotonically_increasing_id())
+    splits = tagged.groupBy("src_file", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        tagged.join(splits.drop("_n"), ["src_file", "_split"])
+        .withColumn("line_no", (F.col("_base") + F.col("_mid") - F.col("_first")).cast("long"))
+        .drop("_mid", "_first", "_base", "_split")
+    )
+
+
 def read_timeline_csv(
     spark: SparkSession, paths: str | list[str], host: str | None = None
 ) -> DataFrame:
-    """Read pipe-delimited timeline exports with a header line.
+    """Read pipe-delimited timeline exports whose first line names the columns.
 
-    Columns are matched to the header by name and kept as text.  ``host`` is
-    taken from the argument, else from a ``host=`` folder in the path.  The
-    source file and its 1-based data line are kept so that rows can be
-    numbered in source order.
+    Columns are bound by each file's own header, so exports with columns in
+    another order read the same; values stay text exactly as exported.
+    ``host`` comes from the argument, else from a ``host=`` folder in the
+    path.  ``src_line`` is the 1-based data line in its file (the header is
+    line 0).  A missing path raises.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.text(paths).select(
-        F.col("value"), F.col("_metadata.file_path").alias("src_file")
+        F.col("value"),
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
     )
-    # One scan reads every file; the header is the line equal to the header text.
-    header = "|".join(TIMELINE_RAW_COLUMNS)
-    with_pos = text.withColumn("_mid", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("src_file").orderBy("_mid")
-    rows = (
-        with_pos.withColumn("src_line", F.row_number().over(w) - 1)
-        .filter(F.col("value") != header)
-        .withColumn("_f", F.split(F.col("value"), r"\|", -1))
+    numbered = number_text_lines(text)
+    headers = numbered.filter(F.col("line_no") == 0).select(
+        "src_file", F.split(F.regexp_replace("value", r"\r\z", ""), r"\|", -1).alias("_names")
     )
+    data = numbered.filter(F.col("line_no") > 0).join(headers, "src_file")
+    fields = F.split(F.regexp_replace("value", r"\r\z", ""), r"\|", -1)
+    data = data.withColumn("_f", fields)
     host_col = (
-        F.lit(host)
-        if host is not None
-        else F.regexp_extract(F.col("src_file"), r"host=([^/]+)", 1)
+        F.lit(host) if host is not None else F.regexp_extract(F.col("src_file"), r"host=([^/]+)", 1)
     )
-    return rows.select(
+
+    def by_name(name: str):
+        pos = F.array_position("_names", name)
+        return F.when(pos > 0, F.try_element_at("_f", pos.cast("int")))
+
+    return data.select(
         host_col.alias("host"),
         "src_file",
-        F.col("src_line").cast("long").alias("src_line"),
-        *[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(c) for i, c in enumerate(TIMELINE_RAW_COLUMNS)],
+        F.col("line_no").alias("src_line"),
+        *[by_name(c).alias(c) for c in TIMELINE_RAW_COLUMNS],
     )
 
 
