@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from fleetsleuth.operators import memory as M
 from fleetsleuth.operators.ancestry import process_ancestry as _ancestry
 from fleetsleuth.operators.lookalike import find_lookalikes
+from fleetsleuth.operators.lookup import add_descriptions as add_notes
 from fleetsleuth.operators.timeline import filter_watchlist as _filter_watchlist
 from fleetsleuth.operators.timeline import normalize_timeline
 from fleetsleuth.plans.prefetch import known_executables as _known_executables
@@ -90,18 +91,14 @@ def command_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.command_history(_lines(spark, data_dir))
 
 
-def _pool_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pool-tag notes keyed by the name without trailing spaces (one note per key)."""
-    notes = read_table(spark, data_dir, "name_notes").filter(F.col("kind") == "pooltag")
-    return notes.groupBy(F.regexp_replace("name", " +\\z", "").alias("tag")).agg(
-        F.min_by("note", "name").alias("note")
-    )
+def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "name_notes")
 
 
 def add_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool-tag counts per host with the analysts' note for each tag, if any."""
     freq = M.pool_tag_frequency(_body(spark, data_dir))
-    return freq.join(_pool_notes(spark, data_dir), "tag", "left").select("host", "tag", "n", "note")
+    return add_notes(freq, _notes(spark, data_dir), "tag", "pooltag").select("host", "tag", "n", "note")
 
 
 def fleet_pool_tag_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -109,7 +106,7 @@ def fleet_pool_tag_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     counts = M.pool_tags(_body(spark, data_dir)).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), "tag").limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "tag")).cast("int"))
-    return ranked.join(_pool_notes(spark, data_dir), "tag", "left").select("rank", "tag", "n", "note")
+    return add_notes(ranked, _notes(spark, data_dir), "tag", "pooltag").select("rank", "tag", "n", "note")
 
 
 def approx_pool_tag_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
