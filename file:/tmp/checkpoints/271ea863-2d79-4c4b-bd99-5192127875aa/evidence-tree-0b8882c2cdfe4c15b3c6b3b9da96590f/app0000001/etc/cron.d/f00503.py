@@ -1,0 +1,4 @@
+ �l�q�un�W�l��:��{N;Ҕ��x�HV�9Ҋmoy�^ꓞ��	fځ]����{4�I�jj���Q�m�����.|Rzf�O�i{��#6���_EH;�)��*_�B?��" 7�C���U�c�)�qA��ȿQ�#�E��}��+=r��8�[�A傊{�0B=]jlu���z�548��+���э
+�d#�t�
+��gp��ز�ڧVԤ�|����h��.ފF0��2O^Oe�ykT�׺�m9Й���Y�a�R־cRa�	xY����h9����^��3L߃�5�[���~^�k�ˆX|(��7���^�^kSQeEU��8����ddjbmV�j��p!v��"���Ao���m�H@��1ffJV� �FL��>��Cc;Z�(`1��޿�"�����-�M<�Bx2ק/I���)r�Q���4J��'\��ڐyV��^qM�W;� p �9�#LL
+`�fPpl��z㋎��T�­�#\O���k�.��O -����	�_��+>ua�1Pf��� �j5%�U%��
\ No newline at end of file

@@ -1,0 +1,2 @@
+cD��ßE�7rbqMʡ��,yZ����Gb+ @�7���sy����$�,�&rp�X��Z��}oI���P�ܷ����P���.��b��HX*E	�@$5��q4P�������)����1M4��ǋ6�D+��� F�R�]��)1�������lb'�����>����*?�.*�B��VT�+�Ἕd�զ�]mdp����4��� �}�W'yy�f?C�򷎓F�l�4�g A�<�(�Y��E�����)F��^�N����
+]T�k��l�|�'��{�Vnd%th �Q_0/f�`{��ir�
\ No newline at end of file

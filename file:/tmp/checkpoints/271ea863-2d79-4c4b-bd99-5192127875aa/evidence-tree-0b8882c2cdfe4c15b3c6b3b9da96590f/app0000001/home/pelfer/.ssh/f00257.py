@@ -1,0 +1 @@
+�CEm�.�`�|�X�Z�C�j�����UUn��m�'@gQe�����?ـa�e����)+b�R�ɇ��$ ~���Q)����P�_@�`���1�;��������L^�?�Ќqj~�)m��%~��k��U-|7K>z>6�����:�!��k���t~�b��%U�_0��:�hCP��Y�AH�GV��L�քV�)}��[*'�E�-S�m�$@w��e�\�݀~���@���4�d��{�]0���R����-Y̟7�}*K
\ No newline at end of file

@@ -1,0 +1 @@
+user été 1 été root

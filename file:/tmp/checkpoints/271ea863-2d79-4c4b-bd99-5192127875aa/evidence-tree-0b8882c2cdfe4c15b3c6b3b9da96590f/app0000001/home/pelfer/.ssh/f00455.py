@@ -1,0 +1,2 @@
+��OTzr�!�u5z{/��%n�}�k�	�q8�K�7Z�Հk֮�N�2��?-]k�6��\Ժb�b/�n��m�if�9��bR�� ��]��!����v���3�Nnh�%/x���M�	��2}���5��>��[H
+����R���ZG�=�����WH>��h�2(}�n�]R��`'x�O�"ܫW�3���D�Xޒ=n�K�^ G5>�a��jk࿳6��3���v�Ԋ�m��3yl��}^P�,Pil'�Ֆ����1_�ʗh��=�j�抹����̻qδ'�x	��BX>�Oa�C�@��C�X<��ӯ�>�SU
\ No newline at end of file

@@ -1,0 +1,3 @@
+no allow 1 yes allow listen été
+debug include
+allow listen port

@@ -1,0 +1,3 @@
+host value 1 timeout value 日本 timeout
+listen
+disable # /tmp

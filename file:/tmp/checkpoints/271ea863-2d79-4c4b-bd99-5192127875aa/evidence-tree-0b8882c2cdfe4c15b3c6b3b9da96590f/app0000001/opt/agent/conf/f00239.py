@@ -1,0 +1 @@
+�w˺� ���/��}0�2	�:�;�É̱���Z ��s��5�́^pEe�j�w����y��y:�5�;��ѧ��?Ne��ۚWk��?� {=�y���&�$�x��6���z�H%��6�	uܲp��	81Ob�jJ��ž���Q�3�փK�"�Ga�?�Jy^f�g�4��xb�,�ԑ�S�0�q���y6��p�O�����2�+/��No�����n�I�h5a7T��K��Q��*���C�П`ڽ;;�"r"�r�ɘ:M��n���X�q�`��a�e����*�b�I��~�(}{y�~*#GſxwP>���-�g�������<,����Z,�>���<x����=Q�%�؈Ȧ����JP��^�sA��X��ܼwQ@-9?}�
\ No newline at end of file

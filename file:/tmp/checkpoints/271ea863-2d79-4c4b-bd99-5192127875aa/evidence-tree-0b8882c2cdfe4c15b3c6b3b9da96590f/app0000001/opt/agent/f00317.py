@@ -1,0 +1,4 @@
+debug listen log timeout retry /var/log value
+root timeout enable enable allow debug root
+path # disable 1 deny include 1
+/tmp /var/log host

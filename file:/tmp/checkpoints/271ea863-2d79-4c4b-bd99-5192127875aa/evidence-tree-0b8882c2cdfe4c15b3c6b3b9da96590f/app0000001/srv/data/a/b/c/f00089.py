@@ -1,0 +1 @@
+1e1ʤk�a���^9�*�k>��{!lI�y�"sy �^��	��"I#���+
\ No newline at end of file

@@ -1,0 +1,2 @@
+allow retry key port no retry deny
+path no 日本 été

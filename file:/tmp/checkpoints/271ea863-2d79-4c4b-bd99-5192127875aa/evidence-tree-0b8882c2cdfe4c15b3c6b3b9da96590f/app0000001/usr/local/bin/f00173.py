@@ -1,0 +1,2 @@
+timeout no enable allow retry yes /tmp
+level été

@@ -1,0 +1,3 @@
+/var/log include root port listen /var/log host
+yes # path /var/log 0 debug level
+root value host

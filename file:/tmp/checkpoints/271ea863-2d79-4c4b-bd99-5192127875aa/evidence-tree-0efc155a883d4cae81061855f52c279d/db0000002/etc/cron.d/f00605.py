@@ -1,0 +1,2 @@
+host = key user 1 host host
+include

@@ -1,0 +1,4 @@
+value include = key listen level host
+log user listen = allow disable level
+listen include 日本 timeout timeout enable level
+path port value

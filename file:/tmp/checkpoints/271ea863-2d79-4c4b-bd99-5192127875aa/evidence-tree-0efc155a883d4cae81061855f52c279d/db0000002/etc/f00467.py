@@ -1,0 +1,2 @@
+value value value 0 été enable listen
+port # port

@@ -1,0 +1,2 @@
+user debug 日本 # listen user 日本
+/var/log 1

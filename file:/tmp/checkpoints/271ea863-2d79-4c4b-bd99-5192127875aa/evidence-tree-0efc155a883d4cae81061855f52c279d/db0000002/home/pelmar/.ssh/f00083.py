@@ -1,0 +1,2 @@
+���1�ݔ,��b+�#yʴ�TQֳ�G)͛"�AZ��zG��Wf�ë]Գ��e���9x�Q�Ό�L���R�.I���Q���}w�g��	dn���l]y��܁���T�G���Tœ;JjB���e�G+�����1z�5����f����R�)j&Ӈmw�>箖'^�N#t�>c���󸺘�EI�Cu6�{�X�E�_�V�&�ܲ.[���Z�T@�+^])����M٨u�v��{h�CJy��eh=O�[Yr���n������*(x)kYP��AxǶ���\�B��,�rGа��'4*!r�������A��_L��Ţ��	���M5�����^��1
+�}MyQ�'4�<���HY��&.���8��a�Q,�b�JG��:���g�-7@�B���o�5�^�r^)�ȦI�R,����q�_������px�>�A�8�������S��:��5��֌�2,��Y��68a�ʜ/$��(�@Wpp)R��ކKu�'z]+�V���^{?Y-͍L9vC���>�h��	R�N����᫮����b�\2F5��
\ No newline at end of file

@@ -1,0 +1 @@
+日本 = key 1 no

@@ -1,0 +1,2 @@
+7����_��K0��#A��X�?VW�yǩG��n���S>�T�`�G{��5�Ͳ��Y�oյH�C	�*#� ��h���d��*��4���,����%U��U�:�g+ZT}V�W��|ò� u�a)����e�۩�Ye�Ŀ=��/�m��tUoQ2�F�$X�8Y<����꘣^�t�d�Z�8�ys��#����?����s0D·ˌ�8"�pBd2E�Lg���5=���2�g-���nE/_v�f��L�Bn~D�Є��-H]��6���~�/�[0�r#��q:���j< S�z�s~<���a������9'��I_�-VCǼ%�5��֚��U�E�S܈_��
+�	"`����ɓ�w��*�]�6�
\ No newline at end of file

@@ -1,0 +1,4 @@
+timeout allow # timeout level allow no
+path path 1 value 日本 log key
+debug include path # été include path
+yes debug 0

@@ -1,0 +1,2 @@
+key path 0 path value 日本 path
+allow deny #

@@ -1,0 +1,2 @@
+port path level no 日本 = port
+disable été

@@ -1,0 +1,4 @@
+# value value listen allow no allow
+# été timeout enable 日本 # timeout
+retry /tmp allow /var/log value key log
+no /tmp no retry

@@ -1,0 +1,2 @@
+0 level deny # deny disable listen
+retry yes enable

@@ -1,0 +1 @@
+\*vTZΒ���G)^�H`gNͦd,Hf�3����5���0����>W)5J�{V��cR�1p���r��}A�������7�h�i��S� �y%�jh�/�g�^���Zsj�]�#��M�-4!%�� w�@c������3o��gcs�MY��~ZA�IB�m�&�������%���g��v�uDQt#Sw�uI>]�ɼ����Ya�7�Gi_2��nSZO�`�bC~_�k$�%��o$[��<�c�~�y����Zkq�7|h�h�a;��3�\�ތ�q&�MM�wztF���m�F�XN0}:�)��	�y%�\�'�a�-� �l[hC{�����V5��\��&�'��G
\ No newline at end of file

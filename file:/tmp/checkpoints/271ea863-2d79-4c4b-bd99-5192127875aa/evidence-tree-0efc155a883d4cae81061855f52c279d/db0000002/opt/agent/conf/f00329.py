@@ -1,0 +1,2 @@
+deny port 日本 include no # timeout
+timeout key path

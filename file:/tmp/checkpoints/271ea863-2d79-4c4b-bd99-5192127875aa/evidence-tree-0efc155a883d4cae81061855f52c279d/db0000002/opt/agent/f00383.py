@@ -1,0 +1,2 @@
+debug no retry 0 value enable path
+path yes disable

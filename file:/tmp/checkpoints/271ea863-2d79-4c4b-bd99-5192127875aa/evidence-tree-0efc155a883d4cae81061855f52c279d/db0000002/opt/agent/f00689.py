@@ -1,0 +1,6 @@
+disable disable 1 key # disable include
+root été retry /var/log key no allow
+日本 retry enable user debug listen deny
+日本 path deny host /tmp host 日本
+host /tmp no disable = 日本 enable
+root enable include

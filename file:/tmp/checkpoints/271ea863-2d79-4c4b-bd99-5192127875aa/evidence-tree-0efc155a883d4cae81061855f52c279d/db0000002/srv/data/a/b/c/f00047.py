@@ -1,0 +1,4 @@
+timeout root été host 0 log path
+retry value debug host host timeout port
+yes /var/log port disable disable level
+include # port

@@ -1,0 +1,5 @@
+retry # root retry include port deny
+0 yes no level 日本 deny level
+deny deny 0 no deny listen path
+value host /tmp no yes retry host
+root listen /tmp

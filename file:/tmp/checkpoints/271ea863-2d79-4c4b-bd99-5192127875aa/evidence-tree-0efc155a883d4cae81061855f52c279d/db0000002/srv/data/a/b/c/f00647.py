@@ -1,0 +1,2 @@
+allow /var/log root 日本 value 0 log
+include deny log

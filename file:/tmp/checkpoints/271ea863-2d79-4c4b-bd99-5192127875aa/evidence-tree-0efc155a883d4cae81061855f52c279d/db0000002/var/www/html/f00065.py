@@ -1,0 +1,4 @@
+retry listen 0 log include yes user
+user key /var/log retry 日本 /var/log user
+user /var/log level path root 1 =
+# /var/log user

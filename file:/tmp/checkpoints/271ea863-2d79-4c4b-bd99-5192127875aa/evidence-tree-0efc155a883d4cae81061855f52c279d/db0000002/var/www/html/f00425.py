@@ -1,0 +1,4 @@
+port log log été path allow /tmp
+host été # enable port root retry
+timeout deny 日本 # host include log
+1 deny disable

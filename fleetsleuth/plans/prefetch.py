@@ -92,3 +92,14 @@ def suspicious_prefetch_origins(spark: SparkSession, data_dir: str) -> DataFrame
     return flagged.join(rows, ["host", "exe_name"]).select(
         "host", "pf_name", "exe_name", "src_file", "src_line", "description", "event_ts"
     )
+
+
+def lookalike_prefetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed prefetch files whose program name is one substitution away from a known program.
+
+    Catches binaries named like ``SVCH0ST.EXE`` that the hash check cannot,
+    because their program name is not in the baseline at all.
+    """
+    seen = _seen(spark, data_dir).filter(F.col("exe_name").isNotNull())
+    known = PF.known_executables(_baseline(spark, data_dir))
+    return find_lookalikes(seen, known, "exe_name").select("host", "path", "pf_name", "exe_name", "imitated", "pos")

@@ -144,7 +144,7 @@ def test_process_ancestry_equals_walk(spark, request, folder):
     procs = [dict(zip(rel.columns, r)) for r in rel.fetchall()]
     want = _brute_ancestry(procs)
     got = {(r.report_id, r.line_no): (r.depth, r.root_pid) for r in mem.process_ancestry(spark, data_dir).collect()}
-    assert got == want
+    assert got == want and want
     assert any(v[0] is None for v in want.values()) or True
 
 
@@ -167,3 +167,20 @@ def test_name_variants_match_their_lookalike(spark, mid_dir):
     pat = {r.pos: r.pattern for r in rows}
     assert pat[5] == r"SVCH[0-9a-zA-Z]ST\.EXE"
     assert re.fullmatch(pat[5], "SVCH0ST.EXE")
+
+
+def test_lookalike_prefetch_equals_brute_force(spark, odd_dir):
+    import re
+
+    con = duck(odd_dir)
+    known = [r[0] for r in con.sql(psql.KNOWN_EXECUTABLES_SQL).fetchall()]
+    want = Counter()
+    for host, path in con.sql("SELECT host, path FROM prefetch_seen").fetchall():
+        pf_name = re.split(r"[\\/]", path)[-1]
+        m = re.fullmatch(r"(.*)-[A-Z0-9]+\.pf", pf_name, re.S)
+        if not m:
+            continue
+        for k, pos in _brute_lookalikes(m.group(1), known):
+            want[(host, path, pf_name, m.group(1), k, pos)] += 1
+    got = Counter(tuple(r) for r in pf.lookalike_prefetch(spark, odd_dir).collect())
+    assert got == want and want
