@@ -96,3 +96,28 @@ def hourly_counts(records: DataFrame) -> DataFrame:
     return timed.groupBy("LogName", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_events")
     )
+
+
+def logon_bursts(distinct_records: DataFrame, event_id: str = "4624", factor: float = 5.0) -> DataFrame:
+    """Hours in which a host logged far more logon events than it usually does.
+
+    Input is deduplicated records (one per host, log and record number), so
+    overlapping exports do not inflate counts.  Per host, the median and the
+    median absolute deviation (MAD) of its hourly counts come from two
+    per-host aggregations joined back; an hour is a burst when its count
+    exceeds the median by more than ``factor`` times the MAD (at least 1).
+    """
+    logons = distinct_records.filter(F.col("Id") == event_id).withColumn("_ts", parse_event_time(F.col("TimeCreated")))
+    ts = F.col("_ts")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    hourly = logons.filter(ts.isNotNull()).groupBy("host", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_logons")
+    )
+    med = hourly.groupBy("host").agg(F.percentile_approx("n_logons", 0.5, 10_000).alias("host_median"))
+    with_med = hourly.join(med, "host")
+    mad = with_med.groupBy("host").agg(
+        F.percentile_approx(F.abs(F.col("n_logons") - F.col("host_median")), 0.5, 10_000).alias("host_mad")
+    )
+    scored = with_med.join(mad, "host")
+    limit = F.col("host_median") + F.lit(factor) * F.greatest(F.col("host_mad"), F.lit(1))
+    return scored.filter(F.col("n_logons") > limit).select("host", "hour_start", "n_logons", "host_median", "host_mad")

@@ -82,3 +82,9 @@ def distinct_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct event-viewer header layouts (repaired column lists) and how many exports use each."""
     return S.viewer_layouts(_exports(spark, data_dir))
+
+
+def logon_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a host logged far more sign-ins (event 4624) than its usual hourly rate."""
+    records = S.read_fixed_event_logs(_exports(spark, data_dir))
+    return E.logon_bursts(E.distinct_event_records(records))

@@ -179,3 +179,50 @@ def expected_distinct(data_dir):
 def test_distinct_event_records(spark, data_dir):
     cols = ["host", "LogName", "RecordId", "n_copies", "export_id", "Id", "TimeCreated", "Message"]
     _cmp(job.distinct_event_records(spark, data_dir), expected_distinct(data_dir), cols)
+
+
+def _event_time(text):
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)", text)
+    try:
+        if m:
+            h = int(m.group(4))
+            if not 1 <= h <= 12:
+                return None
+            h = (h % 12) + (12 if m.group(7) == "PM" else 0)
+            return dt.datetime(int(m.group(3)), int(m.group(1)), int(m.group(2)), h, int(m.group(5)), int(m.group(6)))
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", text)
+        if m:
+            return dt.datetime(*map(int, m.groups()))
+    except ValueError:
+        return None
+    return None
+
+
+def test_logon_bursts(spark, data_dir):
+    import math
+
+    hourly = Counter()
+    for r in expected_distinct(data_dir):
+        t = _event_time(r["TimeCreated"])
+        if r["Id"] == "4624" and t is not None:
+            hourly[(r["host"], t.replace(minute=0, second=0))] += 1
+
+    def lower_median(vals):
+        vals = sorted(vals)
+        return vals[max(math.ceil(0.5 * len(vals)) - 1, 0)]
+
+    want = set()
+    for host in {h for h, _ in hourly}:
+        counts = [n for (h, _), n in hourly.items() if h == host]
+        med = lower_median(counts)
+        mad = lower_median([abs(n - med) for n in counts])
+        for (h, hour), n in hourly.items():
+            if h == host and n > med + 5 * max(mad, 1):
+                want.add((h, hour, n))
+    got = {(r.host, r.hour_start, r.n_logons) for r in job.logon_bursts(spark, data_dir).collect()}
+    assert got == want
