@@ -163,3 +163,16 @@ def test_csv_round_trip_keeps_empty_and_null(spark):
     assert read_csv(spark, out, df.schema).collect() == df.collect()
     with pytest.raises(Exception):
         write_csv(df, out)
+
+
+def test_csv_timestamps_ignore_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # a time that falls in that zone's daylight-saving gap
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00.25' AS ts, 'h' AS host")
+        out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+        write_csv(df, out)
+        assert read_csv(spark, out, df.schema).collect() == df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
