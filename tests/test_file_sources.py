@@ -53,3 +53,12 @@ def test_report_files_read_as_numbered_lines(spark):
         ("h1", "psxview", 3, "0x1 a.exe 4 False"),
         ("h2", "getsids", 0, "x (4): S-1-5-18"), ("h2", "getsids", 1, ""), ("h2", "getsids", 2, "last"),
     ]
+
+
+def test_local_path_accepts_file_uris():
+    from fleetsleuth.sources.files import local_path
+
+    assert local_path("/data/x") == "/data/x"
+    assert local_path("file:/data/x") == "/data/x"
+    assert local_path("file:///data/x") == "/data/x"
+    assert local_path("hdfs://nn/data/x") is None
