@@ -2,8 +2,9 @@
 
 Equal shingle sets are one node.  To find which others can be similar at all,
 a set is cut into so many parts, by hash, that two sets above the threshold
-must have an equal part.  Sets tied together by equal parts form a family, and
-only families are compared.  There the sets lie in groups of similar ones.  A
+must have several equal parts.  Most sets share hardly any part with others and
+drop out.  The rest is tied together by its rarest shared parts to families,
+and only families are compared.  There the sets lie in groups of similar ones.  A
 matrix has the union of tokens of each group; a set's overlap with the union
 bounds its similarity to every member, and only groups whose bound reaches the
 threshold are opened.  Large families are compared block by block.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,34 +47,28 @@ def _size_levels(largest: int, percent: int) -> np.ndarray:
     return np.array(ends)
 
 
-def _part_hashes(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of every set, for its own size class and the one below, and their number by set.
+def _part_hashes(values: np.ndarray, sizes: np.ndarray, level: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Hashes of the parts of every set in the given size class, their number, and how many a similar set shares.
 
     Two sets of x and y tokens at the threshold t differ in at most
-    (x + y)(1 - t)/(1 + t) tokens.  With one part more than that, one is equal.
-    Where a single part would do, only equal sets are similar.
+    (x + y)(1 - t)/(1 + t) tokens, so all but as many parts are equal.  There
+    are a fifth more parts than that.  Sets so small that only equal ones are
+    similar have none.
     """
-    ends = _size_levels(int(sizes.max(initial=0)), percent)
-    own = np.searchsorted(ends, sizes, side="right") - 1
+    top = ends[np.clip(level + 1, 0, len(ends) - 1)] - 1
+    differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
+    parts = np.where((sizes > 0) & (level >= 0) & (differ > 0), differ + differ // 5 + 1, 0)
+    first = np.cumsum(parts) - parts
     doc = np.repeat(np.arange(len(sizes)), sizes)
+    used = parts[doc] > 0
+    values, doc = values[used], doc[used]
+    cell = first[doc] + (values % parts[doc].astype(np.uint64)).astype(np.int64)
     bits = mixed(values)
-    hashes, owners = [], []
-    for level in (own, own - 1):
-        top = ends[np.clip(level + 1, 0, len(ends) - 1)] - 1
-        differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
-        parts = np.where((sizes > 0) & (level >= 0) & (differ > 0), differ + 1, 0)
-        first = np.cumsum(parts) - parts
-        used = parts[doc] > 0
-        cell = first[doc[used]] + (values[used] % parts[doc[used]].astype(np.uint64)).astype(np.int64)
-        low = np.bincount(cell, weights=(bits[used] & np.uint64(0xFFFFFFFF)).astype(float), minlength=parts.sum())
-        high = np.bincount(cell, weights=(bits[used] >> np.uint64(32)).astype(float), minlength=parts.sum())
-        owner = np.repeat(np.arange(len(sizes)), parts)
-        place = np.arange(len(owner)) - first[owner]
-        label = mixed((level[owner] * 2**32 + place).astype(np.uint64))
-        hashes.append(mixed(low.astype(np.uint64) + mixed(high.astype(np.uint64) + label)))
-        owners.append(owner)
-    order = np.argsort(np.concatenate(owners), kind="stable")
-    return np.concatenate(hashes)[order], np.bincount(np.concatenate(owners), minlength=len(sizes))
+    halves = (bits & np.uint64(0xFFFFFFFF), bits >> np.uint64(32))  # their sums stay exact as floats
+    low, high = (np.bincount(cell, weights=h.astype(float), minlength=parts.sum()).astype(np.uint64) for h in halves)
+    owner = np.repeat(np.arange(len(sizes)), parts)
+    label = mixed((level[owner] * 2**32 + np.arange(len(owner)) - first[owner]).astype(np.uint64))
+    return mixed(low + mixed(high + label)), parts, np.where(parts > 0, parts - differ, 0)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -81,7 +76,12 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def _sketched(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(id, size, a, b, parts): size and 128-bit identity of a document's shingle set, and its part hashes."""
+    """(id, size, a, b, ...): size and 128-bit identity of a document's shingle set, and its parts.
+
+    ``own_parts`` and ``own_least`` are the part hashes for its own size class
+    and the number that a similar set shares; ``lower_...`` those for the class
+    below, where it meets smaller sets.
+    """
 
     def make(texts: pa.Array) -> list[pa.Array]:
         columns = []
@@ -89,12 +89,37 @@ def _sketched(docs: DataFrame, n: int, percent: int) -> DataFrame:
             values, sizes = _shingle_sets(data, offsets, n)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             total = lambda x: np.diff(np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(x, dtype=np.uint64)])[ends])
-            a, b = mixed(total(mixed(values))), mixed(total(mixed(values ^ np.uint64(0x5BD1E995))))
-            columns.append((pa.array(sizes), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), _lists(*_part_hashes(values, sizes, percent))))
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-        return [pa.chunked_array(list(c), type=t).combine_chunks() for c, t in zip(zip(*columns) if columns else [()] * 4, types)]
-
-    return map_texts(docs, make, "size long, a long, b long, parts array<long>", "id", "text")
+            identity = [mixed(total(mixed(values ^ np.uint64(key)))).view(np.int64) for key in (0, 0x5BD1E995)]
+            classes = _size_levels(int(sizes.max()), percent)
+            own = np.searchsorted(classes, sizes, side="right") - 1
+            parts = []
+            for level in (own, own - 1):
+                hashes, number, least = _part_hashes(values, sizes, level, classes, percent)
+                parts += [_lists(hashes, number), pa.array(least)]
+            columns.append([pa.array(sizes), *map(pa.array, identity), *parts])
+        types = [pa.int64()] * 3 + [pa.list_(pa.int64()), pa.int64()] * 2
+        return [pa.chunked_array(list(c), type=t).combine_chunks() for c, t in zip(zip(*columns) if columns else [()] * 7, types)]
+
+    added = "size long, a long, b long, own_parts array<long>, own_least long, lower_parts array<long>, lower_least long"
+    return map_texts(docs, make, added, "id", "text")
+
+
+def _family_links(sets: DataFrame) -> DataFrame:
+    """(id, low): links that tie together all sets which can be similar.
+
+    In each size class, similar sets have at least ``least`` parts in common.
+    A set that shares fewer with all others together is out.  Of its shared
+    parts, all but ``least`` - 1, the rarest first, are enough to meet every
+    similar set.
+    """
+    kinds = F.inline(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(f"{k}_least").alias("least"), F.col(f"{k}_parts").alias("parts")) for i, k in enumerate(("own", "lower"))]))
+    parts = sets.select("id", kinds).select("id", "kind", "least", F.explode("parts").alias("part"))
+    shared = parts.withColumn("holders", F.count("*").over(Window.partitionBy("part"))).filter("holders > 1")
+    of_set = Window.partitionBy("id", "kind")
+    shared = shared.withColumn("spare", F.count("*").over(of_set) - F.col("least")).filter("spare >= 0")
+    rarest = shared.withColumn("nth", F.row_number().over(of_set.orderBy("holders", "part"))).filter("nth <= spare + 1")
+    rarest = checkpoint(rarest.select("id", "part"))
+    return rarest.join(rarest.groupBy("part").agg(F.min("id").alias("low")), "part").select("id", "low")
 
 
 def _shingled(docs: DataFrame, n: int) -> DataFrame:
@@ -184,10 +209,7 @@ def similar_documents(
     sets = sketched.filter("size > 0 AND id IS NOT NULL")
     copies = sets.groupBy("a", "b").agg(F.min("id").alias("first_id"))
 
-    # Parts of different sets that are equal tie them into families.
-    parts = sets.join(copies, ["a", "b"]).filter("id = first_id").select("id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    families = connected_components(parts.join(shared.select("part", "low"), "part").select("id", "low"))
+    families = connected_components(_family_links(sets.join(copies, ["a", "b"]).filter("id = first_id")))
     families = families.unionByName(families.select(F.col("root").alias("id"), "root").distinct())
     blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     families = families.join(blocks, "root").withColumnRenamed("root", "family")
