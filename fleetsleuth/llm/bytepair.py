@@ -24,7 +24,7 @@ from fleetsleuth.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 200_000
 _NEVER = 1 << 62
 
 
