@@ -110,14 +110,16 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = S
     Takes (id, version, text).  ``repeats`` lists (start, n): n windows in a
     row from word ``start`` on.  An earlier document is one with a smaller id.
     """
-    stretches = checkpoint(passage_stretches(docs.filter("id IS NOT NULL"), window, seed))
+    stretches = passage_stretches(docs.filter("id IS NOT NULL"), window, seed)
+    # Most anchors are in one document only; their stretches go before anything is stored.
+    met = stretches.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor")
+    stretches = checkpoint(stretches.join(met, "anchor", "left_semi"))
     distinct = stretches.groupBy("anchor", "content").agg(
         F.min(F.struct("id", "version", "start", "n")).alias("first"), F.max("id").alias("last_id")
     )
     distinct = checkpoint(distinct)
     # Only where an anchor has different stretches can an equal window hide in unequal ones.
-    varied = distinct.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("first.id").alias("c"), F.max("last_id").alias("d"))
-    varied = varied.filter("a <> b AND c < d").select("anchor")
+    varied = distinct.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a <> b").select("anchor")
     wanted = distinct.join(varied, "anchor", "left_semi").select("anchor", "content", "first.*")
     wanted = wanted.groupBy("id", "version").agg(F.collect_list(F.struct("start", "n", "anchor", "content")).alias("wanted"))
     windows = checkpoint(_window_hashes(docs.join(wanted, ["id", "version"]), window))
