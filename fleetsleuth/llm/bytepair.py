@@ -24,7 +24,7 @@ from fleetsleuth.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 200_000
+CACHED_PIECES = 150_000
 _NEVER = 1 << 62
 
 
@@ -183,7 +183,14 @@ def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None, id_co
 
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document its number of tokens, the SHA-256 of its ids and of the text decoded from them, and the ids."""
-    decoded = decode_documents(encode_documents(docs, tokenizer_dir), tokenizer_dir)
+    ranks = _rank_bytes(tokenizer_dir)
+
+    def make(texts: pa.Array) -> list[pa.Array]:  # one worker does both, which halves the memory
+        encoder = _encoder(ranks)
+        ids = [encoder.encode(t.as_py() or "") for t in texts]
+        return [pa.array(ids, type=pa.binary()), pa.array(map(encoder.decode, ids), type=pa.binary())]
+
+    decoded = map_texts(docs, make, "ids binary, content binary")
     return decoded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

@@ -25,7 +25,7 @@ PIECE_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
 PART_LETTERS = 32
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MARK = "▁"  # begins the pieces that begin a word
 

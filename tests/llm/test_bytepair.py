@@ -47,4 +47,6 @@ def test_digests(make_docs, library):
     ids = np.array(library.encode_ordinary(text), dtype="<u4").tobytes()
     assert (row[0].n_tokens, row[0].ids_sha256) == (len(ids) // 4, hashlib.sha256(ids).hexdigest())
     assert row[0].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    decoded = B.decode_documents(B.encode_documents(make_docs([(1, text), (2, None)]))).orderBy("doc_id").collect()
+    assert [bytes(r.content) for r in decoded] == [text.encode(), b""]
     assert (row[1].n_tokens, row[1].ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
