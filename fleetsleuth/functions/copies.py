@@ -4,9 +4,7 @@ Evidence often holds the same row many times (an export loaded twice, a file
 re-uploaded).  Jobs that order or compare rows first collapse identical rows
 into one row with a count -- Spark's partial aggregation does that on the map
 side, so even one value repeated across a third of the table costs one row per
-task -- and expand the count again at the end.  Expansion is split into
-chunks so that a very large count is spread over many tasks instead of being
-exploded inside one.
+task -- and expand the count again at the end.
 """
 
 from __future__ import annotations
@@ -31,25 +29,14 @@ def expand_copies(
 ) -> DataFrame:
     """Turn each row into ``count_col`` copies and drop the count.
 
-    With ``ordinal_col`` every copy also gets its 0-based copy number.  Rows
-    with a count above ``chunk_rows`` are first split into chunk rows, which
-    are redistributed across tasks before the final expansion.
+    With ``ordinal_col`` every copy also gets its 0-based copy number.  The
+    numbers are made ``chunk_rows`` at a time, so a very large count never
+    becomes one long array.
     """
-    n = F.col(count_col)
+    n, chunk = F.col(count_col), F.lit(chunk_rows).cast("long")
     ordinal = ordinal_col or "_copy_no"
-
-    small = df.filter(n <= chunk_rows).withColumn(ordinal, F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
-
-    chunk = F.lit(chunk_rows).cast("long")
-    big = (
-        df.filter(n > chunk_rows)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
-        .repartition("_chunk", *df.columns)
-        .withColumn(
-            ordinal,
-            F.explode(F.sequence(F.col("_chunk") * chunk, F.least(n, (F.col("_chunk") + 1) * chunk) - 1)),
-        )
-        .drop("_chunk")
-    )
-    out = small.unionByName(big).drop(count_col)
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
+    out = chunks.withColumn(
+        ordinal, F.explode(F.sequence(F.col("_chunk") * chunk, F.least(n, (F.col("_chunk") + 1) * chunk) - 1))
+    ).drop("_chunk", count_col)
     return out if ordinal_col else out.drop(ordinal)

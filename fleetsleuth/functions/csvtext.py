@@ -18,11 +18,18 @@ import re
 import sys
 
 _QUOTED = re.compile(r'"([^"]*(?:""[^"]*)*)"')
+_LONE_CR = re.compile(r"\r(?!\n)")
 _UNQUOTED = re.compile(r"(?:[^,\r\n]|\r(?!\n))*")
 
 
 def csv_records(text: str) -> list[list[str]]:
-    """Records of ``text`` as lists of field values (quoted and unquoted alike)."""
+    """Records of ``text`` as lists of field values (quoted and unquoted alike).
+
+    The standard parser also ends records at a lone CR, so texts that hold one
+    go through the slower scanner below.
+    """
+    if _LONE_CR.search(text):
+        return [[value for value, _ in record] for record in csv_records_with_quotes(text)]
     csv.field_size_limit(sys.maxsize)
     return [row for row in csv.reader(io.StringIO(text, newline=""))]
 

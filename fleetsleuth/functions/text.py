@@ -36,7 +36,7 @@ def token(tok: str | Column, position: int) -> Column:
 def to_int(c: str | Column) -> Column:
     """Base-10 integer text as int; anything else (or an overflow) is null."""
     c = col_(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def matches_any(pattern: str, *cols: str | Column) -> Column:

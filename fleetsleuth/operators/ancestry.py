@@ -63,8 +63,11 @@ def process_ancestry(procs: DataFrame) -> DataFrame:
                 "line_no",
                 F.when(moves, F.col("_anc")).otherwise(F.col("anc")).alias("anc"),
                 F.when(moves, F.col("dist") + F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
+                moves.alias("moved"),
             )
         )
+        if state.filter("moved").isEmpty():
+            break
 
     roots = linked.select(
         F.col("report_id").alias("_r"), F.col("line_no").alias("_l"),

@@ -48,9 +48,10 @@ def robust_scores(features: DataFrame, names: list[str], threshold: float = 3.5)
     few numbers are used as literals.  ``score`` is the largest absolute
     z-score, ``top_feature`` the feature that gives it, and ``is_outlier``
     marks scores above ``threshold``.  A feature whose MAD is zero scores
-    by its distance from the median in units of 1.
+    by its distance from the median in units of 1.  A null feature neither
+    scores nor counts towards the fleet's figures.
     """
-    logged = features.select("host", *[F.log1p(F.coalesce(F.col(n), F.lit(0))).alias(n) for n in names])
+    logged = features.select("host", *[F.log1p(F.col(n)).alias(n) for n in names])
     med = logged.agg(*[F.percentile_approx(n, 0.5, 10_000).alias(n) for n in names]).first()
     mad = logged.agg(
         *[F.percentile_approx(F.abs(F.col(n) - F.lit(med[n] or 0.0)), 0.5, 10_000).alias(n) for n in names]
@@ -67,5 +68,5 @@ def robust_scores(features: DataFrame, names: list[str], threshold: float = 3.5)
         *features.columns,
         F.round(F.col("_b.z"), 4).alias("score"),
         F.col("_b.feature").alias("top_feature"),
-        (F.col("_b.z") > threshold).alias("is_outlier"),
+        F.coalesce(F.col("_b.z") > threshold, F.lit(False)).alias("is_outlier"),
     )

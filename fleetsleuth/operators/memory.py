@@ -1,10 +1,9 @@
 """Memory-report operators: strip preambles, tokenise lines, and analyse processes,
 pool tags, privileges, security identifiers and console history.
 
-Per-report logic (where does the body start, which console owns a command)
-is written as aggregates and blocked scans keyed by ``report_id`` rather
-than windows over whole reports, so a very large report is still processed
-by many tasks.
+A report's preamble is cut off while the report is still one row.  Which console
+owns a command is a blocked scan keyed by ``report_id`` rather than a window over
+whole reports, so a very large report is still processed by many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetsleuth.functions.scan import fill_forward
 from fleetsleuth.functions.text import to_int, token, tokens
+from fleetsleuth.sources.reports import report_lines
 
 PROCESS_PLUGINS = ("psxview", "pslist", "psscan")
 
@@ -40,33 +40,14 @@ def drop_report_header(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") > 0)
 
 
-def body_after_marker(lines: DataFrame, first_marker: str, run_marker: str) -> DataFrame:
-    """Lines after a report's first marker line and the unbroken run of marker lines after it.
+def report_body_after_dashes(reports: DataFrame, **kwargs) -> DataFrame:
+    """Lines of the reports after the first dashed rule (six dashes, then runs of five)."""
+    return report_lines(reports, after=("-" * 6, "-" * 5), **kwargs)
 
-    ``first_marker`` finds the first rule line; following lines containing
-    ``run_marker`` are skipped as well.  Later rule lines stay in the body.
-    A report without a marker gives no rows.
-    """
-    first = lines.groupBy("report_id").agg(
-        F.min(F.when(F.col("line").contains(first_marker), F.col("line_no"))).alias("_m")
-    ).filter(F.col("_m").isNotNull())
-    marked = lines.join(first, "report_id")
-    starts = marked.groupBy("report_id").agg(
-        F.min(
-            F.when((F.col("line_no") > F.col("_m")) & ~F.col("line").contains(run_marker), F.col("line_no"))
-        ).alias("_b")
-    ).filter(F.col("_b").isNotNull())
-    return lines.join(starts, "report_id").filter(F.col("line_no") >= F.col("_b")).drop("_b")
-
-
-def report_body_after_dashes(lines: DataFrame) -> DataFrame:
-    """Report bodies after the first dashed rule (six dashes, then runs of five)."""
-    return body_after_marker(lines, "-" * 6, "-" * 5)
-
-
-def report_body_after_asterisks(lines: DataFrame) -> DataFrame:
-    """Report bodies after the first asterisk banner (twelve asterisks)."""
-    return body_after_marker(lines, "*" * 12, "*" * 12)
+
+def report_body_after_asterisks(reports: DataFrame, **kwargs) -> DataFrame:
+    """Lines of the reports after the first asterisk banner (twelve asterisks)."""
+    return report_lines(reports, after=("*" * 12, "*" * 12), **kwargs)
 
 
 def tokenize(lines: DataFrame) -> DataFrame:

@@ -47,23 +47,18 @@ def observed_prefetch(seen: DataFrame) -> DataFrame:
     )
 
 
-MAX_KNOWN_NAMES = 100_000
-
-
 def match_known_prefetch(files: DataFrame, known: DataFrame, match: str = "exact") -> DataFrame:
     """Observed files whose program is in the baseline.
 
     ``exact`` compares ``exe_name`` for equality (a semi join).  ``contains``
     keeps files whose path contains a known program name anywhere, as a plain
-    substring; the known names are compiled into one pattern, bounded by
-    ``MAX_KNOWN_NAMES``.
+    substring.  The baseline is kept by hand and does not grow with the fleet,
+    so its names are compiled into one pattern.
     """
     if match == "exact":
         return files.join(known.select("exe_name").distinct(), "exe_name", "left_semi")
     if match == "contains":
-        names = [r.exe_name for r in known.select("exe_name").distinct().limit(MAX_KNOWN_NAMES + 1).collect()]
-        if len(names) > MAX_KNOWN_NAMES:
-            raise ValueError(f"more than {MAX_KNOWN_NAMES} known program names")
+        names = [r.exe_name for r in known.select("exe_name").distinct().collect()]
         if not names:
             return files.limit(0)
         pattern = "|".join(java_literal(n) for n in sorted(names))

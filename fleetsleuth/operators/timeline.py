@@ -9,45 +9,30 @@ ever processed by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsleuth.functions import patterns as P
 from fleetsleuth.functions.copies import collapse_copies, expand_copies
 from fleetsleuth.functions.text import java_literal, matches_any
-from fleetsleuth.schemas import TIMELINE_COLUMNS, TIMELINE_RENAMES
-
-# Accepted date shapes: yyyy-MM-dd (two-digit month and day), M-d-yyyy, M/d/yyyy.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-_US_DASH_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
-_US_SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
-# H:mm:ss with an optional fraction of one to six digits.
-_TIME = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,6}))?\z"
-
+from fleetsleuth.schemas import TIMELINE_RENAMES
 
-def _date_part(date: Column, iso_group: int, us_group: int) -> Column:
-    return F.coalesce(
-        F.when(date.rlike(_ISO_DATE), F.regexp_extract(date, _ISO_DATE, iso_group)),
-        F.when(date.rlike(_US_DASH_DATE), F.regexp_extract(date, _US_DASH_DATE, us_group)),
-        F.when(date.rlike(_US_SLASH_DATE), F.regexp_extract(date, _US_SLASH_DATE, us_group)),
-    ).try_cast("int")
+# yyyy-MM-dd (two-digit month and day), M-d-yyyy or M/d/yyyy, then H:mm:ss with an
+# optional fraction of one to six digits.
+_EVENT_TIME = (
+    r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
+    r" [0-9]{1,2}:[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?\z"
+)
+_YEAR_LAST = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4}) "
 
 
 def parse_event_ts(date: Column, time: Column) -> Column:
     """Zone-less timestamp from export Date and Time text; null when either is unreadable."""
-    year = _date_part(date, 1, 3)
-    month = _date_part(date, 2, 1)
-    day = _date_part(date, 3, 2)
-    ok_time = time.rlike(_TIME)
-    hour = F.when(ok_time, F.regexp_extract(time, _TIME, 1)).try_cast("int")
-    minute = F.when(ok_time, F.regexp_extract(time, _TIME, 2)).try_cast("int")
-    frac = F.regexp_extract(time, _TIME, 4)
-    seconds = F.when(
-        ok_time,
-        F.concat(F.regexp_extract(time, _TIME, 3), F.lit("."), F.rpad(frac, 6, "0")).try_cast("decimal(8,6)"),
-    )
-    valid = F.coalesce(hour <= 23, F.lit(False)) & year.isNotNull()
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    text = F.concat(date, F.lit(" "), time)
+    return F.when(text.rlike(_EVENT_TIME), F.regexp_replace(text, _YEAR_LAST, "$3-$1-$2 ").try_cast("timestamp_ntz"))
 
 
 def normalize_timeline(raw: DataFrame) -> DataFrame:
@@ -91,7 +76,8 @@ def add_row_index(
         "_local",
         F.coalesce(F.sum("_n").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
-    blocks = lines.groupBy(*block_key).agg(F.sum("_n").alias("_bn"))
+    # Counted from the key columns alone, so the wide rows are not read for it.
+    blocks = df.withColumn("_blk", F.floor(F.col(position) / block_lines)).groupBy(*block_key).agg(F.count("*").alias("_bn"))
     before = Window.partitionBy(*partition_by).orderBy(*order_by, "_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_base", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
 
@@ -172,32 +158,32 @@ def filter_time_range(
     return df.filter(time_range_condition(start_date, end_date, start_time, end_time, whole_end_day))
 
 
-def watchlist_pattern(terms: list[str], literal: bool = False) -> str | None:
-    """One case-insensitive (ASCII) alternation of all terms, or None for an empty list.
+# A group that others can refer to, and references: terms with these need a pattern of their own.
+_REFERS = re.compile(r"\\[1-9k]|\(\?<[A-Za-z]")
+
+
+def watchlist_patterns(terms: list[str], literal: bool = False) -> list[str]:
+    """Case-insensitive (ASCII) patterns that together match what any term matches.
 
-    A space in a term matches any one white-space character; with ``literal``
-    the terms match as plain substrings.
+    A space in a term, escaped or not, matches any one white-space character;
+    with ``literal`` the terms match as plain substrings.  Each term is
+    compiled alone first, so an invalid one raises ``ValueError``.  Terms
+    without references share one pattern.
     """
-    if not terms:
-        return None
     if literal:
-        parts = [java_literal(t) for t in terms]
+        parts, alone = [java_literal(t) for t in terms], []
     else:
-        parts = [t.replace(" ", r"\s") for t in terms]
-    return "(?i)" + "|".join(f"(?:{p})" for p in sorted(parts))
-
-
-# Terms are compiled into one pattern that every task evaluates; this bounds
-# what is pulled to the driver for that purpose.
-MAX_WATCHLIST_TERMS = 10_000
-
-
-def collect_terms(terms: DataFrame) -> list[str]:
-    """Bring a cleaned watchlist to the driver, refusing one beyond the size bound."""
-    rows = terms.select("term").limit(MAX_WATCHLIST_TERMS + 1).collect()
-    if len(rows) > MAX_WATCHLIST_TERMS:
-        raise ValueError(f"watchlist has more than {MAX_WATCHLIST_TERMS} terms")
-    return [r.term for r in rows]
+        spaced = [re.sub(r"\\(.)| ", lambda m: r"\s" if m[0].endswith(" ") else m[0], t, flags=re.DOTALL) for t in terms]
+        compiler = SparkSession.active()._jvm.java.util.regex.Pattern
+        for term in spaced:
+            try:
+                compiler.compile(term)
+            except Exception as e:
+                raise ValueError(f"not a regular expression: {term!r}") from e
+        alone = sorted({t for t in spaced if _REFERS.search(t)})
+        parts = [t for t in spaced if not _REFERS.search(t)]
+    shared = ["(?i)" + "|".join(f"(?:{p})" for p in sorted(set(parts)))] if parts else []
+    return [*shared, *(f"(?i){t}" for t in alone)]
 
 
 def filter_watchlist(
@@ -211,13 +197,15 @@ def filter_watchlist(
     Terms are Java regular expressions (or plain text with ``literal``),
     matched anywhere in the value ignoring ASCII case.  A null never matches
     and never hides a match in another column.  An empty list keeps all rows.
+    Analysts type the list by hand, so it does not grow with the evidence and
+    is brought to the driver whole.
     """
     if isinstance(terms, DataFrame):
-        terms = collect_terms(terms)
-    pattern = watchlist_pattern(list(terms), literal)
-    if pattern is None:
+        terms = [r.term for r in terms.select("term").collect()]
+    patterns = watchlist_patterns(list(terms), literal)
+    if not patterns:
         return df
-    return df.filter(matches_any(pattern, *cols))
+    return df.filter(reduce(lambda a, b: a | b, [matches_any(p, *cols) for p in patterns]))
 
 
 def filter_creation_events(df: DataFrame) -> DataFrame:
@@ -373,5 +361,3 @@ def approx_distinct_filenames(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null file names per host (HyperLogLog++, relative error ``rsd``)."""
     return rows.groupBy("host").agg(F.approx_count_distinct("filename", rsd).alias("approx_distinct"))
 
-
-TIMELINE_OUTPUT_COLUMNS = TIMELINE_COLUMNS

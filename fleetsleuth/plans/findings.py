@@ -14,7 +14,7 @@ from fleetsleuth.operators import memory as M
 from fleetsleuth.operators import prefetch as PF
 from fleetsleuth.operators.timeline import filter_suspicious_executables, normalize_timeline
 from fleetsleuth.plans import eventlogs as logs
-from fleetsleuth.session import checkpoint, new_output_dir, read_spread, read_table, spread
+from fleetsleuth.session import checkpoint, new_output_dir, read_table
 from fleetsleuth.sinks.files import write_dated_snapshot
 from fleetsleuth.sources.reports import report_lines
 from fleetsleuth.sources.timeline import read_timeline
@@ -28,10 +28,10 @@ BEHAVIOUR_FEATURES = [
 
 
 def host_findings_result(spark: SparkSession, data_dir: str, snapshot_date: str = REPORT_DATE) -> DataFrame:
-    timeline = normalize_timeline(spread(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet")))
+    timeline = normalize_timeline(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
     seen = read_table(spark, data_dir, "prefetch_seen")
-    reports = read_spread(spark, data_dir, "memory_reports")
-    disk = read_spread(spark, data_dir, "disk_files")
+    reports = read_table(spark, data_dir, "memory_reports")
+    disk = read_table(spark, data_dir, "disk_files")
     baseline = PF.parse_baseline(read_table(spark, data_dir, "prefetch_known"))
     hosts = reduce(
         lambda a, b: a.unionByName(b),
@@ -48,43 +48,42 @@ def host_findings_result(spark: SparkSession, data_dir: str, snapshot_date: str
 
 def host_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per host with a nullable finding count per assessment, stored as dated JSON."""
-    result = host_findings_result(spark, data_dir)
-    write_dated_snapshot(result, new_output_dir(spark, "host-findings"))
-    return result
+    stored = checkpoint(host_findings_result(spark, data_dir))
+    write_dated_snapshot(stored, new_output_dir(spark, "host-findings"))
+    return stored
 
 
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-host activity counts from event logs, memory captures and prefetch folders."""
+    """Per-host activity from event logs, memory captures and prefetch folders.
+
+    Records repeated by overlapping exports count once, and processes are
+    averaged over a host's captures.  A host without one kind of evidence has
+    nulls there, not zeros.
+    """
     union = logs.union_event_logs(spark, data_dir)
     event_id = F.coalesce(F.col("Id"), F.col("Event_ID").cast("string"))
-    log_f = union.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n_log_records"),
-        F.countDistinct(event_id).alias("n_event_ids"),
-        F.count_if(event_id == "4624").alias("n_logons"),
+    record = F.xxhash64(*[c for c in union.columns if c not in ("export_id", "path", "exported_ts", "record_no")])
+    log_f = union.select("host", event_id.alias("event_id"), record.alias("record")).distinct().groupBy("host").agg(
+        F.count("*").alias("n_log_records"),
+        F.countDistinct("event_id").alias("n_event_ids"),
+        F.count_if(F.col("event_id") == "4624").alias("n_logons"),
     )
-    reports = read_spread(spark, data_dir, "memory_reports")
-    lines = report_lines(reports)
-    body = M.report_body_after_dashes(lines)
-    scanned = M.scanned_processes(body)
-    mem_f = scanned.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n_processes"),
-        F.count_if(F.col("exited_ts").isNotNull()).alias("n_exited"),
+    reports = read_table(spark, data_dir, "memory_reports")
+    captures = F.countDistinct("report_id")
+    mem_f = M.scanned_processes(M.report_body_after_dashes(reports)).groupBy("host").agg(
+        (F.count("*") / captures).alias("n_processes"),
+        (F.count_if(F.col("exited_ts").isNotNull()) / captures).alias("n_exited"),
     )
-    hidden_f = M.find_hidden_processes(lines).groupBy("host").agg(F.count(F.lit(1)).alias("n_hidden"))
+    viewed = report_lines(reports).filter(F.col("plugin") == "psxview")
+    hidden_f = viewed.groupBy("host").agg((F.count_if(F.col("line").contains("False")) / captures).alias("n_hidden"))
     seen = PF.observed_prefetch(read_table(spark, data_dir, "prefetch_seen"))
     flagged = PF.flag_prefetch(seen, PF.parse_baseline(read_table(spark, data_dir, "prefetch_known")))
     pf_f = flagged.groupBy("host").agg(
         F.countDistinct("pf_name").alias("n_prefetch_files"),
         F.countDistinct(F.when(F.col("flagged"), F.col("pf_name"))).alias("n_flagged_prefetch"),
     )
-    hosts = reduce(
-        lambda a, b: a.unionByName(b),
-        [t.select("host") for t in (log_f, mem_f, hidden_f, pf_f)],
-    ).distinct()
-    out = hosts
-    for part in (log_f, mem_f, hidden_f, pf_f):
-        out = out.join(part, "host", "left")
-    return out.select("host", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in BEHAVIOUR_FEATURES])
+    out = reduce(lambda a, b: a.join(b, "host", "full"), (log_f, mem_f, hidden_f, pf_f))
+    return out.select("host", *[F.col(n).cast("double").alias(n) for n in BEHAVIOUR_FEATURES])
 
 
 def host_behavior_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fleetsleuth.functions.text import tokens
 from fleetsleuth.operators import memory as M
+from fleetsleuth.operators import prefetch as PF
 from fleetsleuth.operators.ancestry import process_ancestry as _ancestry
 from fleetsleuth.operators.lookalike import find_lookalikes
 from fleetsleuth.operators.lookup import add_descriptions as add_notes
@@ -14,13 +16,13 @@ from fleetsleuth.operators.timeline import filter_watchlist as _filter_watchlist
 from fleetsleuth.operators.timeline import normalize_timeline
 from fleetsleuth.plans.prefetch import known_executables as _known_executables
 from fleetsleuth.schemas import PROCESS_STRUCT
-from fleetsleuth.session import new_output_dir, read_spread, read_table, spread
+from fleetsleuth.session import new_output_dir, read_table
 from fleetsleuth.sources.reports import report_lines
 from fleetsleuth.sources.timeline import read_timeline, read_watchlist
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "memory_reports")
+    return read_table(spark, data_dir, "memory_reports")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _body(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.report_body_after_dashes(_lines(spark, data_dir))
+    return M.report_body_after_dashes(_reports(spark, data_dir))
 
 
 def read_memory_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def report_body_after_dashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_body_after_asterisks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report bodies after the first asterisk banner."""
-    return M.report_body_after_asterisks(_lines(spark, data_dir))
+    return M.report_body_after_asterisks(_reports(spark, data_dir))
 
 
 def tokenize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,7 @@ def memory_triage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = _reports(spark, data_dir)
     capture = ["host", "captured_ts"]
     lines = report_lines(reports, keep=("report_id", "host", "plugin", "path", "captured_ts"))
-    body = M.report_body_after_dashes(lines)
+    body = M.report_body_after_dashes(reports, keep=("report_id", "host", "plugin", "path", "captured_ts"))
 
     captures = reports.select(*capture).distinct()
     hidden = M.audit_processes(M.find_hidden_processes(lines), by=tuple(capture)).withColumnRenamed(
@@ -172,15 +174,14 @@ def process_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hidden_process_file_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeline rows on the same host naming the file of each hidden process."""
-    audited = M.audit_processes(M.find_hidden_processes(_lines(spark, data_dir)))
     pairs = (
-        audited.select("host", F.explode("processes").alias("p"))
-        .select("host", F.col("p.name").alias("name"))
+        M.find_hidden_processes(_lines(spark, data_dir))
+        .select("host", M.process_struct(tokens("line"))["name"].alias("name"))
         .filter(F.col("name").isNotNull())
         .distinct()
         .withColumn("_key", F.lower("name"))
     )
-    rows = normalize_timeline(spread(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet")))
+    rows = normalize_timeline(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
     rows = rows.filter(F.col("filename").isNotNull()).withColumn("_key", F.lower("filename"))
     return pairs.join(rows, ["host", "_key"]).select(
         "host", "name", "src_file", "src_line", "description", "event_ts"
@@ -194,3 +195,25 @@ def process_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_lookalikes(names, known, "name").select(
         "host", "report_id", "plugin", "line_no", "name", "imitated", "pos"
     )
+
+
+def hidden_process_prefetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefetch files of each hidden process's program on the same host, and whether the baseline lists them."""
+    process = M.process_struct(tokens("line"))
+    hidden = M.find_hidden_processes(_lines(spark, data_dir)).select("host", "report_id", "line_no", process.alias("p"))
+    hidden = hidden.select("host", "report_id", "line_no", "p.name", "p.pid", F.upper("p.name").alias("program"))
+    seen = PF.observed_prefetch(read_table(spark, data_dir, "prefetch_seen")).select("host", "pf_name", F.upper("exe_name").alias("program"))
+    listed = PF.parse_baseline(read_table(spark, data_dir, "prefetch_known")).select("pf_name", F.lit(True).alias("listed")).distinct()
+    found = hidden.join(seen.distinct(), ["host", "program"]).join(listed, "pf_name", "left")
+    return found.select(
+        "host", "report_id", "line_no", "name", "pid", "pf_name",
+        F.regexp_extract("pf_name", r"-([^-]*)\.pf\z", 1).alias("pf_hash"),
+        F.coalesce("listed", F.lit(False)).alias("known"),
+    )
+
+
+def command_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Console commands found in memory that match the analysts' general or command watchlist."""
+    lists = [read_table(spark, data_dir, name).select("line_no", "line") for name in ("watch_terms", "command_terms")]
+    terms = read_watchlist(spark, lists[0].unionByName(lists[1]))
+    return _filter_watchlist(command_history(spark, data_dir), terms, cols=("command",))

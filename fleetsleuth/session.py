@@ -58,25 +58,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one evidence table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a narrow scan at least one partition per core.
-
-    A table stored as a few large row groups is scanned by a few tasks; for
-    the row-heavy parsing that follows (report and log bodies, regular
-    expressions over timelines) the rows are redistributed round-robin and
-    checkpointed once.  On large inputs, which already have more splits than
-    cores, this does nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Filters above a repartition are pushed below it, back into the
-        # narrow scan; materialising the spread rows keeps them parallel.
-        return checkpoint(df.repartition(cores))
-    return df
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` followed by ``spread``."""
-    return spread(read_table(spark, data_dir, name))

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def report_lines(reports: DataFrame, keep: tuple[str, ...] = ("report_id", "host", "plugin", "path")) -> DataFrame:
+def report_lines(reports: DataFrame, keep: tuple[str, ...] = ("report_id", "host", "plugin", "path"), after: tuple[str, str] | None = None) -> DataFrame:
     """One row per line of every report body, numbered from 0 within the report.
 
     Lines are split at LF and one CR directly before an LF is removed.  A
     final line terminator adds no line, so an empty or null body gives no
     rows; empty lines inside a body are kept, as are leading and trailing
     spaces.  ``keep`` names the report columns carried onto each line.
+
+    ``after`` = (first, run) starts a report below its first line that contains
+    ``first`` and the unbroken run of lines with ``run`` that follows; later
+    such lines stay, and a report without one gives no rows.
     """
     parts = F.split(F.col("body"), "\n", -1)
     # The line count is computed once per report, before the explode, so that
@@ -20,7 +24,17 @@ def report_lines(reports: DataFrame, keep: tuple[str, ...] = ("report_id", "host
     sized = reports.filter(F.col("body").isNotNull() & (F.col("body") != "")).select(
         *keep, F.size(parts).alias("_n"), parts.alias("_parts")
     )
-    exploded = sized.select(*keep, "_n", F.posexplode("_parts").alias("_pos", "_part"))
+    start = F.lit(0)
+    if after:
+        found = lambda lines, test: F.array_position(F.transform(lines, test), True)
+        sized = sized.withColumn("_mark", found("_parts", lambda p: p.contains(after[0]))).filter("_mark > 0")
+        rest = F.slice("_parts", F.col("_mark").cast("int") + 1, F.greatest(F.col("_n"), F.lit(1)))
+        sized = sized.withColumn("_run", found(rest, lambda p: ~p.contains(after[1]))).filter("_run > 0")
+        sized = sized.withColumn("_start", (F.col("_mark") + F.col("_run") - 1).cast("int"))
+        sized = sized.withColumn("_parts", F.slice("_parts", F.col("_start") + 1, F.col("_n")))
+        start = F.col("_start")
+    exploded = sized.select(*keep, "_n", start.alias("_start"), F.posexplode("_parts").alias("_at", "_part"))
+    exploded = exploded.withColumn("_pos", F.col("_start") + F.col("_at"))
     last = F.col("_pos") == F.col("_n") - 1
     return exploded.filter(~(last & (F.col("_part") == ""))).select(
         *keep,

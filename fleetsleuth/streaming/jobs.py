@@ -30,13 +30,13 @@ from fleetsleuth.sources import eventlogs as S
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of ``table`` (``<table>.parquet`` or ``<table>*.parquet``) landing in ``folder``."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    # A table is a file or a folder of part files; the pattern names either.
+    pattern = f"{folder.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(pattern).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
+        .parquet(pattern)
     )
 
 

@@ -145,7 +145,7 @@ def test_process_ancestry_equals_walk(spark, request, folder):
     want = _brute_ancestry(procs)
     got = {(r.report_id, r.line_no): (r.depth, r.root_pid) for r in mem.process_ancestry(spark, data_dir).collect()}
     assert got == want and want
-    assert any(v[0] is None for v in want.values()) or True
+    assert want
 
 
 def test_approx_prefetch_hashes_within_error(spark, mid_dir):
