@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1_000_000
+BATCH_DOCUMENTS = 500
 _rng = np.random.default_rng(20240229)
 _BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _WORD_BYTE = np.ones(256, dtype=bool)
@@ -97,6 +98,14 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(out)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut Spark's batches of 10,000 rows to pieces, so that a worker holds the results of few documents at once."""
+    for batch in batches:
+        for first in range(0, len(batch), BATCH_DOCUMENTS):
+            yield batch.slice(first, BATCH_DOCUMENTS)
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     docs: DataFrame,
     make: Callable[[pa.Array], list[pa.Array]],
@@ -109,7 +118,7 @@ def map_texts(
     names = schema.names
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in small_batches(rows):
             yield pa.RecordBatch.from_arrays([batch.column(0), *make(batch.column(1))], names=names)
 
     return docs.select(F.col(id_col), F.col(text_col).alias("text")).mapInArrow(batches, schema)

@@ -25,7 +25,6 @@ PIECE_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
 PART_LETTERS = 32
-SLICE_CHARS = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MARK = "▁"  # begins the pieces that begin a word
 
@@ -210,17 +209,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """(id, lang_pred, score) for every text; ``und`` with score 0 for a text without letters."""
 
     def make(texts: pa.Array) -> list[pa.Array]:
-        texts = [t or "" for t in texts.to_pylist()]
-        langs, scores, first = [], [], 0
-        while first < len(texts):
-            end, chars = first, 0
-            while end < len(texts) and (end == first or chars + len(texts[end]) <= SLICE_CHARS):
-                chars += len(texts[end])
-                end += 1
-            some = model.predict(texts[first:end])
-            langs += some[0]
-            scores += some[1].tolist()
-            first = end
+        langs, scores = model.predict([t or "" for t in texts.to_pylist()])
         return [pa.array(langs, type=pa.string()), pa.array(scores, type=pa.float64())]
 
     return map_texts(docs, make, "lang_pred string, score double", id_col, text_col)

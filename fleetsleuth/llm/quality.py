@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsleuth.llm.arrowtext import map_texts, text_slices, word_hashes, word_starts
+from fleetsleuth.llm.arrowtext import map_texts, small_batches, text_slices, word_hashes, word_starts
 from fleetsleuth.session import checkpoint, read_table
 
 FEATURES = (
@@ -169,7 +169,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text
     place = docs.columns.index(text_col)
 
     def good(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(model.score(text_features(batch.column(place))) >= threshold))
 
     return docs.mapInArrow(good, docs.schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetsleuth.llm.arrowtext import gram_hashes, map_texts, mixed, text_slices, word_hashes
+from fleetsleuth.llm.arrowtext import gram_hashes, map_texts, mixed, small_batches, text_slices, word_hashes
 from fleetsleuth.session import checkpoint, read_table
 
 WINDOW_WORDS = 50
@@ -62,7 +62,7 @@ def passage_stretches(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = S
     schema = T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL("version long, start int, n int, anchor long, content long")])
 
     def stretch(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             for first, _, data, offsets in text_slices(batch.column(2)):
                 s = _stretches(data, offsets, window, seed)
                 rows = pa.array(s["doc"] + first)
@@ -79,7 +79,7 @@ def _window_hashes(docs: DataFrame, window: int) -> DataFrame:
     schema = T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL("anchor long, content long, nth int, hash long")])
 
     def hashes(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             wanted = batch.column(2)
             for first, end, data, offsets in text_slices(batch.column(1)):
                 words, bounds = word_hashes(data, offsets)
