@@ -205,11 +205,12 @@ def similar_documents(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType
-    sketched = checkpoint(_sketched(texts, shingle_words, percent))
-    sets = sketched.filter("size > 0 AND id IS NOT NULL")
+    # The part hashes take as much room as the texts, so they are made when needed, not stored.
+    sketched = _sketched(texts, shingle_words, percent)
+    sizes = checkpoint(sketched.select("id", "size", "a", "b"))
+    sets = sizes.filter("size > 0 AND id IS NOT NULL")
     copies = sets.groupBy("a", "b").agg(F.min("id").alias("first_id"))
-
-    families = connected_components(_family_links(sets.join(copies, ["a", "b"]).filter("id = first_id")))
+    families = connected_components(_family_links(sketched.filter("size > 0").join(copies, ["a", "b"]).filter("id = first_id")))
     families = families.unionByName(families.select(F.col("root").alias("id"), "root").distinct())
     blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     families = families.join(blocks, "root").withColumnRenamed("root", "family")
@@ -223,7 +224,7 @@ def similar_documents(
 
     same = sets.join(copies, ["a", "b"]).filter("id > first_id").select("id", F.col("first_id").alias("root"))
     components = connected_components(links.unionByName(same))
-    out = sketched.select("id", F.col("size").alias("n_shingles")).join(components, "id", "left")
+    out = sizes.select("id", F.col("size").alias("n_shingles")).join(components, "id", "left")
     return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id"))
 
 
