@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,8 +98,13 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(out)
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Let Spark send Python workers BATCH_DOCUMENTS rows at a time; its default of 10,000 takes much memory on both sides when texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut Spark's batches of 10,000 rows to pieces, so that a worker holds the results of few documents at once."""
+    """Cut larger batches to pieces, so that a worker holds the results of few documents at once."""
     for batch in batches:
         for first in range(0, len(batch), BATCH_DOCUMENTS):
             yield batch.slice(first, BATCH_DOCUMENTS)
@@ -116,6 +121,7 @@ def map_texts(
     """One row per document: its id and the columns ``added`` (DDL) that ``make`` derives from the texts."""
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), *T.StructType.fromDDL(added)])
     names = schema.names
+    send_few_rows(docs.sparkSession)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(rows):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsleuth.llm.arrowtext import map_texts, small_batches, text_slices, word_hashes, word_starts
+from fleetsleuth.llm.arrowtext import map_texts, send_few_rows, small_batches, text_slices, word_hashes, word_starts
 from fleetsleuth.session import checkpoint, read_table
 
 FEATURES = (
@@ -167,6 +167,7 @@ def score_quality(features: DataFrame, model: QualityModel, id_col: str = "doc_i
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text scores the threshold or more."""
     place = docs.columns.index(text_col)
+    send_few_rows(docs.sparkSession)
 
     def good(batches):
         for batch in small_batches(batches):
