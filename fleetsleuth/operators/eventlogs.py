@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetsleuth.session import checkpoint
+
 
 def union_event_logs(*logs: DataFrame) -> DataFrame:
     """Stack logs of any layouts by column name, keeping every row.
@@ -121,3 +123,37 @@ def logon_bursts(distinct_records: DataFrame, event_id: str = "4624", factor: fl
     scored = with_med.join(mad, "host")
     limit = F.col("host_median") + F.lit(factor) * F.greatest(F.col("host_mad"), F.lit(1))
     return scored.filter(F.col("n_logons") > limit).select("host", "hour_start", "n_logons", "host_median", "host_mad")
+
+
+def record_gaps(records: DataFrame, block_numbers: int = 1 << 20) -> DataFrame:
+    """Runs of record numbers missing between two present ones of a host's log.
+
+    Records without a log name or with a ``RecordId`` that is no 64-bit number
+    are left out.  ``before_ts`` is the latest time of the record before the
+    gap, ``after_ts`` the earliest of the one after it.  Numbers are compared
+    in blocks of ``block_numbers``, so a log that holds most of all records is
+    spread over many tasks; only the ends of blocks are compared across them.
+    """
+    number = F.when(F.col("RecordId").rlike(r"^[0-9]+\z"), F.col("RecordId").try_cast("bigint"))
+    timed = records.select("host", "LogName", number.alias("id"), parse_event_time(F.col("TimeCreated")).alias("ts"))
+    present = checkpoint(
+        timed.filter(F.col("LogName").isNotNull() & F.col("id").isNotNull())
+        .groupBy("host", "LogName", "id")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    ).withColumn("block", F.expr(f"id div {block_numbers}"))
+
+    def gaps(rows: DataFrame, following: Window, before: str, before_ts: str) -> DataFrame:
+        found = rows.select(
+            "host", "LogName", F.col(before).alias("before_id"), F.lead("id").over(following).alias("after_id"),
+            F.col(before_ts).alias("before_ts"), F.lead("first_ts").over(following).alias("after_ts"),
+        )
+        return found.filter(F.col("after_id") - F.col("before_id") > 1)
+
+    ends = present.groupBy("host", "LogName", "block").agg(
+        F.min("id").alias("id"), F.min_by("first_ts", "id").alias("first_ts"),
+        F.max("id").alias("last_id"), F.max_by("last_ts", "id").alias("last_ts"),
+    )
+    inside = gaps(present, Window.partitionBy("host", "LogName", "block").orderBy("id"), "id", "last_ts")
+    between = gaps(ends, Window.partitionBy("host", "LogName").orderBy("block"), "last_id", "last_ts")
+    missing = (F.col("after_id") - F.col("before_id") - 1).alias("n_missing")
+    return inside.unionByName(between).select("host", "LogName", "before_id", "after_id", missing, "before_ts", "after_ts")

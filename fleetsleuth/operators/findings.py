@@ -70,3 +70,31 @@ def robust_scores(features: DataFrame, names: list[str], threshold: float = 3.5)
         F.col("_b.feature").alias("top_feature"),
         F.coalesce(F.col("_b.z") > threshold, F.lit(False)).alias("is_outlier"),
     )
+
+
+def program_prevalence(sightings: dict[str, DataFrame], known: DataFrame) -> DataFrame:
+    """On how many hosts each program is seen, over all sources and in each of them.
+
+    ``sightings`` maps a source's name to rows of (host, program); names that
+    do not end in ``.exe`` are left out and the rest compare in upper case.
+    Sightings are reduced to one row per program and host before hosts are
+    counted, so a program that runs everywhere makes no large group.
+    """
+    rows = reduce(
+        lambda a, b: a.unionByName(b),
+        [df.select("host", "program", F.lit(source).alias("source")) for source, df in sightings.items()],
+    ).filter(F.col("program").rlike(r"(?i)\.exe\z"))
+    seen_in = [F.max(F.when(F.col("source") == s, 1).otherwise(0)).alias(f"n_{s}") for s in sightings]
+    per_host = rows.groupBy(F.upper("program").alias("program"), "host").agg(*seen_in)
+    counts = per_host.groupBy("program").agg(F.count("*").alias("n_hosts"), *[F.sum(f"n_{s}").alias(f"n_{s}") for s in sightings])
+    listed = known.select(F.col("exe_name").alias("program"), F.lit(True).alias("_known")).distinct()
+    return counts.join(listed, "program", "left").withColumn("known", F.coalesce("_known", F.lit(False))).drop("_known")
+
+
+def case_timeline(evidence: dict[str, list[DataFrame]]) -> DataFrame:
+    """Distinct (host, ts, source, kind, detail) of all evidence that has a time.
+
+    ``evidence`` maps a source's name to frames of (host, ts, kind, detail).
+    """
+    rows = [df.select("host", "ts", F.lit(source).alias("source"), "kind", "detail") for source, dfs in evidence.items() for df in dfs]
+    return reduce(lambda a, b: a.unionByName(b), rows).filter(F.col("ts").isNotNull()).distinct()

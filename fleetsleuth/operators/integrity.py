@@ -263,3 +263,18 @@ def merge_snapshots(state: DataFrame, merged_through: DataFrame, manifest: DataF
         .select("host", F.greatest("merged_through", "_newest").alias("merged_through"))
     )
     return new_state, new_marks
+
+
+def minority_versions(manifest: DataFrame) -> DataFrame:
+    """Copies of a file that differ from the version more than half of its hosts hold.
+
+    ``manifest`` has one (host, path, sha256) per host and path.  Rows without
+    a digest are left out; a path without such a majority gives nothing.
+    """
+    known = manifest.filter(F.col("sha256").isNotNull())
+    versions = known.groupBy("path", "sha256").agg(F.count("*").alias("n_same"))
+    fleet = versions.groupBy("path").agg(
+        F.max_by("sha256", "n_same").alias("fleet_sha256"), F.max("n_same").alias("_most"), F.sum("n_same").alias("n_hosts")
+    ).filter(F.col("_most") * 2 > F.col("n_hosts"))
+    rare = versions.join(fleet, "path").filter(F.col("sha256") != F.col("fleet_sha256"))
+    return known.join(rare, ["path", "sha256"]).select("host", "path", "sha256", "fleet_sha256", "n_same", "n_hosts")

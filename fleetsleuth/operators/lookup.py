@@ -14,15 +14,16 @@ def note_key(name: Column, kind: str) -> Column:
     return F.lower(name)
 
 
-def add_descriptions(df: DataFrame, notes: DataFrame, key: str, kind: str, note_col: str = "note") -> DataFrame:
-    """Left-join the note of ``kind`` whose key equals ``df[key]``; rows without one keep a null note.
+def add_descriptions(df: DataFrame, notes: DataFrame, key: str, kind: str | tuple[str, ...], note_col: str = "note") -> DataFrame:
+    """Left-join the note of ``kind`` (or of several kinds, such as programs and libraries) whose key equals ``df[key]``; rows without one keep a null note.
 
     Notes that collapse to the same key keep the one of the smallest name, so
     no input row is repeated.  The notes table is a small reference table;
     the adaptive planner broadcasts it when its measured size allows.
     """
-    keyed = notes.filter(F.col("kind") == kind).groupBy(note_key(F.col("name"), kind).alias("_key")).agg(
+    kinds = (kind,) if isinstance(kind, str) else kind
+    keyed = notes.filter(F.col("kind").isin(*kinds)).groupBy(note_key(F.col("name"), kinds[0]).alias("_key")).agg(
         F.min_by("note", "name").alias(note_col)
     )
-    probe = df[key] if kind == "pooltag" else F.lower(df[key])
+    probe = df[key] if kinds[0] == "pooltag" else F.lower(df[key])
     return df.join(keyed, probe == keyed["_key"], "left").drop("_key")

@@ -88,3 +88,8 @@ def logon_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a host logged far more sign-ins (event 4624) than its usual hourly rate."""
     records = S.read_fixed_event_logs(_exports(spark, data_dir))
     return E.logon_bursts(E.distinct_event_records(records))
+
+
+def event_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of record numbers missing from a host's logs: a sign of cleared, doctored or damaged logs."""
+    return E.record_gaps(_fixed(spark, data_dir))

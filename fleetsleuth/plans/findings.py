@@ -12,10 +12,12 @@ from fleetsleuth.operators import findings as FD
 from fleetsleuth.operators import integrity as I
 from fleetsleuth.operators import memory as M
 from fleetsleuth.operators import prefetch as PF
+from fleetsleuth.operators.eventlogs import parse_event_time
 from fleetsleuth.operators.timeline import filter_suspicious_executables, normalize_timeline
 from fleetsleuth.plans import eventlogs as logs
 from fleetsleuth.session import checkpoint, new_output_dir, read_table
 from fleetsleuth.sinks.files import write_dated_snapshot
+from fleetsleuth.sources.eventlogs import read_fixed_event_logs, read_viewer_event_logs
 from fleetsleuth.sources.reports import report_lines
 from fleetsleuth.sources.timeline import read_timeline
 
@@ -89,3 +91,42 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_behavior_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts whose activity departs from the fleet: robust z-scores of per-host activity counts."""
     return FD.robust_scores(checkpoint(behaviour_features(spark, data_dir)), BEHAVIOUR_FEATURES)
+
+
+def fleet_program_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many hosts each program appears in any evidence, so that rare ones stand out."""
+    timeline = normalize_timeline(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
+    seen = PF.observed_prefetch(read_table(spark, data_dir, "prefetch_seen"))
+    processes = M.process_names(M.report_body_after_dashes(read_table(spark, data_dir, "memory_reports")))
+    sightings = {
+        "timeline": timeline.select("host", F.col("filename").alias("program")),
+        "prefetch": seen.select("host", F.col("exe_name").alias("program")),
+        "memory": processes.select("host", F.col("name").alias("program")),
+    }
+    return FD.program_prevalence(sightings, PF.parse_baseline(read_table(spark, data_dir, "prefetch_known")))
+
+
+def case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened when on each host: file-system, event-log, prefetch and process evidence in one table."""
+    timeline = normalize_timeline(read_timeline(spark, f"{data_dir.rstrip('/')}/timeline_rows.parquet"))
+    exports = read_table(spark, data_dir, "log_exports")
+    fixed, viewer = read_fixed_event_logs(exports), read_viewer_event_logs(exports)
+    processes = M.scanned_processes(M.report_body_after_dashes(read_table(spark, data_dir, "memory_reports")))
+    times = F.explode(F.array(
+        F.struct(F.col("created_ts").alias("ts"), F.lit("start").alias("kind")),
+        F.struct(F.col("exited_ts").alias("ts"), F.lit("exit").alias("kind")),
+    ))
+    return FD.case_timeline({
+        "mft": [timeline.select("host", F.col("event_ts").alias("ts"), F.col("entry_type").alias("kind"), F.col("description").alias("detail"))],
+        "eventlog": [
+            fixed.select("host", parse_event_time(F.col("TimeCreated")).alias("ts"), F.col("Id").alias("kind"), F.col("Message").alias("detail")),
+            viewer.select(
+                "host", parse_event_time(F.col("Date_and_Time")).alias("ts"),
+                F.col("Event_ID").cast("string").alias("kind"), F.col("Message").alias("detail"),
+            ),
+        ],
+        "prefetch": [read_table(spark, data_dir, "prefetch_seen").select(
+            "host", F.col("modified_ts").cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("kind"), F.col("path").alias("detail")
+        )],
+        "process": [processes.select("host", F.col("name").alias("detail"), times.alias("_t")).select("host", "_t.ts", "_t.kind", "detail")],
+    })

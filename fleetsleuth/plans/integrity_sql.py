@@ -70,3 +70,10 @@ SELECT m.host, m.path, arg_max_null(m.sha256, m.snapshot_date) AS sha256,
   min(m.snapshot_date) AS first_seen, max(m.snapshot_date) AS last_seen,
   max(m.snapshot_date) < any_value(last.l) AS deleted
 FROM m JOIN last ON m.host = last.host GROUP BY m.host, m.path"""
+
+MINORITY_FILE_VERSIONS_SQL = f"""WITH m AS (
+  SELECT host, path, sha256 FROM ({_MANIFEST}) f WHERE sha256 IS NOT NULL
+  AND snapshot_date = (SELECT max(snapshot_date) FROM disk_files d WHERE d.host = f.host)),
+v AS (SELECT path, sha256, count(*) AS n_same, sum(count(*)) OVER (PARTITION BY path) AS n_hosts FROM m GROUP BY path, sha256)
+SELECT m.host, m.path, m.sha256, w.sha256 AS fleet_sha256, v.n_same, CAST(v.n_hosts AS BIGINT) AS n_hosts
+FROM m JOIN v USING (path, sha256) JOIN v w ON w.path = m.path AND 2 * w.n_same > w.n_hosts AND w.sha256 <> m.sha256"""

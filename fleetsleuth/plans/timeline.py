@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsleuth.operators import timeline as T
+from fleetsleuth.operators.lookup import add_descriptions
 from fleetsleuth.session import new_output_dir, read_table
 from fleetsleuth.sinks.files import read_sequence_file, write_csv, write_sequence_file
 from fleetsleuth.sources.timeline import read_timeline as _read_timeline
@@ -166,3 +167,8 @@ def timeline_sequence_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "triage-archive")
     write_sequence_file(rows, out, key="host")
     return read_sequence_file(spark, out)
+
+
+def timeline_program_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timeline row with the analysts' description of the program or library that it names."""
+    return add_descriptions(_rows(spark, data_dir), read_table(spark, data_dir, "name_notes"), "filename", ("exe", "dll"))

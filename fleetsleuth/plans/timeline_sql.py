@@ -167,3 +167,7 @@ OUT_OF_ORDER_EVENTS_SQL = _with_rows(
   FROM normalized)
 WHERE event_ts IS NOT NULL AND prev_ts IS NOT NULL AND event_ts < prev_ts"""
 )
+
+TIMELINE_PROGRAM_NOTES_SQL = f"""SELECT t.*, n.note FROM ({NORMALIZE_TIMELINE_SQL}) t LEFT JOIN (
+  SELECT lower(name) AS k, first(note ORDER BY name) AS note FROM name_notes WHERE kind IN ('exe', 'dll') GROUP BY 1
+) n ON lower(t.filename) = n.k"""
