@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 SLICE_BYTES = 1_000_000
 BATCH_DOCUMENTS = 500
+BATCH_BYTES = 4_000_000
 _rng = np.random.default_rng(20240229)
 _BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _WORD_BYTE = np.ones(256, dtype=bool)
@@ -98,9 +99,10 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(out)
 
 
-def send_few_rows(spark: SparkSession) -> None:
-    """Let Spark send Python workers BATCH_DOCUMENTS rows at a time; its default of 10,000 takes much memory on both sides when texts are long."""
+def send_small_batches(spark: SparkSession) -> None:
+    """Let Spark send Python workers at most BATCH_DOCUMENTS rows or about BATCH_BYTES bytes at a time; its defaults take much memory on both sides when texts are long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,7 @@ def map_texts(
     """One row per document: its id and the columns ``added`` (DDL) that ``make`` derives from the texts."""
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), *T.StructType.fromDDL(added)])
     names = schema.names
-    send_few_rows(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(rows):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsleuth.llm.arrowtext import map_texts, send_few_rows, small_batches, text_slices, word_hashes, word_starts
+from fleetsleuth.llm.arrowtext import map_texts, send_small_batches, text_slices, word_hashes, word_starts
 from fleetsleuth.session import checkpoint, read_table
 
 FEATURES = (
@@ -166,14 +166,13 @@ def score_quality(features: DataFrame, model: QualityModel, id_col: str = "doc_i
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text scores the threshold or more."""
-    place = docs.columns.index(text_col)
-    send_few_rows(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
 
-    def good(batches):
-        for batch in small_batches(batches):
-            yield batch.filter(pa.array(model.score(text_features(batch.column(place))) >= threshold))
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_features(texts)) >= threshold)
 
-    return docs.mapInArrow(good, docs.schema)
+    return docs.filter(good(F.col(text_col)))
 
 
 def held_out(fold: int = 1, folds: int = 3, id_col: str = "doc_id") -> F.Column:

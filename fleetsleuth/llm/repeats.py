@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetsleuth.llm.arrowtext import gram_hashes, map_texts, mixed, send_few_rows, small_batches, text_slices, word_hashes
+from fleetsleuth.llm.arrowtext import gram_hashes, map_texts, mixed, send_small_batches, small_batches, text_slices, word_hashes
 from fleetsleuth.session import new_output_dir, read_table
 
 WINDOW_WORDS = 50
@@ -77,7 +77,7 @@ def passage_stretches(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = S
                 hashes = [pa.array(s[k]) for k in ("anchor", "content")]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *places, *hashes], names=schema.names)
 
-    send_few_rows(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
     return docs.select("id", "version", "text").mapInArrow(stretch, schema)
 
 
@@ -109,7 +109,7 @@ def _window_hashes(docs: DataFrame, window: int) -> DataFrame:
                     names=schema.names,
                 )
 
-    send_few_rows(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
     return docs.select("id", "text", "wanted").mapInArrow(hashes, schema)
 
 
