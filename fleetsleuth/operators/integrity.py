@@ -153,6 +153,26 @@ def diff_manifests(manifest: DataFrame) -> DataFrame:
     return per_path.select("host", "path", "old_sha256", "new_sha256", status.alias("status"))
 
 
+def compare_manifests(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """What changed from one run's manifest to the next, one row per host and path in either.
+
+    ``status`` is ``added``, ``removed``, ``changed`` or ``unchanged``, or
+    ``unreadable`` for a file or folder that the later run could not read.
+    Files below an unreadable folder count as removed.
+    """
+    old = previous.select("host", "path", F.col("sha256").alias("old_sha256"), F.lit(True).alias("_old"))
+    new = current.select("host", "path", F.col("sha256").alias("new_sha256"), "length", "error", F.lit(True).alias("_new"))
+    status = (
+        F.when(F.col("error").isNotNull(), "unreadable")
+        .when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(F.col("old_sha256").eqNullSafe(F.col("new_sha256")), "unchanged")
+        .otherwise("changed")
+    )
+    both = old.join(new, ["host", "path"], "full_outer")
+    return both.select("host", "path", "old_sha256", "new_sha256", "length", status.alias("status"))
+
+
 def parent_dir(path: Column) -> Column:
     """Text before the last '/', or '/' for a top-level path."""
     parent = F.regexp_extract(path, r"^(.*)/[^/]*\z", 1)

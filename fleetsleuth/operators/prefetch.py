@@ -72,18 +72,24 @@ def find_suspicious_prefetch(files: DataFrame, baseline: DataFrame, match: str =
     return matched.join(baseline.select("pf_name").distinct(), "pf_name", "left_anti")
 
 
-def flag_prefetch(files: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add ``flagged``: the program is known and the exact prefetch name is not."""
+def label_prefetch(files: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add ``status``: ``known`` for a prefetch name in the baseline, else ``suspicious`` for a known program, else ``unlisted``."""
     known = known_executables(baseline).withColumn("_known", F.lit(True))
     names = baseline.select("pf_name").distinct().withColumn("_listed", F.lit(True))
+    status = F.when(F.col("_listed"), "known").when(F.col("_known"), "suspicious").otherwise("unlisted")
     return (
         files.join(known, "exe_name", "left")
         .join(names, "pf_name", "left")
-        .withColumn("flagged", F.coalesce("_known", F.lit(False)) & ~F.coalesce("_listed", F.lit(False)))
+        .withColumn("status", status)
         .drop("_known", "_listed")
     )
 
 
+def flag_prefetch(files: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add ``flagged``: the program is known and the exact prefetch name is not."""
+    return label_prefetch(files, baseline).withColumn("flagged", F.col("status") == "suspicious").drop("status")
+
+
 def summarize_prefetch(flagged: DataFrame) -> DataFrame:
     """Per host, sorted distinct prefetch names and the flagged ones.
 

@@ -64,6 +64,13 @@ def viewer_log_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, E.tag_project(_viewer(spark, data_dir), PROJECT), "viewer-logs")
 
 
+def consolidate_log_folder(spark: SparkSession, folder: str, benign: DataFrame, project: str = PROJECT) -> DataFrame:
+    """All exported logs below a folder, of any layout, as one labelled, stored table without harmless records."""
+    exports = S.read_log_files(spark, folder)
+    logs = E.union_event_logs(S.read_fixed_event_logs(exports), S.read_viewer_event_logs(exports)).drop("path", "exported_ts")
+    return _store(spark, E.tag_project(E.drop_benign_events(logs, benign).select(*logs.columns), project), "consolidated-logs")
+
+
 def events_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated records per log name."""
     return E.count_by_log(union_event_logs(spark, data_dir))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetsleuth.operators import prefetch as PF
 from fleetsleuth.operators.lookalike import find_lookalikes, name_variants as _name_variants
 from fleetsleuth.operators.timeline import normalize_timeline
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import checkpoint, new_output_dir, read_table
 from fleetsleuth.sinks.files import read_text_lines, write_text
+from fleetsleuth.sources.files import list_files
 from fleetsleuth.sources.timeline import read_timeline
 
 
@@ -53,6 +54,16 @@ def prefetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def check_prefetch_folders(roots: DataFrame, baseline: DataFrame, out: str) -> DataFrame:
+    """Compare every file in the hosts' prefetch folders with the baseline; the suspicious names are written to ``out`` as text.
+
+    ``roots`` has ``host`` and ``location``, the host's prefetch folder.
+    """
+    files = checkpoint(PF.label_prefetch(PF.observed_prefetch(list_files(roots)), baseline).select("host", "pf_name", "exe_name", "status"))
+    write_text(files.filter("status = 'suspicious'").select("pf_name").distinct(), out, "pf_name")
+    return files
+
+
 def write_text_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged prefetch names written one per line and read back."""
     flagged = find_suspicious_prefetch(spark, data_dir)

@@ -15,6 +15,7 @@ from fleetsleuth.operators.lookup import add_descriptions
 from fleetsleuth.session import new_output_dir, read_table
 from fleetsleuth.sinks.files import read_sequence_file, write_csv, write_sequence_file
 from fleetsleuth.sources.timeline import read_timeline as _read_timeline
+from fleetsleuth.sources.timeline import read_timeline_csv
 from fleetsleuth.sources.timeline import read_watchlist as _read_watchlist
 
 
@@ -40,6 +41,13 @@ def normalize_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, data_dir)
 
 
+def ingest_timeline_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """All pipe-delimited timeline exports below a folder as one typed, stored table, numbered by record in each file."""
+    path = new_output_dir(spark, "timeline")
+    T.normalize_timeline(read_timeline_csv(spark, folder)).withColumnRenamed("src_line", "record_no").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def timeline_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeline rows numbered per host in source-file and line order."""
     return T.add_row_index(_rows(spark, data_dir))

@@ -13,12 +13,13 @@ any order and may omit the final ``Message`` column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsleuth.functions.csvtext import csv_records
 from fleetsleuth.functions.text import to_int
 from fleetsleuth.schemas import FIXED_LOG_COLUMNS, VIEWER_INT_COLUMNS, VIEWER_LOG_COLUMNS
+from fleetsleuth.sources.files import host_of_file, path_below_host
 
 FIXED_HEADER = ",".join(f'"{c}"' for c in FIXED_LOG_COLUMNS)
 
@@ -82,6 +83,23 @@ def log_records(exports: DataFrame, carry: list[str] | None = None) -> DataFrame
     return src.mapInArrow(_split_records, f"{schema}, record_no int, fields array<string>")
 
 
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported log files anywhere below ``folder``, one row each, as the readers below take them.
+
+    ``host`` is that of a ``host=`` folder in the path.  ``export_id`` is the
+    number that the file is named by, or else a hash of its path.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)\.csv\z", 1).try_cast("bigint")
+    return files.select(
+        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("export_id"),
+        host_of_file().alias("host"),
+        path_below_host().alias("path"),
+        F.col("_metadata.file_modification_time").alias("exported_ts"),
+        F.col("value").alias("body"),
+    )
+
+
 def _first_line(body: Column) -> Column:
     return F.regexp_replace(F.substring_index(body, "\n", 1), r"\r\z", "")
 

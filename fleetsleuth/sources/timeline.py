@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsleuth.functions.text import strip_ascii_ws
 from fleetsleuth.schemas import TIMELINE_RAW_COLUMNS, TIMELINE_RAW_SCHEMA
+from fleetsleuth.sources.files import host_of_file, path_below_host
 
 
 def read_timeline(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -21,66 +22,31 @@ def read_timeline(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select("host", "src_file", "src_line", *TIMELINE_RAW_COLUMNS)
 
 
-def number_text_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` (0-based position in its file) to rows of ``spark.read.text``.
-
-    Lines keep their order inside a file split, so each line's position is the
-    number of lines in earlier splits of the same file plus its rank inside
-    its split.  A small table of per-split line counts gives those offsets;
-    no task ever holds a whole file.  ``lines`` must carry ``src_file`` and
-    ``_split`` (the split's start byte) and come straight from the scan.
-    """
-    tagged = lines.withColumn("_mid", F.monotonically_increasing_id())
-    splits = tagged.groupBy("src_file", "_split").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (
-        tagged.join(splits.drop("_n"), ["src_file", "_split"])
-        .withColumn("line_no", (F.col("_base") + F.col("_mid") - F.col("_first")).cast("long"))
-        .drop("_mid", "_first", "_base", "_split")
-    )
-
-
-def read_timeline_csv(
-    spark: SparkSession, paths: str | list[str], host: str | None = None
-) -> DataFrame:
-    """Read pipe-delimited timeline exports whose first line names the columns.
+def read_timeline_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read pipe-delimited timeline exports, one or a folder of them, whose first record names the columns.
 
     Columns are bound by each file's own header, so exports with columns in
-    another order read the same; values stay text exactly as exported.
-    ``host`` comes from the argument, else from a ``host=`` folder in the
-    path.  ``src_line`` is the 1-based data line in its file (the header is
-    line 0).  A missing path raises.
+    another order read the same; all must have equally many.  Values stay text
+    as exported; quoted fields may hold pipes, doubled quotes and line breaks,
+    and an empty field is null.  ``host`` is that of a ``host=`` folder in the
+    path, and ``src_file`` the path below it.  ``src_line`` is the record's
+    1-based position in its file, the header not counted.  A missing path raises.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    text = spark.read.text(paths).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-    )
-    numbered = number_text_lines(text)
-    headers = numbered.filter(F.col("line_no") == 0).select(
-        "src_file", F.split(F.regexp_replace("value", r"\r\z", ""), r"\|", -1).alias("_names")
-    )
-    data = numbered.filter(F.col("line_no") > 0).join(headers, "src_file")
-    fields = F.split(F.regexp_replace("value", r"\r\z", ""), r"\|", -1)
-    data = data.withColumn("_f", fields)
-    host_col = (
-        F.lit(host) if host is not None else F.regexp_extract(F.col("src_file"), r"host=([^/]+)", 1)
+    rows = spark.read.options(sep="|", escape='"', multiLine=True, maxCharsPerColumn=-1, recursiveFileLookup=True).csv(paths)
+    # One task reads a file from its start to its end, so these numbers run on within a file.
+    records = rows.select(
+        host_of_file().alias("host"),
+        path_below_host().alias("src_file"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.array(*rows.columns).alias("_fields"),
     )
+    headers = records.groupBy("host", "src_file").agg(F.min("_at").alias("_first"), F.min_by("_fields", "_at").alias("_names"))
+    data = records.join(headers, ["host", "src_file"]).filter("_at > _first")
 
     def by_name(name: str):
-        pos = F.array_position("_names", name)
-        return F.when(pos > 0, F.try_element_at("_f", pos.cast("int")))
+        return F.get("_fields", F.array_position("_names", name).cast("int") - 1)
 
-    return data.select(
-        host_col.alias("host"),
-        "src_file",
-        F.col("line_no").alias("src_line"),
-        *[by_name(c).alias(c) for c in TIMELINE_RAW_COLUMNS],
-    )
+    return data.select("host", "src_file", (F.col("_at") - F.col("_first")).alias("src_line"), *[by_name(c).alias(c) for c in TIMELINE_RAW_COLUMNS])
 
 
 def read_watchlist(spark: SparkSession, lines: DataFrame | str) -> DataFrame:

@@ -62,3 +62,51 @@ def test_local_path_accepts_file_uris():
     assert local_path("file:/data/x") == "/data/x"
     assert local_path("file:///data/x") == "/data/x"
     assert local_path("hdfs://nn/data/x") is None
+
+
+
+def test_remote_names_are_not_parsed_as_uris():
+    from fleetsleuth.sources.files import file_system
+
+    assert file_system("mock://store/case 1/été 100%.txt")[1].endswith("/case 1/été 100%.txt")
+
+
+def test_timeline_fields_may_hold_pipes_quotes_and_line_breaks(spark):
+    base = tempfile.mkdtemp(prefix="mft-")
+    # made-up export lines for the test
+    _write(os.path.join(base, "host=h 1", "x", "a+b.csv"), 'Date|Time|Desc|User\n2024-01-01|10:00:00|"a|""b""\r\nc"|\n| 1|\\|"u"\n')
+    rows = sorted(read_timeline_csv(spark, base).collect(), key=lambda r: r.src_line)
+    assert [(r.host, r.src_file, r.src_line) for r in rows] == [("h 1", "/x/a+b.csv", 1), ("h 1", "/x/a+b.csv", 2)]
+    assert [(r.Date, r.Time, r.Desc, r.User, r.MACB) for r in rows] == [("2024-01-01", "10:00:00", 'a|"b"\r\nc', None, None), (None, " 1", "\\", "u", None)]
+
+
+def test_an_empty_log_folder_gives_an_empty_table(spark):
+    from fleetsleuth.plans.eventlogs import consolidate_log_folder
+
+    benign = spark.createDataFrame([], "LogName string, Id string")
+    logs = consolidate_log_folder(spark, tempfile.mkdtemp(prefix="logs-"), benign)
+    assert logs.count() == 0 and {"export_id", "host", "Message", "Event_ID", "Project"} <= set(logs.columns)
+
+
+def test_folder_check_reports_changes_and_unreadable_places(spark):
+    from fleetsleuth.plans.integrity import check_folders
+
+    base = tempfile.mkdtemp(prefix="hosts-")
+    for name, text in {"a/kept é.txt": "1", "a/.changed": "1", "a/gone": "", "b/kept é.txt": "1", "b/.changed": "2", "b/_new": ""}.items():
+        _write(os.path.join(base, name), text)
+    roots = lambda folder: spark.createDataFrame([("h1", f"{base}/{folder}"), ("h2", f"{base}/missing")], "host string, location string")
+    check_folders(roots("a"), f"{base}/first")
+    found = {(r.host, r.path): (r.status, r.length) for r in check_folders(roots("b"), f"{base}/second", f"{base}/first").collect()}
+    assert found == {
+        ("h1", "/kept é.txt"): ("unchanged", 1), ("h1", "/.changed"): ("changed", 1), ("h1", "/gone"): ("removed", None),
+        ("h1", "/_new"): ("added", 0), ("h2", ""): ("unreadable", None),
+    }
+
+
+def test_unreadable_file_gives_error_row(spark):
+    from fleetsleuth.sources.files import read_file_contents
+
+    # made-up location that does not exist
+    files = spark.createDataFrame([("h1", "/missing", "/nonexistent-folder/missing")], "host string, path string, location string")
+    row = read_file_contents(files).collect()[0]
+    assert row.content is None and row.error
