@@ -28,14 +28,28 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
+# A type after a colon: names with arguments in brackets, joined by | or &.
+_ARGUMENTS = r"[\[<({][^\[\]<>(){}]*+[\]>)}]"
+for _ in range(3):  # brackets within brackets
+    _ARGUMENTS = rf"[\[<({{](?:[^\[\]<>(){{}}]++|{_ARGUMENTS})*+[\]>)}}]"
+_TYPE = (
+    r"""(?:[&*?]|\[[\w:]*\])*+(?:'\w+\x20)?(?:(?:mut|const|readonly|dyn)\x20)?"""
+    rf"""(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z_]\w*+(?:(?:\.|::)\w++)*+)(?:{_ARGUMENTS}|[?!*])*+"""
+)
 # A name (with dots, dashes or brackets), = := : or =>, then what is assigned:
 # a quoted literal, a bare value up to white space or a delimiter, or a name.
+# Before = a type may follow the name after a colon, or a second word after a
+# space; there languages differ in which of the two words is the type.
 _PAIR = re.compile(
-    r"""(?<![\w.$-])["']?([A-Za-z_$][\w$.-]{0,80})["']?(?:\x20?\[["']([\w.-]{1,80})["']\])?"""
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w$.-]{0,80})["']?(?:\x20?\[["'](?P<key>[\w.-]{1,80})["']\])?"""
+    rf"""(?:[\x20\t]*[?!]?:[\x20\t]*(?P<type>{_TYPE}(?:\x20*[|&]\x20*{_TYPE})*+)(?=[\x20\t]*=(?![=>]))"""
+    r"""|[\x20\t]+(?:As\x20)?(?:[&*]|\[\w*\])*+(?P<second>[A-Za-z_$][\w$.-]*+)(?:[\[(]\w*[\])])?(?=[\x20\t]+:?=[\x20\t]))?"""
     r"""[\x20\t]*(?::=|=>|=(?!=)|:(?!:))[\x20\t]*"""
-    r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+))""",
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"',;(){}\[\]]+))""",
     re.ASCII,
 )
+# Words beside a name that are never assigned to.
+_NO_NAMES = {"const", "char", "string", "String", "str"}
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*\Z", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How strongly a part of a name points to a secret.
@@ -67,16 +81,17 @@ def _named_literals(text: str) -> list[tuple[int, int]]:
     literals: dict[tuple[int, int], list[str]] = {}
     holds: dict[str, tuple[int, int]] = {}
     for m in _PAIR.finditer(text):
-        name = m[2] or m[1]
-        group = 3 if m[3] is not None else 4 if m[4] is not None else 5
-        span = m.span(group)
-        if group == 5 and m[5] in holds:  # a constant handed on under another name
-            span = holds[m[5]]
-        elif group == 5 and _NAME.match(m[5]) and not re.search(r"\d", m[5]):
-            holds.pop(name, None)  # a word or a name whose value is unknown
+        names = [n for n in (m["key"] or m["name"], m["second"]) if n and n not in _NO_NAMES] or [m["name"]]
+        span = m.span(next(g for g in ("double", "single", "bare") if m[g] is not None))
+        if m["bare"] in holds:  # a constant handed on under another name
+            span = holds[m["bare"]]
+        elif m["bare"] and _NAME.match(m["bare"]) and not re.search(r"\d", m["bare"]):
+            for name in names:  # a word or a name whose value is unknown
+                holds.pop(name, None)
             continue
-        holds[name] = span
-        literals.setdefault(span, []).append(name)
+        holds.update(dict.fromkeys(names, span))
+        # In "else: name = ..." the name stands where a type would.
+        literals.setdefault(span, []).extend([*names, m["type"]] if m["type"] and _NAME.match(m["type"]) else names)
     return [span for span, names in literals.items() if literal_score(names, text[slice(*span)]) >= MIN_SCORE]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fleetsleuth.llm.credentials import find_spans
 
 
@@ -31,3 +33,32 @@ def test_references_are_no_secrets():
 def test_only_ascii_letters_fold():
     assert _found("toKen=abcdefghijklmnop") == [("assign", "toKen=abcdefghijklmnop")]
     assert [k for k, _ in _found("to\u212aen=abcdefghijklmnop")] == []
+
+
+@pytest.mark.parametrize(
+    "declaration",
+    [
+        "db_password: str = {}",
+        "db_password: Optional[Annotated[str, Field(min_length=8)]] = {}",
+        "const dbPassword: string | null = {};",
+        "private val dbPassword: String? = {}",
+        "val dbPassword : String = {}",
+        "const DB_PASSWORD: &'static str = {};",
+        "var password string = {}",
+        "const (\n\tdbPassword Value = {}\n)",
+        "private static final String pwd = {};",
+        "const char *pwd = {};",
+        "static char password[32] = {};",
+        "Dim password As String = {}",
+        "password VARCHAR2(30) := {};",
+        "else: pwd = {}",
+    ],
+)
+def test_typed_declarations(declaration):
+    assert _found(declaration.format('"Xk29fj39fk20dk"')) == [("named", "Xk29fj39fk20dk")]
+
+
+def test_types_are_no_values():
+    text = 'title: str = "k3#Vx!27qLm$Zt4"\npassword: str\nvar label string = "k4#Vx!27qLm$Zt4"\nsecret: string'
+    assert find_spans(text) == []
+    assert _found('var seed string = "k9#Vx!27qLm$Zt4"\ndb_passphrase = seed') == [("named", "k9#Vx!27qLm$Zt4")]
