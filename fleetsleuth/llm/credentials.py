@@ -50,6 +50,13 @@ _PAIR = re.compile(
 )
 # Words beside a name that are never assigned to.
 _NO_NAMES = {"const", "char", "string", "String", "str"}
+# A literal that as a whole refers to values kept elsewhere: ${...}, $(...) or
+# $NAME, more of them joined by punctuation, or a path below one.  A $name in
+# small letters has no digits here, as a password such as $ecr3tW0rd may.
+_REFERENCE = r"\$(?:\{(?:[^{}]|\{[^{}]*\})*\}+|\((?:[^()]|\([^()]*\))*\)+|[A-Z_][A-Z0-9_]*+(?![a-z])|[A-Za-z_]++(?![0-9]))"
+_REFERENCES = re.compile(rf"{_REFERENCE}(?:[:@/.-]*+{_REFERENCE}|/[\w./-]*+)*+\Z", re.ASCII)
+# Without quotes $name is a variable, whatever its letters, and may have members.
+_VARIABLE = re.compile(r"\$[A-Za-z_]\w*(?:(?:->|::?|\.)\$?\w+)*\Z", re.ASCII)
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*\Z", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How strongly a part of a name points to a secret.
@@ -68,9 +75,9 @@ def literal_score(names: list[str], literal: str) -> float:
     """Weight of the most telling name plus the entropy of the literal in bits, above 2 per character.
 
     Literals under 8 characters, with white space, or that only refer to a
-    value kept elsewhere (``${...}``, ``<...>``, ``%...%``) score 0.
+    value kept elsewhere (``${...}``, ``$NAME``, ``<...>``, ``%...%``) score 0.
     """
-    if len(literal) < 8 or re.search(r"\s|^\$|^<.*>$|^%.*%$|^\{\{", literal):
+    if len(literal) < 8 or re.search(r"\s|^<.*>$|^%.*%$|^\{\{", literal) or _REFERENCES.match(literal):
         return 0.0
     weight = max(sum(NAME_WEIGHTS.get(p.lower(), 0.0) for p in set(_NAME_PART.findall(name))) for name in names)
     return weight + _bits(literal) - 2 if weight >= 1.5 else 0.0
@@ -85,7 +92,7 @@ def _named_literals(text: str) -> list[tuple[int, int]]:
         span = m.span(next(g for g in ("double", "single", "bare") if m[g] is not None))
         if m["bare"] in holds:  # a constant handed on under another name
             span = holds[m["bare"]]
-        elif m["bare"] and _NAME.match(m["bare"]) and not re.search(r"\d", m["bare"]):
+        elif m["bare"] and (_VARIABLE.match(m["bare"]) or _NAME.match(m["bare"]) and not re.search(r"\d", m["bare"])):
             for name in names:  # a word or a name whose value is unknown
                 holds.pop(name, None)
             continue

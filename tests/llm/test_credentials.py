@@ -62,3 +62,29 @@ def test_types_are_no_values():
     text = 'title: str = "k3#Vx!27qLm$Zt4"\npassword: str\nvar label string = "k4#Vx!27qLm$Zt4"\nsecret: string'
     assert find_spans(text) == []
     assert _found('var seed string = "k9#Vx!27qLm$Zt4"\ndb_passphrase = seed') == [("named", "k9#Vx!27qLm$Zt4")]
+
+
+@pytest.mark.parametrize("secret", ["$9xK!q27LmZt4", "$ecr3tPa55!xQ", "$2b$12$N9qo8uLOickgx2ZMRZoMye", "$6$rounds=5000$k3Xq$Yw8Zr1Lp", "$apr1$k3Xq8ZrL$Yw8Zr1LpQ7vB2nM4"])
+def test_secrets_may_begin_with_a_dollar(secret):
+    assert _found(f"db_password = '{secret}'") == [("named", secret)]
+    if "=" not in secret:
+        assert _found(f"db_password: {secret}") == [("named", secret)]
+
+
+@pytest.mark.parametrize(
+    "reference",
+    [
+        '"${DB_PASSWORD_27}"',
+        '"${DB_PASSWORD:-${OTHER_27}}"',
+        '"$(vault-read-db/password27)"',
+        '"$DB_PASSWORD_27"',
+        '"$databasePassword"',
+        '"$DB_USER:$DB_PASSWORD_27"',
+        '"$HOME/.config/db/key27.pem"',
+        "$db_password_27",
+        "$this->config->dbPass27",
+        "$env:DB_PASSWORD_27",
+    ],
+)
+def test_references_begin_with_a_dollar_too(reference):
+    assert find_spans(f"pwd = {reference}") == []
