@@ -41,7 +41,7 @@ _TYPE = (
 # Before = a type may follow the name after a colon, or a second word after a
 # space; there languages differ in which of the two words is the type.
 _PAIR = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w$.-]{0,80})["']?(?:\x20?\[["'](?P<key>[\w.-]{1,80})["']\])?"""
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w$.-]*+)["']?(?:\x20?\[["'](?P<key>[\w.-]++)["']\])?"""
     rf"""(?:[\x20\t]*[?!]?:[\x20\t]*(?P<type>{_TYPE}(?:\x20*[|&]\x20*{_TYPE})*+)(?=[\x20\t]*=(?![=>]))"""
     r"""|[\x20\t]+(?:As\x20)?(?:[&*]|\[\w*\])*+(?P<second>[A-Za-z_$][\w$.-]*+)(?:[\[(]\w*[\])])?(?=[\x20\t]+:?=[\x20\t]))?"""
     r"""[\x20\t]*(?::=|=>|=(?!=)|:(?!:))[\x20\t]*"""

@@ -88,3 +88,8 @@ def test_secrets_may_begin_with_a_dollar(secret):
 )
 def test_references_begin_with_a_dollar_too(reference):
     assert find_spans(f"pwd = {reference}") == []
+
+
+@pytest.mark.parametrize("pair", ["{}.pwd = {}", "{}.private-key: {}", "conf['{}.passphrase'] = {}"])
+def test_names_of_any_length(pair):
+    assert _found(pair.format("service.datasource." * 9 + "primary", '"k9#Vx!27qLm$Zt4"')) == [("named", "k9#Vx!27qLm$Zt4")]
