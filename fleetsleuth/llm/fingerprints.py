@@ -8,13 +8,14 @@ shingles is sketched in full, and its estimates are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsleuth.llm.columns import let, words
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 256
+MERGE_PARTS = 64
 
 
 def _smallest(hashes: Column, k: int) -> Column:
@@ -40,12 +41,17 @@ def merged(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     return F.slice(F.sort_array(F.array_union(a, b)), 1, k)
 
 
-def merged_all(sketches: Column, k: int = SKETCH_SIZE) -> Column:
-    """Aggregate that merges the sketches of a group, such as the parts of a document or a whole source.
+def merged_all(sketched: DataFrame, group: Column, sketches: Column, k: int = SKETCH_SIZE) -> DataFrame:
+    """(group, sketch): the merged sketches of each group, such as the parts of a document or a whole source.
 
-    Hand it rows that are merged by part already if a group has very many.
+    The k smallest hashes are taken within parts of a group first, so that no
+    task has to hold or sort all sketches of a large one.
     """
-    return F.aggregate(F.collect_list(sketches), F.array().cast("array<bigint>"), lambda a, s: merged(a, s, k))
+    hashes = sketched.select(group.alias("group"), F.explode_outer(sketches).alias("hash")).distinct()
+    smallest = F.row_number().over(Window.partitionBy("group", "part").orderBy(F.col("hash").asc_nulls_last()))
+    for part in (F.pmod("hash", F.lit(MERGE_PARTS)), F.lit(0)):
+        hashes = hashes.withColumn("part", part).withColumn("rank", smallest).filter(F.col("rank") <= k)
+    return hashes.groupBy("group").agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
 
 
 def distinct_shingles(s: Column, k: int = SKETCH_SIZE) -> Column:

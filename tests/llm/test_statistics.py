@@ -110,8 +110,20 @@ def test_fingerprints(spark):
     ).collect()
     assert tuple(out[0]) == pytest.approx((1 / 3, 1 / 2, 6000), rel=0.25)
     assert [tuple(r) for r in out[1:]] == [(1.0, 1.0, 1.0), (1.0, 1.0, 0.0), (0.0, 0.0, 1.0)]
-    merged = df.limit(1).select(F.explode(F.array("a", "b")).alias("s")).agg(fingerprints.merged_all(F.col("s")).alias("s"))
-    assert merged.select(fingerprints.distinct_shingles(F.col("s"))).first()[0] == pytest.approx(6000, rel=0.25)
+    merged = fingerprints.merged_all(df.limit(1).select(F.explode(F.array("a", "b")).alias("s")), F.lit("all"), F.col("s"))
+    assert merged.select(fingerprints.distinct_shingles(F.col("sketch"))).first()[0] == pytest.approx(6000, rel=0.25)
+
+
+def test_merging_a_large_group(spark):
+    hashes = F.transform(F.sequence(F.lit(0), F.lit(19)), lambda i: F.xxhash64(F.col("id") % 5000, i))
+    group = F.when(F.col("id") % 3 > 0, F.lit("large")).when(F.col("id") == 0, F.lit("small"))
+    sketched = spark.range(20_000).select(group.alias("hash"), F.when(F.col("id") % 3 > 0, F.sort_array(hashes)).otherwise(F.array().cast("array<bigint>")).alias("rank"))
+    merged = fingerprints.merged_all(sketched, F.col("hash"), F.col("rank"))
+    rows = sketched.filter("hash = 'large'").select(F.explode("rank")).distinct().collect()
+    assert {r.group: r.sketch for r in merged.collect()} == {"large": sorted(r[0] for r in rows)[:256], "small": [], None: []}
+    # Only hashes that are among the smallest of a part, then of the group, are passed on.
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2
 
 
 def test_boilerplate_stays_in_the_first_document(make_docs):
