@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,17 @@ from fleetsleuth.session import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 150_000
+SHARED_BYTES = 48
 _NEVER = 1 << 62
 
 
+def forget_older(table: dict) -> None:
+    """Drop the older half of a table that has grown too large."""
+    if len(table) > CACHED_PIECES:
+        for key in list(itertools.islice(table, len(table) // 2)):
+            del table[key]
+
+
 class BytePairEncoder:
     """Encodes texts by a table of token ranks, each match of the split pattern on its own."""
 
@@ -37,6 +47,7 @@ class BytePairEncoder:
         self.pattern = regex.compile(pattern)
         self._edges: dict[bytes, tuple[list, list] | None] = {}
         self._fits: dict[tuple[bytes, bytes], bool] = {}
+        self._last: dict[bytes, bytes] = {}
         self._pieces = _PieceCache(self)
 
     def edges(self, token: bytes) -> tuple[list, list] | None:
@@ -75,8 +86,6 @@ class BytePairEncoder:
 
     def adjacent(self, a: bytes, b: bytes) -> bool:
         """Whether an encoding can hold token ``a`` right before token ``b``; an empty ``a`` stands for the start."""
-        if len(self._fits) > CACHED_PIECES:
-            self._fits.clear()
         fits = self.edges(b) is not None and not (a and self._merges_across(a, b, _NEVER))
         self._fits[a, b] = fits
         return fits
@@ -102,15 +111,43 @@ class BytePairEncoder:
                         break
         return table
 
+    def last_token(self, data: bytes) -> bytes:
+        """The last token of a short string.
+
+        All strings share one table of prefixes.  It is filled on demand, as
+        words begin alike and most of their prefixes are never asked for.
+        """
+        ranks, last, known_fits = self.ranks, self._last, self._fits
+        for start in range(max(0, len(data) - self.longest), len(data)):
+            token = data[start:]
+            if token in ranks:
+                before = data[:start]
+                before = before and (last.get(before) or self.last_token(before))
+                fits = known_fits.get((before, token))
+                if fits or (fits is None and self.adjacent(before, token)):
+                    last[data] = token
+                    return token
+        raise ValueError("the ranks lack a single byte")
+
     def encode_piece(self, data: bytes) -> list[int]:
         """Token ids of one match of the split pattern; a whole token stands for itself."""
-        if data in self.ranks:
-            return [self.ranks[data]]
-        table, end, ids = self.prefix_tokens(data), len(data), []
-        while end:
-            ids.append(self.ranks[table[end]])
-            end -= len(table[end])
-        return ids[::-1]
+        ranks = self.ranks
+        if data in ranks:
+            return [ranks[data]]
+        ids = []
+        if len(data) <= SHARED_BYTES:
+            last = self._last
+            while data:
+                token = last.get(data) or self.last_token(data)
+                ids.append(ranks[token])
+                data = data[: -len(token)]
+        else:
+            table, end = self.prefix_tokens(data), len(data)
+            while end:
+                ids.append(ranks[table[end]])
+                end -= len(table[end])
+        ids.reverse()
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
@@ -126,15 +163,17 @@ class BytePairEncoder:
 
 
 class _PieceCache(dict):
-    """Encodings of pieces met lately; starts anew when full."""
+    """Encodings of pieces met lately."""
 
     def __init__(self, encoder: BytePairEncoder):
         self.encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        packed = np.array(self.encoder.encode_piece(piece.encode()), dtype="<u4").tobytes()
+        encoder = self.encoder
+        for table in (self, encoder._last, encoder._fits):
+            forget_older(table)
+        ids = encoder.encode_piece(piece.encode())
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             self[piece] = packed
         return packed
