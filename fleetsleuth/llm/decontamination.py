@@ -66,7 +66,8 @@ def shingle_places(docs: DataFrame, shingles: DataFrame, shingle_words: int) ->
     hashed = words.select("*", F.explode(F.array(*hashed)).alias("part")) if len(hashed) > 1 else words.select("*", *[h.alias("part") for h in hashed])
     own = F.array_join(F.slice(F.array(*[F.col(f"run.{w}") for w in names]), 1, F.col("part.length")), " ")
     known = shingles.select("shingle", F.col("length").alias("known_length"), F.xxhash64(*[F.get(F.split("shingle", " "), F.lit(i)) for i in range(shingle_words)]).alias("known_hash"))
-    same = (F.col("part.hash") == F.col("known_hash")) & (F.col("part.length") == F.col("known_length")) & (own == F.col("shingle"))
+    same = (F.col("part.hash") == F.col("known_hash")) & (F.col("part.length") == F.col("known_length"))
+    same &= own.startswith(F.col("shingle")) & F.col("shingle").startswith(own)  # as "==" it would be made for every word
     return hashed.join(known, same).select(*_DOC, "place", "shingle")
 
 
