@@ -14,13 +14,14 @@ the scan only where a document has a shingle of some item.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetsleuth.session import checkpoint, new_output_dir, read_table
+from fleetsleuth.session import new_output_dir, read_table
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
+SENT_BYTES = 32 << 20
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _DOC = ["doc_id", "text_hash"]
@@ -38,25 +39,32 @@ def item_windows(items: DataFrame, window_words: int, item_col: str, text_col: s
     return cut.select("item_id", F.explode(F.transform(first, lambda i: F.slice("words", i, window_words))).alias("window")).distinct()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write intermediate rows as a compressed table and read them back, so that Spark knows their size."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
-    """(window, offset, length, shingle, needed) of different windows; a window shorter than a shingle is one.
+    """(window_id, offset, length, shingle, needed) of windows; one shorter than a shingle is a shingle itself.
 
     The ``needed`` ones cover the whole window between them.
     """
     size, last = F.least(F.size("window"), F.lit(shingle_words)), F.greatest(F.size("window") - shingle_words, F.lit(0))
-    offsets = windows.select("window").distinct().select("window", size.alias("length"), last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("offset"))
+    offsets = windows.select("window_id", "window", size.alias("length"), last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("offset"))
     return offsets.select(
-        "window", "offset", "length",
+        "window_id", "offset", "length",
         F.array_join(F.slice("window", F.col("offset") + 1, F.col("length")), " ").alias("shingle"),
         ((F.col("offset") % shingle_words == 0) | (F.col("offset") == F.col("last"))).alias("needed"),
     )
 
 
 def shingle_places(docs: DataFrame, shingles: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, text_hash, place, shingle): where documents have any of the given shingles, counted from 0.
+    """(doc_id, text_hash, place, shingle_id): where documents have any of the given shingles, counted from 0.
 
-    ``shingles`` (shingle, length) is a stored table, so that Spark knows its
-    size and sends it to all tasks only if it is small.
+    ``shingles`` (shingle_id, shingle, length) goes to all tasks if it takes at
+    most SENT_BYTES.  Otherwise documents and shingles are shuffled.
     """
     names = [f"w{i}" for i in range(shingle_words)]
     runs = F.arrays_zip(*[F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(n) for i, n in enumerate(names)])
@@ -65,27 +73,38 @@ def shingle_places(docs: DataFrame, shingles: DataFrame, shingle_words: int) ->
     hashed = [F.struct(F.lit(n).alias("length"), F.xxhash64(*[F.col(f"run.{w}") for w in names[:n]]).alias("hash")) for n in lengths]
     hashed = words.select("*", F.explode(F.array(*hashed)).alias("part")) if len(hashed) > 1 else words.select("*", *[h.alias("part") for h in hashed])
     own = F.array_join(F.slice(F.array(*[F.col(f"run.{w}") for w in names]), 1, F.col("part.length")), " ")
-    known = shingles.select("shingle", F.col("length").alias("known_length"), F.xxhash64(*[F.get(F.split("shingle", " "), F.lit(i)) for i in range(shingle_words)]).alias("known_hash"))
+    known_hash = F.xxhash64(*[F.get(F.split("shingle", " "), F.lit(i)) for i in range(shingle_words)])
+    known = shingles.select("shingle_id", "shingle", F.col("length").alias("known_length"), known_hash.alias("known_hash"))
+    size = shingles.agg(F.sum(F.octet_length("shingle") + 64)).first()[0] or 0
+    known = F.broadcast(known) if size <= SENT_BYTES else known
     same = (F.col("part.hash") == F.col("known_hash")) & (F.col("part.length") == F.col("known_length"))
     same &= own.startswith(F.col("shingle")) & F.col("shingle").startswith(own)  # as "==" it would be made for every word
-    return hashed.join(known, same).select(*_DOC, "place", "shingle")
+    return hashed.join(known, same).select(*_DOC, "place", "shingle_id")
 
 
 def window_places(places: DataFrame, shingles: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, window): every occurrence of a window, given where its shingles are."""
-    counts = places.groupBy("shingle").agg(F.count("*").alias("n"))
-    rarest = F.min_by(F.struct("shingle", "offset"), F.struct("n", "shingle", "offset")).alias("prefix")
-    needed = F.collect_set(F.when(F.col("needed"), F.struct("offset", "shingle"))).alias("needed")  # a few for each window
-    # A window with a shingle that no document has is left out here.
-    windows = shingles.join(counts, "shingle", "left").groupBy("window").agg(rarest, needed, F.every(F.col("n").isNotNull()).alias("possible")).filter("possible")
-    windows = windows.select("window", "needed", "prefix.shingle", "prefix.offset")
-    started = places.join(windows, "shingle").withColumn("start", F.col("place") - F.col("offset")).filter("start >= 0")
-    parts = started.select(*_DOC, "start", "window", F.size("needed").alias("parts"), F.explode("needed").alias("part"))
-    parts = parts.select(*_DOC, "start", "window", "parts", (F.col("start") + F.col("part.offset")).alias("place"), "part.shingle")
+    """(doc_id, text_hash, start, window_id, words): every occurrence of a window, given where its shingles are."""
+    counts = places.groupBy("shingle_id").agg(F.count("*").alias("n"))
+    rarest = F.min_by(F.struct("shingle_id", "offset"), F.struct("n", "shingle_id", "offset")).alias("prefix")
+    needed = F.collect_set(F.when(F.col("needed"), F.struct("offset", "shingle_id"))).alias("needed")  # a few for each window
+    windows = shingles.join(counts, "shingle_id", "left").groupBy("window_id").agg(
+        rarest, needed, F.max(F.col("offset") + F.col("length")).alias("words"), F.every(F.col("n").isNotNull()).alias("possible")
+    )
+    # A window with a shingle that no document has can't occur.
+    windows = stored(windows.filter("possible").select("window_id", "words", "needed", "prefix.shingle_id", "prefix.offset"), "possible-windows")
+    started = places.join(windows, "shingle_id").withColumn("start", F.col("place") - F.col("offset")).filter("start >= 0")
+    others = F.filter("needed", lambda part: part["offset"] != F.col("offset"))
+    parts = started.select(*_DOC, "start", "window_id", "words", F.size(others).alias("parts"), F.explode_outer(others).alias("part"))
+    parts = parts.select(*_DOC, "start", "window_id", "words", "parts", (F.col("start") + F.col("part.offset")).alias("place"), "part.shingle_id")
     keyed = places.withColumnRenamed("doc_id", "id")  # an id may be null
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (parts.text_hash == keyed.text_hash) & (parts.place == keyed.place) & (parts.shingle == keyed.shingle)
-    standing = parts.join(keyed, same, "left_semi")
-    return standing.groupBy(*_DOC, "start", "window", "parts").agg(F.count("*").alias("n")).filter("n = parts").drop("n", "parts")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (parts.text_hash == keyed.text_hash) & (parts.place == keyed.place) & (parts.shingle_id == keyed.shingle_id)
+    standing = parts.filter("parts > 0").join(keyed, same, "left_semi").unionByName(parts.filter("parts = 0"))
+    seen = F.count_if(F.col("parts") == 0) > 0
+    return (
+        standing.groupBy(*_DOC, "start", "window_id", "words", "parts")
+        .agg((seen | (F.size(F.collect_set("place")) == F.col("parts"))).alias("whole"))
+        .filter("whole").select(*_DOC, "start", "window_id", "words")
+    )
 
 
 def find_benchmark_words(
@@ -107,16 +126,21 @@ def find_benchmark_words(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), plain_words(text).alias("words"))
-    windows = checkpoint(item_windows(items, window_words, item_col, item_text_col))
-    shingles = checkpoint(window_shingles(windows, shingle_words))
-    stored = new_output_dir(docs.sparkSession, "item-shingles")
-    shingles.select("shingle", "length").distinct().write.parquet(stored)
-    places = checkpoint(shingle_places(keyed, docs.sparkSession.read.parquet(stored), shingle_words).distinct())
-    found = checkpoint(window_places(places, shingles))
-
-    covered = found.select(*_DOC, F.explode(F.sequence("start", F.col("start") + F.size("window") - 1)).alias("place")).distinct()
-    hits = covered.groupBy(*_DOC).agg(F.count("*").alias("n_hit"))
-    named = found.join(windows, "window").select(*_DOC, F.col("item_id").cast("string").alias("item")).distinct()
+    spark_id = F.monotonically_increasing_id()  # final once stored
+    cut = stored(item_windows(items, window_words, item_col, item_text_col), "item-windows")
+    windows = stored(cut.select("window").distinct().withColumn("window_id", spark_id), "windows")
+    shingles = window_shingles(windows, shingle_words)
+    numbered = stored(shingles.select("shingle", "length").distinct().withColumn("shingle_id", spark_id), "shingles")
+    places = stored(shingle_places(keyed, numbered, shingle_words), "shingle-places")
+    found = stored(window_places(places, shingles.join(numbered, ["shingle", "length"]).drop("shingle")), "window-places")
+
+    # Windows overlap: each adds the words beyond the furthest end before it.
+    before = Window.partitionBy(*_DOC).orderBy("start", "window_id").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("start") + F.col("words")
+    reached = F.greatest(F.col("start"), F.coalesce(F.max(end).over(before), F.lit(0)))
+    hits = found.select(*_DOC, F.greatest(end - reached, F.lit(0)).alias("new")).groupBy(*_DOC).agg(F.sum("new").alias("n_hit"))
+    members = cut.join(windows, "window").select("window_id", F.col("item_id").cast("string").alias("item"))
+    named = found.join(members, "window_id").select(*_DOC, "item").distinct()
     named = named.groupBy(*_DOC).agg(F.sort_array(F.collect_list("item")).alias("items"))
     about = hits.join(named, hits.doc_id.eqNullSafe(named.doc_id) & (hits.text_hash == named.text_hash)).select(
         hits.doc_id.alias("id"), hits.text_hash.alias("hash"), "n_hit", "items"

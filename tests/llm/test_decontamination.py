@@ -50,6 +50,12 @@ def test_equals_plain_search(spark, make_docs, vocabulary, sizes):
     assert search(make_docs(docs), table, **sizes) == plain_search(docs, items, sizes.get("window_words", 10))
 
 
+def test_large_benchmarks_are_shuffled(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(D, "SENT_BYTES", 0)
+    docs, items = [(1, "x a b c d e f g h i j k"), (2, "a b c")], [(7, "A b c d e f g h i j")]
+    assert search(make_docs(docs), spark.createDataFrame(items, "item_id long, text string")) == plain_search(docs, items)
+
+
 def test_odd_texts_and_empty_tables(spark, odd_docs):
     items = spark.createDataFrame([(1, "g a b c d e f g a b c"), (2, "one"), (3, "x" * 200_000)], "item_id long, text string")
     docs = [(r.doc_id, r.text) for r in odd_docs.collect()]
