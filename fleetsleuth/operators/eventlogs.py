@@ -89,6 +89,44 @@ def parse_event_time(text) -> F.Column:
     return F.coalesce(us, iso)
 
 
+def column_types(records: DataFrame) -> DataFrame:
+    """(name, type, n_files, n_values) of the columns of ``read_any_event_logs``.
+
+    A column is a ``bigint`` if all its values are 64-bit numbers, a
+    ``timestamp`` if all are times, else a ``string``.  That is decided by one
+    aggregation over the values of all files, of which tasks combine their own
+    part first, so it never depends on a sample or on the order of files.
+    """
+    value = F.col("value")
+    number = value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull()
+    cells = records.select("export_id", F.explode("cells").alias("name", "value"))
+    files = cells.groupBy("name", "export_id").agg(
+        F.count("value").alias("n"),
+        F.count_if(number).alias("numbers"),
+        F.count_if(~number & parse_event_time(value).isNotNull()).alias("times"),
+    )
+    total = files.groupBy("name").agg(*[F.sum(c).alias(c) for c in ("n", "numbers", "times")], F.count_if(F.col("n") > 0).alias("n_files"))
+    kind = F.when(F.col("n") == 0, "string").when(F.col("numbers") == F.col("n"), "bigint").when(F.col("times") == F.col("n"), "timestamp")
+    return total.select("name", F.coalesce(kind, F.lit("string")).alias("type"), "n_files", F.col("n").alias("n_values"))
+
+
+def typed_columns(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The records with one column for each name, in its type.
+
+    Names that differ only in case get a number from the second on, since
+    Spark tells columns apart without regard to case.
+    """
+    typed = {"bigint": lambda v: v.cast("bigint"), "timestamp": parse_event_time, "string": lambda v: v}
+    used, columns = {"export_id", "host", "record_no"}, []
+    for name, kind in sorted(types.items()):
+        label, no = name, 2
+        while label.lower() in used:
+            label, no = f"{name}_{no}", no + 1
+        used.add(label.lower())
+        columns.append(typed[kind](F.try_element_at("cells", F.lit(name))).alias(label))
+    return records.filter("record_no > 0").select("export_id", "host", "record_no", *columns)
+
+
 def hourly_counts(records: DataFrame) -> DataFrame:
     """Records per log name and hour of creation; unreadable times and null log names are left out."""
     ts = parse_event_time(F.col("TimeCreated"))

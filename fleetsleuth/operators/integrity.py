@@ -153,6 +153,57 @@ def diff_manifests(manifest: DataFrame) -> DataFrame:
     return per_path.select("host", "path", "old_sha256", "new_sha256", status.alias("status"))
 
 
+def _rate_bytes(contents):
+    import numpy as np
+    import pandas as pd
+
+    rated = []
+    for content in contents:
+        if content is None:
+            rated.append((None, None))
+            continue
+        counts = np.bincount(np.frombuffer(content, dtype=np.uint8), minlength=256)
+        share = counts[counts > 0] / max(1, len(content))
+        text = not counts[[c for c in range(32) if c not in (9, 10, 13)]].any()
+        if text:
+            try:
+                content.decode("utf-8")
+            except UnicodeDecodeError:
+                text = False
+        rated.append((float(np.abs((share * np.log2(share)).sum())), text))
+    return pd.DataFrame(rated, columns=["entropy", "is_text"]).astype({"entropy": "float64", "is_text": "boolean"})
+
+
+def byte_rating(content: Column) -> Column:
+    """Struct of a file's Shannon entropy in bits a byte (0 when empty) and whether it is text.
+
+    Text is valid UTF-8 without control characters other than tab, line feed
+    and carriage return.  Both are null for null content.
+    """
+    return F.pandas_udf(_rate_bytes, "entropy double, is_text boolean")(content)
+
+
+def rate_changes(files: DataFrame) -> DataFrame:
+    """(host, path, old_entropy, new_entropy, suspicious) of files changed between a host's first and last snapshot.
+
+    A change is suspicious when text became something else, as when a file was
+    encrypted.  Files are rated where their bytes are, so only digests and
+    ratings are shuffled.  A file that can't be read in one of the snapshots is left out.
+    """
+    content = F.col("content")
+    readable = files.filter(~F.col("is_dir")).select("*", sha256_upper(content).alias("sha256"), byte_rating(content).alias("rating"))
+    rated = collapse_roots(readable.drop("content"), ["sha256", "rating"])
+    bounds = snapshot_bounds(rated)
+    changed = diff_manifests(rated).filter("status = 'changed' AND old_sha256 IS NOT NULL AND new_sha256 IS NOT NULL")
+    both = rated.join(bounds, "host").filter("snapshot_date = _first OR snapshot_date = _last").groupBy("host", "path").agg(
+        F.min_by("rating", "snapshot_date").alias("old"), F.max_by("rating", "snapshot_date").alias("new")
+    )
+    return changed.join(both, ["host", "path"]).select(
+        "host", "path", F.col("old.entropy").alias("old_entropy"), F.col("new.entropy").alias("new_entropy"),
+        (F.col("old.is_text") & ~F.col("new.is_text")).alias("suspicious"),
+    )
+
+
 def compare_manifests(previous: DataFrame, current: DataFrame) -> DataFrame:
     """What changed from one run's manifest to the next, one row per host and path in either.
 

@@ -8,6 +8,8 @@ whole reports, so a very large report is still processed by many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,3 +190,59 @@ def top_pool_tag(tags: DataFrame, by: list[str]) -> DataFrame:
     return counts.groupBy(*by).agg(
         F.min_by("tag", F.struct((-F.col("_n")).alias("n"), F.col("tag"))).alias("top_pool_tag")
     )
+
+
+_TIME = r"\s+([0-9]{4}-[0-9]{2}-[0-9]{2})\s+([0-9]{2}:[0-9]{2}:[0-9]{2})\s+\S+"
+# What follows offset and name on a line, up to its end.  A name may hold spaces and
+# digits, so the fields behind it must fill the rest of the line.
+_PROCESS_FIELDS = {
+    "psxview": r"\s+([0-9]+)((?:\s+(?:True|False)){7})",
+    "pslist": rf"\s+([0-9]+)\s+([0-9]+)\s+\S+\s+\S+{_TIME}(?:{_TIME})?",
+    "psscan": rf"\s+([0-9]+)\s+([0-9]+)\s+\S+{_TIME}(?:{_TIME})?",
+}
+_PROCESS_LINES = {plugin: rf"^\s*(\S+)\s+(\S.*?){fields}\s*\z" for plugin, fields in _PROCESS_FIELDS.items()}
+
+
+def body_with_header(lines: DataFrame) -> DataFrame:
+    """Numbered report lines after the first dashed rule, each with ``header``, the line above that rule.
+
+    Does for lines what ``report_body_after_dashes`` does for whole reports,
+    so a report may be larger than the memory of a task.
+    """
+    rules = lines.filter(F.col("line").contains("-" * 6)).groupBy("report_id").agg(F.min("line_no").alias("rule"))
+    ruled = lines.join(rules, "report_id")
+    starts = ruled.groupBy("report_id").agg(
+        F.min(F.when((F.col("line_no") > F.col("rule")) & ~F.col("line").contains("-" * 5), F.col("line_no"))).alias("start"),
+        F.max(F.when(F.col("line_no") == F.col("rule") - 1, F.col("line"))).alias("header"),
+    )
+    return lines.join(starts, "report_id").filter("line_no >= start").drop("start")
+
+
+def process_table(body: DataFrame) -> DataFrame:
+    """Named and typed columns of the process lines of ``psxview``, ``pslist`` and ``psscan`` reports.
+
+    ``name`` is all text between offset and process id.  ``missed_by`` lists
+    the detection methods that a ``psxview`` line says False for, by their
+    names in the report's header.  Columns that a report lacks are null, and
+    lines of any other form are left out.
+    """
+
+    def field(group: int, *plugins: str) -> Column:
+        return F.coalesce(*[F.when(F.col("plugin") == p, F.regexp_extract("line", _PROCESS_LINES[p], group)) for p in plugins])
+
+    def time(group: int) -> Column:
+        return parse_datetime(F.concat_ws(" ", field(group, "pslist", "psscan"), field(group + 1, "pslist", "psscan")))
+
+    fits = reduce(lambda a, b: a | b, [(F.col("plugin") == p) & F.col("line").rlike(form) for p, form in _PROCESS_LINES.items()])
+    methods, flags = F.reverse(tokens("header")), F.reverse(tokens(field(4, "psxview")))  # both end with the last method
+    missed = F.reverse(F.filter(F.transform(flags, lambda f, i: F.when(f == "False", F.get(methods, i))), lambda m: m.isNotNull()))
+    return body.filter(fits).select(
+        "host", "report_id", "plugin", "line_no",
+        field(1, *_PROCESS_LINES).alias("offset"),
+        field(2, *_PROCESS_LINES).alias("name"),
+        to_int(field(3, *_PROCESS_LINES)).alias("pid"),
+        to_int(field(4, "pslist", "psscan")).alias("ppid"),
+        time(5).alias("start_ts"),
+        time(7).alias("exit_ts"),
+        missed.alias("missed_by"),
+    )

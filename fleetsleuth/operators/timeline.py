@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetsleuth.functions import patterns as P
 from fleetsleuth.functions.copies import collapse_copies, expand_copies
+from fleetsleuth.functions.literals import matched_terms
 from fleetsleuth.functions.text import java_literal, matches_any
 from fleetsleuth.schemas import TIMELINE_RENAMES
 
@@ -158,8 +159,23 @@ def filter_time_range(
     return df.filter(time_range_condition(start_date, end_date, start_time, end_time, whole_end_day))
 
 
-# A group that others can refer to, and references: terms with these need a pattern of their own.
-_REFERS = re.compile(r"\\[1-9k]|\(\?<[A-Za-z]")
+MOST_PATTERNS = 200
+
+# A group that others can refer to, references, and the mode in which # starts a comment:
+# terms with these need a pattern of their own.
+_ALONE = re.compile(r"\\[1-9k]|\(\?<[A-Za-z]|\(\?[A-Za-z]*x")
+_TERM_PART = re.compile(r"\\Q(.*?)(?:\\E|\Z)|\\.| ", re.DOTALL)
+
+
+def _spaced(term: str) -> str:
+    """The term with every space, escaped or quoted too, as one white-space character, and no quotes left."""
+
+    def part(m: re.Match) -> str:
+        if m[1] is not None:
+            return "".join(r"\s" if c == " " else re.escape(c) for c in m[1])
+        return r"\s" if m[0].endswith(" ") else m[0]
+
+    return _TERM_PART.sub(part, term)
 
 
 def watchlist_patterns(terms: list[str], literal: bool = False) -> list[str]:
@@ -168,20 +184,20 @@ def watchlist_patterns(terms: list[str], literal: bool = False) -> list[str]:
     A space in a term, escaped or not, matches any one white-space character;
     with ``literal`` the terms match as plain substrings.  Each term is
     compiled alone first, so an invalid one raises ``ValueError``.  Terms
-    without references share one pattern.
+    that can stand side by side share one pattern.
     """
     if literal:
         parts, alone = [java_literal(t) for t in terms], []
     else:
-        spaced = [re.sub(r"\\(.)| ", lambda m: r"\s" if m[0].endswith(" ") else m[0], t, flags=re.DOTALL) for t in terms]
+        spaced = [_spaced(t) for t in terms]
         compiler = SparkSession.active()._jvm.java.util.regex.Pattern
         for term in spaced:
             try:
                 compiler.compile(term)
             except Exception as e:
                 raise ValueError(f"not a regular expression: {term!r}") from e
-        alone = sorted({t for t in spaced if _REFERS.search(t)})
-        parts = [t for t in spaced if not _REFERS.search(t)]
+        alone = sorted({t for t in spaced if _ALONE.search(t)})
+        parts = [t for t in spaced if not _ALONE.search(t)]
     shared = ["(?i)" + "|".join(f"(?:{p})" for p in sorted(set(parts)))] if parts else []
     return [*shared, *(f"(?i){t}" for t in alone)]
 
@@ -197,11 +213,15 @@ def filter_watchlist(
     Terms are Java regular expressions (or plain text with ``literal``),
     matched anywhere in the value ignoring ASCII case.  A null never matches
     and never hides a match in another column.  An empty list keeps all rows.
-    Analysts type the list by hand, so it does not grow with the evidence and
-    is brought to the driver whole.
+    Analysts type regular expressions by hand, so their list does not grow with
+    the evidence and is brought to the driver whole.  A long list of literal
+    terms is searched for with one automaton instead of a pattern.
     """
     if isinstance(terms, DataFrame):
         terms = [r.term for r in terms.select("term").collect()]
+    if literal and len(terms) > MOST_PATTERNS:
+        found = matched_terms(df.sparkSession, terms)
+        return df.filter(reduce(lambda a, b: a | b, [F.size(found(F.col(c))) > 0 for c in cols]))
     patterns = watchlist_patterns(list(terms), literal)
     if not patterns:
         return df

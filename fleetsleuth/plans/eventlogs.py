@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsleuth.operators import eventlogs as E
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import checkpoint, new_output_dir, read_table
 from fleetsleuth.sources import eventlogs as S
 
 PROJECT = "case-01"
@@ -100,3 +100,21 @@ def logon_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of record numbers missing from a host's logs: a sign of cleared, doctored or damaged logs."""
     return E.record_gaps(_fixed(spark, data_dir))
+
+
+def store_typed_logs(exports: DataFrame, path: str) -> DataFrame:
+    """Store the records of exports with any header as one table at ``path``, each column in the type that all its values fit.
+
+    Returns the columns: name, type, and how many files and records have a value.
+    """
+    spark = exports.sparkSession
+    records = _store(spark, S.read_any_event_logs(exports), "log-cells")
+    columns = checkpoint(E.column_types(records))
+    types = {r.name: r.type for r in columns.select("name", "type").collect()}  # as few as the headers have names
+    E.typed_columns(records, types).write.mode("errorifexists").parquet(path)
+    return columns
+
+
+def typed_log_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All exported logs, whatever their columns, as one stored table with types found from all the data."""
+    return store_typed_logs(_exports(spark, data_dir), new_output_dir(spark, "typed-logs"))

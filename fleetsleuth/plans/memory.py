@@ -17,7 +17,7 @@ from fleetsleuth.operators.timeline import normalize_timeline
 from fleetsleuth.plans.prefetch import known_executables as _known_executables
 from fleetsleuth.schemas import PROCESS_STRUCT
 from fleetsleuth.session import new_output_dir, read_table
-from fleetsleuth.sources.reports import report_lines
+from fleetsleuth.sources.reports import read_report_lines, report_lines
 from fleetsleuth.sources.timeline import read_timeline, read_watchlist
 
 
@@ -159,6 +159,14 @@ def memory_triage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def discover_processes(spark: SparkSession, folder: str) -> DataFrame:
+    """The processes that all saved report files below a folder list, as one typed, stored table."""
+    lines, path = new_output_dir(spark, "report-lines"), new_output_dir(spark, "processes")
+    read_report_lines(spark, folder).filter(F.col("plugin").isin(*M.PROCESS_PLUGINS)).write.parquet(lines)
+    M.process_table(M.body_with_header(spark.read.parquet(lines))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def process_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth and root ancestor of each scanned process, following parent links per report."""
     procs = M.scanned_processes(_body(spark, data_dir)).filter(F.col("pid").isNotNull())

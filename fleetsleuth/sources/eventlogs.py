@@ -67,6 +67,45 @@ def _split_records(batches):
         yield flush()
 
 
+def _split_with_header(batches):
+    """Arrow task body: the fields of every record of every input body, and the header's fields with each."""
+    import pyarrow as pa
+
+    schema = pa.schema([("export_id", pa.int64()), ("host", pa.string()), ("record_no", pa.int32()), ("header", pa.list_(pa.string())), ("fields", pa.list_(pa.string()))])
+    rows = {name: [] for name in schema.names}
+    for batch in batches:
+        for export_id, host, body in zip(*(batch.column(c).to_pylist() for c in ("export_id", "host", "body"))):
+            header, *records = csv_records(body)
+            for no, record in enumerate([None, *records]):
+                fields = record and [v or None for v in record]
+                for name, value in zip(schema.names, (export_id, host, no, header, fields)):
+                    rows[name].append(value)
+                if len(rows["host"]) >= _BATCH_RECORDS:
+                    yield pa.RecordBatch.from_pydict(rows, schema=schema)
+                    rows = {name: [] for name in schema.names}
+    yield pa.RecordBatch.from_pydict(rows, schema=schema)
+
+
+def read_any_event_logs(exports: DataFrame) -> DataFrame:
+    """Records of exports with any header, as (export_id, host, record_no, cells): a map from column name to value.
+
+    The header's fields name the columns, with spaces as underscores; of equal
+    names the first counts, and a column without a name is left out.  A record
+    has as many fields as the header, or one more, its ``Message``, when the
+    header lacks that name.  Others are dropped.  Record 0 is the header
+    itself, with null values, so that columns without records are known too.
+    """
+    whole = exports.filter("body <> ''").select("export_id", "host", "body")
+    split = whole.mapInArrow(_split_with_header, "export_id bigint, host string, record_no int, header array<string>, fields array<string>")
+    names = F.transform("header", lambda c: F.replace(c, F.lit(" "), F.lit("_")))
+    extra = (F.size("fields") == F.size("names") + 1) & ~F.array_contains("names", "Message")
+    fitting = split.withColumn("names", names).filter(F.col("fields").isNull() | (F.size("fields") == F.size("names")) | extra)
+    named = fitting.withColumn("names", F.when(extra, F.concat("names", F.array(F.lit("Message")))).otherwise(F.col("names")))
+    keys = F.array_remove(F.array_distinct("names"), "")
+    values = F.transform(keys, lambda k: F.get("fields", F.array_position("names", k).cast("int") - 1))
+    return named.select("export_id", "host", "record_no", F.map_from_arrays(keys, values).alias("cells"))
+
+
 def log_records(exports: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Every data record of every export body: the carried columns, 1-based ``record_no`` and ``fields``.
 

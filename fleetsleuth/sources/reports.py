@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetsleuth.sources.files import host_of_file
+
 
 def report_lines(reports: DataFrame, keep: tuple[str, ...] = ("report_id", "host", "plugin", "path"), after: tuple[str, str] | None = None) -> DataFrame:
     """One row per line of every report body, numbered from 0 within the report.
@@ -58,3 +60,36 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("body"),
     )
+
+
+def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of all saved report files below ``folder``: report_id, host, plugin, line_no, line.
+
+    Files are named ``host=<h>/plugin=<p>/<report_id>.txt``; a file not named
+    by a number gets a hash of its path.  Lines are those of ``report_lines``.
+    Spark may read a large file in several splits.  Lines are numbered within
+    their split first, and a small table of line counts then adds those of
+    earlier splits, so no task holds a whole file.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    split = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.coalesce(F.regexp_extract("_metadata.file_name", r"^([0-9]+)\.txt\z", 1).try_cast("bigint"), F.xxhash64("_metadata.file_path")).alias("report_id"),
+        host_of_file().alias("host"),
+        F.regexp_extract("_metadata.file_path", "/plugin=([^/]+)/", 1).alias("plugin"),
+        F.monotonically_increasing_id().alias("at"),  # counts a split's lines in their order
+        F.col("value").alias("line"),
+    )
+    counts = split.groupBy("file", "size", "start").agg(
+        F.min("at").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("line") + 1).alias("bytes")
+    )
+    whole = Window.partitionBy("file")
+    before = F.coalesce(F.sum("n").over(whole.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # A file without a final line feed has one byte less than its lines; its last line may end in a CR.
+    unfinished = F.sum("bytes").over(whole) - F.col("size") == 1
+    offsets = counts.select("file", "start", (before - F.col("first")).alias("shift"), F.when(unfinished, F.sum("n").over(whole) - 1).alias("open_line"))
+    number = F.col("at") + F.col("shift")
+    line = F.when(F.coalesce(number == F.col("open_line"), F.lit(False)), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
+    return split.join(offsets, ["file", "start"]).select("report_id", "host", "plugin", number.cast("int").alias("line_no"), line.alias("line"))
