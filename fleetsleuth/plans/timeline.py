@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsleuth.operators import timeline as T
+from fleetsleuth.operators.forgery import forged_event_times as _forged_event_times
 from fleetsleuth.operators.lookup import add_descriptions
 from fleetsleuth.session import new_output_dir, read_table
 from fleetsleuth.sinks.files import read_sequence_file, write_csv, write_sequence_file
@@ -115,6 +116,11 @@ def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.out_of_order_events(_rows(spark, data_dir))
 
 
+def forged_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose own time doesn't fit their place in the export, such as planted future or backdated times."""
+    return _forged_event_times(_rows(spark, data_dir))
+
+
 def timeline_triage_result(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The triage rows under the shipped settings: row index and default filter on."""
     return T.triage_timeline(_rows(spark, data_dir), **settings)

@@ -4,11 +4,19 @@ A version is complete once its ``_COMMITTED`` marker exists; readers take
 the highest complete version.  A run that stops half-way leaves an
 incomplete folder that readers ignore, so a rerun starts from the last
 complete state and nothing is applied twice.
+
+Tables that are updated in place keep their rows in buckets by a hash of their
+key.  A new version lists, for each bucket, the folder that holds its rows.  An
+update reads and writes only the buckets that it touches; the others keep
+their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MARKER = "_COMMITTED"
 
@@ -69,6 +77,48 @@ def _last_batch(spark: SparkSession, folder: str) -> int | None:
     return max(ids) if ids else None
 
 
+BUCKETS = 256
+
+
+def bucket_of(*keys: str) -> Column:
+    """The bucket that rows with these key values belong to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def touched_buckets(rows: DataFrame, *keys: str) -> list[int]:
+    """The buckets that any of the rows belongs to."""
+    return [r.bucket for r in rows.select(bucket_of(*keys).alias("bucket")).distinct().collect()]
+
+
+def bucket_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """For each stored bucket the folder with its rows."""
+    current = latest_version(spark, table)
+    return {r.bucket: r.folder for r in spark.read.parquet(f"{current}/buckets").collect()} if current else {}
+
+
+def read_buckets(spark: SparkSession, table: str, schema, only: list[int] | None = None) -> DataFrame:
+    """The stored rows, all or those of some buckets; none for a new table."""
+    folders = [folder for bucket, folder in bucket_folders(spark, table).items() if only is None or bucket in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def replace_buckets(
+    spark: SparkSession, table: str, rows: DataFrame, keys: list[str], parts: dict[str, DataFrame] | None = None, marks: tuple[str, ...] = ()
+) -> None:
+    """Write a version in which ``rows`` are all rows of the buckets that they belong to.
+
+    ``parts`` and ``marks`` are stored with the version, as ``write_version`` does.
+    """
+    folder = f"{table.rstrip('/')}/rows/{uuid.uuid4().hex}"
+    dealt = rows.withColumn("_bucket", bucket_of(*keys)).hint("rebalance", "_bucket")  # splits a bucket that is very large
+    dealt.write.partitionBy("_bucket").parquet(folder)
+    fs, path = _fs(spark, folder)
+    written = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    folders = bucket_folders(spark, table) | {int(name.removeprefix("_bucket=")): f"{folder}/{name}" for name in written}
+    index = spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1)
+    write_version(spark, table, {"buckets": index, **(parts or {})}, marks)
+
+
 def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
     """Replace the rows of ``keys`` present in ``batch`` and add new keys, as a new version.
 
@@ -83,11 +133,8 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, keys: list[s
             return
     batch = batch.persist()
     try:
-        if current is None:
-            merged = batch
-        else:
-            old = spark.read.parquet(f"{current}/rows")
-            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        write_version(spark, table, {"rows": merged}, marks=(f"{_BATCH_MARK}{batch_id}",))
+        old = read_buckets(spark, table, batch.schema, only=touched_buckets(batch, *keys))
+        merged = old.join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch)
+        replace_buckets(spark, table, merged, keys, marks=(f"{_BATCH_MARK}{batch_id}",))
     finally:
         batch.unpersist()

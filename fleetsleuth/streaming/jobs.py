@@ -8,7 +8,7 @@ off without losing or repeating rows:
 * row-wise jobs (filters, normalisation, stream-static joins) append to a
   Parquet file sink, whose commit log is part of the checkpoint;
 * aggregating jobs keep their state in the checkpoint's state store and
-  upsert each micro-batch's changed keys into a versioned table; a batch
+  upsert each micro-batch's changed keys into a bucketed table; a batch
   whose id is already recorded in the table is skipped on replay.
 
 No watermark is set on the aggregations: the jobs must count records that
@@ -24,7 +24,7 @@ from fleetsleuth.operators import eventlogs as E
 from fleetsleuth.operators import prefetch as PF
 from fleetsleuth.operators.timeline import filter_suspicious_executables, normalize_timeline
 from fleetsleuth.schemas import TIMELINE_RAW_COLUMNS
-from fleetsleuth.sinks.tables import latest_version, upsert_batch
+from fleetsleuth.sinks.tables import read_buckets, upsert_batch
 from fleetsleuth.sources import eventlogs as S
 
 
@@ -67,10 +67,7 @@ def upsert_stream(df: DataFrame, table: str, keys: list[str], checkpoint: str) -
 
 
 def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    current = latest_version(spark, table)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{current}/rows")
+    return read_buckets(spark, table, schema)
 
 
 def timeline_stream(spark: SparkSession, folder: str) -> DataFrame:
