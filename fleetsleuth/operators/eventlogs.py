@@ -163,6 +163,38 @@ def logon_bursts(distinct_records: DataFrame, event_id: str = "4624", factor: fl
     return scored.filter(F.col("n_logons") > limit).select("host", "hour_start", "n_logons", "host_median", "host_mad")
 
 
+def unusual_sequences(distinct_records: DataFrame, stretch: int = 50, factor: float = 6.0) -> DataFrame:
+    """Stretches of a host's log in which events follow each other in ways that the fleet's logs rarely show.
+
+    A log is cut into stretches of ``stretch`` record numbers.  How often one
+    event id follows another in that log, over all hosts, gives each step a
+    surprise in bits.  A stretch is reported when its mean surprise exceeds the
+    log's median over all stretches by more than ``factor`` times the median
+    absolute deviation (at least 0.1 bits).  ``rarest`` is its most surprising
+    step.  Stretches with fewer than ten steps are too short to judge.
+    """
+    number = F.when(F.col("RecordId").rlike(r"^[0-9]+\z"), F.col("RecordId").try_cast("bigint"))
+    records = distinct_records.select("host", "LogName", number.alias("id"), F.col("Id").alias("event")).filter("id IS NOT NULL AND event IS NOT NULL")
+    records = records.withColumn("stretch", F.expr(f"id div {stretch}"))
+    inside = Window.partitionBy("host", "LogName", "stretch").orderBy("id")
+    steps = checkpoint(records.withColumn("following", F.lead("event").over(inside)).filter("following IS NOT NULL"))
+    pairs = steps.groupBy("LogName", "event", "following").agg(F.count("*").alias("n"))
+    events = pairs.groupBy("LogName", "event").agg(F.sum("n").alias("all"))
+    surprise = pairs.join(events, ["LogName", "event"]).select("LogName", "event", "following", F.log2(F.col("all") / F.col("n")).alias("bits"))
+    step = F.concat_ws(" > ", "event", "following")
+    judged = checkpoint(
+        steps.join(surprise, ["LogName", "event", "following"])
+        .groupBy("host", "LogName", "stretch")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n_steps"), F.avg("bits").alias("surprise"), F.max_by(step, F.struct("bits", step)).alias("rarest"))
+        .filter("n_steps >= 10")
+    )
+    usual = judged.groupBy("LogName").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("usual"))
+    away = judged.join(usual, "LogName")
+    spread = away.groupBy("LogName").agg(F.percentile_approx(F.abs(F.col("surprise") - F.col("usual")), 0.5, 10_000).alias("spread"))
+    limit = F.col("usual") + factor * F.greatest("spread", F.lit(0.1))
+    return away.join(spread, "LogName").filter(F.col("surprise") > limit).select("host", "LogName", "first_id", "last_id", "n_steps", "surprise", "usual", "rarest")
+
+
 def record_gaps(records: DataFrame, block_numbers: int = 1 << 20) -> DataFrame:
     """Runs of record numbers missing between two present ones of a host's log.
 

@@ -97,6 +97,11 @@ def logon_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.logon_bursts(E.distinct_event_records(records))
 
 
+def unusual_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a host's log whose order of events departs from what the fleet's logs usually show."""
+    return E.unusual_sequences(distinct_event_records(spark, data_dir))
+
+
 def event_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of record numbers missing from a host's logs: a sign of cleared, doctored or damaged logs."""
     return E.record_gaps(_fixed(spark, data_dir))

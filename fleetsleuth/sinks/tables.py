@@ -77,7 +77,7 @@ def _last_batch(spark: SparkSession, folder: str) -> int | None:
     return max(ids) if ids else None
 
 
-BUCKETS = 256
+BUCKETS = 64
 
 
 def bucket_of(*keys: str) -> Column:

@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from fleetsleuth.operators.eventlogs import unusual_sequences
 from fleetsleuth.plans import eventlogs as job
 from fleetsleuth.schemas import FIXED_LOG_COLUMNS, VIEWER_LOG_COLUMNS
 from helpers import _norm, spark_rows
@@ -226,3 +227,14 @@ def test_logon_bursts(spark, data_dir):
                 want.add((h, hour, n))
     got = {(r.host, r.hour_start, r.n_logons) for r in job.logon_bursts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_unusual_sequences(spark):
+    # Made-up logs in which 1, 2, 3 follow each other, but for one stretch in reverse.
+    order = lambda host, n: (3 - n % 3) if host == 7 and 100 <= n < 150 else n % 3 + 1
+    rows = [(f"h{host}", "System", str(n), str(order(host, n))) for host in range(30) for n in range(200)] + [("h1", "System", "x", "9"), ("h1", "System", "500", None)]
+    records = spark.createDataFrame(rows, "host string, LogName string, RecordId string, Id string")
+    found = unusual_sequences(records).collect()
+    assert [(r.host, r.first_id, r.last_id, r.n_steps) for r in found] == [("h7", 100, 148, 49)]
+    assert found[0].rarest in ("1 > 3", "2 > 1", "3 > 2")
+    assert unusual_sequences(records.limit(0)).count() == 0
