@@ -16,7 +16,7 @@ from fleetsleuth.operators.timeline import filter_watchlist as _filter_watchlist
 from fleetsleuth.operators.timeline import normalize_timeline
 from fleetsleuth.plans.prefetch import known_executables as _known_executables
 from fleetsleuth.schemas import PROCESS_STRUCT
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import checkpoint, new_output_dir, read_table
 from fleetsleuth.sources.reports import read_report_lines, report_lines
 from fleetsleuth.sources.timeline import read_timeline, read_watchlist
 
@@ -118,8 +118,9 @@ def approx_pool_tag_heavy_hitters(spark: SparkSession, data_dir: str, share: flo
     table of distinct tags is small, so no sketch is needed.
     """
     counts = M.pool_tags(_body(spark, data_dir)).groupBy("tag").agg(F.count(F.lit(1)).alias("est_count"))
-    total = F.sum("est_count").over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(F.col("est_count") >= share * F.col("_total")).drop("_total")
+    counts = checkpoint(counts)
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.filter(F.col("est_count") >= share * total)
 
 
 def memory_triage_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def find_suspicious_prefetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, all and flagged prefetch names; the flagged names are also written as text."""
-    flagged = PF.flag_prefetch(_seen(spark, data_dir), _baseline(spark, data_dir))
+    flagged = checkpoint(PF.flag_prefetch(_seen(spark, data_dir), _baseline(spark, data_dir)))
     summary = PF.summarize_prefetch(flagged)
     out = new_output_dir(spark, "flagged-prefetch")
     write_text(flagged.filter("flagged").select("pf_name").distinct(), out, "pf_name")

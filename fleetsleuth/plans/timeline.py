@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsleuth.operators import timeline as T
 from fleetsleuth.operators.forgery import forged_event_times as _forged_event_times
 from fleetsleuth.operators.lookup import add_descriptions
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.session import checkpoint, new_output_dir, read_table
 from fleetsleuth.sinks.files import read_sequence_file, write_csv, write_sequence_file
 from fleetsleuth.sources.timeline import read_timeline as _read_timeline
 from fleetsleuth.sources.timeline import read_timeline_csv
@@ -132,8 +132,6 @@ def run_timeline_triage(spark: SparkSession, data_dir: str, csv_dir: str, archiv
     Both outputs refuse to overwrite existing folders.  The triage rows are
     checkpointed once so that both exports see the same rows.
     """
-    from fleetsleuth.session import checkpoint
-
     result = checkpoint(timeline_triage_result(spark, data_dir, **settings))
     write_csv(result, csv_dir)
     write_sequence_file(result, archive_dir, key="host")
@@ -159,7 +157,7 @@ def timeline_triage_cli(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         _terms(spark, data_dir),
     )
-    kept = T.filter_creation_events(kept)
+    kept = checkpoint(T.filter_creation_events(kept))
     out = new_output_dir(spark, "timeline-triage-cli")
     write_csv(kept, out, single_file=True)
     return kept
