@@ -4,7 +4,8 @@ The pieces come from a fixed public vocabulary.  Each language has its own
 probability for every piece.  A word can be cut into pieces in many ways; its
 probability in a language is the sum over all of them, which a forward pass
 over the word's letters computes.  A text's log probability is that of its
-words added up.
+words added up.  Languages written without spaces have very long words; their
+pass keeps only the latest sums, and rescales them so that none vanishes.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from fleetsleuth.session import read_table
 PIECE_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
-PART_LETTERS = 32
+SHORT_LETTERS = 32
+SAMPLE_PARTS = 1024
+BLOCK_LETTERS = 1024
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MARK = "▁"  # begins the pieces that begin a word
 
@@ -92,6 +95,34 @@ class LanguageModel:
                     forward[start + 1, alive[rest]] += forward[start, alive[rest]] * self.unseen
         return np.log(forward[lengths, np.arange(len(words))])
 
+    def long_word_log_probs(self, word: np.ndarray) -> np.ndarray:
+        """Log probability in each language of one word of any length, given as code points."""
+        # sums[i] belongs to the cut ``longest`` letters before the block's i-th; the latest one is always scaled to 1.
+        sums = np.zeros((self.longest + BLOCK_LETTERS, len(self.languages)))
+        sums[self.longest - 1] = 1
+        total = np.zeros(len(self.languages))
+        for begin in range(0, len(word), BLOCK_LETTERS):
+            end = min(begin + BLOCK_LETTERS, len(word))
+            before = max(begin - self.longest + 1, 0)
+            codes = word[before:end].astype(np.uint64)
+            probs = np.zeros((end - begin, self.longest, len(self.languages)))
+            probs[:, -1] = self.unseen
+            hashes = np.zeros(len(codes), dtype=np.uint64)
+            for size in range(1, min(self.longest, len(codes)) + 1):
+                hashes = hashes[: len(codes) - size + 1] * _BASE + codes[size - 1 :]
+                rows, pieces = self._lookup(hashes)
+                last = rows + before + size - 1 - begin
+                probs[last[last >= 0], self.longest - size] = self.probs[pieces[last >= 0]]
+            steps = np.empty((end - begin, len(self.languages)))
+            for i, of_letter in enumerate(probs):
+                recent = sums[i : i + self.longest]
+                steps[i] = (recent * of_letter).sum(axis=0)
+                recent /= steps[i]
+                sums[i + self.longest] = 1
+            total += np.log(steps).sum(axis=0)
+            sums[: self.longest] = sums[end - begin : end - begin + self.longest].copy()
+        return total
+
     def text_log_probs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each text in each language, and its number of words."""
         lowered = [t.lower() for t in texts]
@@ -103,24 +134,24 @@ class LanguageModel:
         begins = np.flatnonzero(inside & (np.concatenate([[True], ~inside[:-1]]) | edge))
         ends = np.flatnonzero(~inside | edge)
         ends = ends[np.searchsorted(ends, begins, side="right")] if len(begins) else begins
-        # A run of letters is cut into parts of at most PART_LETTERS.
-        parts = (ends - begins + PART_LETTERS - 1) // PART_LETTERS
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(begins, parts) + nth * PART_LETTERS
-        sizes = np.minimum(np.repeat(ends, parts) - starts, PART_LETTERS)
-        owner = np.searchsorted(offsets, starts, side="right") - 1
+        sizes = ends - begins
+        owner = np.searchsorted(offsets, begins, side="right") - 1
         counts = np.bincount(owner, minlength=len(texts))
         out = np.zeros((len(texts), len(self.languages)))
+        short = sizes <= SHORT_LETTERS
+        for i in np.flatnonzero(~short):
+            out[owner[i]] += self.long_word_log_probs(np.concatenate([[ord(_MARK)], codes[begins[i] : ends[i]]]))
+        starts, sizes, owner = begins[short], sizes[short], owner[short]
         if not len(starts):
             return out, counts
 
         # Words repeat, so each distinct one is scored once.
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        powers = np.cumprod(np.full(PART_LETTERS, _BASE))
+        powers = np.cumprod(np.full(SHORT_LETTERS, _BASE))
         keys = np.add.reduceat((codes[np.repeat(starts, sizes) + place] + np.uint64(1)) * powers[place], np.cumsum(sizes) - sizes)
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         scores = np.zeros((len(first), len(self.languages)))
-        for low, high in ((0, 6), (6, 12), (12, 20), (20, PART_LETTERS)):
+        for low, high in ((0, 6), (6, 12), (12, 20), (20, SHORT_LETTERS)):
             group = np.flatnonzero((sizes[first] > low) & (sizes[first] <= high))
             for some in np.array_split(group, len(group) // 50_000 + 1):
                 reach = np.minimum(starts[first[some], None] + np.arange(high), len(codes) - 1)
@@ -128,7 +159,7 @@ class LanguageModel:
                 if len(some):
                     scores[some] = self.word_log_probs(words, sizes[first[some]] + 1)
         for k in range(len(self.languages)):
-            out[:, k] = np.bincount(owner, weights=scores[which, k], minlength=len(texts))
+            out[:, k] += np.bincount(owner, weights=scores[which, k], minlength=len(texts))
         return out, counts
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -165,12 +196,16 @@ def fit_languages(
 
     The sample takes the documents whose hashed ids are smallest.  Pieces are
     counted as the vocabulary's own tokenizer cuts the texts, and smoothed.
-    Rows without an id or language are left out.
+    Rows without an id or language are left out.  The smallest hashes are taken
+    within parts of a language first, so that a common language is no single task.
     """
     piece_file = _piece_file(tokenizer_dir)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).dropna()
-    sample = labelled.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= per_language).select("id").distinct()
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).dropna().distinct()
+    sample = labelled.withColumn("hash", F.xxhash64("id")).withColumn("part", F.pmod("hash", F.lit(SAMPLE_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash", "id")
+        sample = sample.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= per_language)
+    sample = sample.select("id").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
 
     def count(batches):

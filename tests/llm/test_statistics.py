@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -39,6 +41,35 @@ def test_forward_pass_sums_all_segmentations():
     assert logs[0, 0] == pytest.approx(2 * np.log(one))
 
 
+def test_long_words_are_summed_whole():
+    rng = random.Random(4)
+    pieces = {"▁": 0.2, "▁a": 0.3, "a": 0.1, "b": 0.15, "ab": 0.25, "bab": 0.05}
+    keys = np.array([language._hash_codes(np.frombuffer(p.encode("utf-32-le"), dtype=np.uint32)) for p in pieces])
+    order = np.argsort(keys)
+    probs = np.array([[p, p / 3] for p in pieces.values()])
+    model = language.LanguageModel(["x", "y"], keys[order], probs[order], 3, np.array([1e-6, 1e-7]))
+    for letters in (31, 32, 33, 100, 1023, 1024, 3000):
+        word = "".join(rng.choice("ab" * 20 + "c") for _ in range(letters))
+        marked, want = "▁" + word, []
+        for k, unseen in enumerate((Fraction(1e-6), Fraction(1e-7))):
+            sums = [Fraction(1)]
+            for end in range(1, len(marked) + 1):
+                known = [sums[end - n] * Fraction(float(probs[list(pieces).index(marked[end - n : end]), k])) for n in (1, 2, 3) if marked[max(end - n, 0) : end] in pieces and n <= end]
+                alone = 0 if marked[end - 1] in pieces else sums[end - 1] * unseen
+                sums.append(Fraction(sum(known) + alone))
+            want.append(math.log(sums[-1].numerator) - math.log(sums[-1].denominator))
+        assert model.text_log_probs([f"{word} 7", "-"])[0][0] == pytest.approx(want)
+
+
+def test_language_sample_takes_the_smallest_hashes(make_docs, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PARTS", 4)
+    docs = make_docs([(i % 90, "ab" if i % 90 < 60 else "cd", None, "en" if i % 3 else "de") for i in range(180)])
+    all_of = language.fit_languages(docs)
+    few = language.fit_languages(docs, per_language=5)
+    assert all_of.languages == few.languages == ["de", "en"]
+    assert (few.unseen > all_of.unseen).all()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_mixture_reaches_its_targets(spark, data_root, folder):
     rows = mixing.source_mixture(spark, os.path.join(data_root, folder)).toPandas()
