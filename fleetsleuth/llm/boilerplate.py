@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsleuth.llm.columns import let
-from fleetsleuth.session import checkpoint, read_table
+from fleetsleuth.llm.storage import stored
+from fleetsleuth.session import read_table
 
 MIN_SITES = 10
 SKETCH_BITS = 10
@@ -36,7 +37,7 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("id").alias("first_id")
     )
     # Most lines are on one site; they go before anything is stored.
-    estimates = checkpoint(estimates.filter(F.col("sites") >= min_sites * (1 - NEAR) - 1))
+    estimates = stored(estimates.filter(F.col("sites") >= min_sites * (1 - NEAR) - 1))
     near = F.col("sites") <= min_sites * (1 + NEAR) + 1
     exact = lines.join(estimates.filter(near), "line").groupBy("line", "first_id").agg(F.countDistinct("site").alias("sites"))
     return estimates.filter(~near).unionByName(exact).filter(F.col("sites") >= min_sites).select("line", "first_id")
@@ -69,7 +70,7 @@ def remove_shared_lines(
         F.xxhash64(text_col).alias("version"),
         F.posexplode(F.transform(F.split(text_col, "\n"), _line_hash)).alias("place", "line"),
     ).filter("line IS NOT NULL")
-    shared = shared_lines(lines.select("line", "site", "id"), min_sites)
+    shared = stored(shared_lines(lines.select("line", "site", "id"), min_sites))
     lost = lines.join(shared, "line").filter("id > first_id").groupBy("id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
     joined = rows.withColumn("version", F.xxhash64("text")).join(lost, ["id", "version"], "left")
     return joined.select(

@@ -19,20 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetsleuth.llm.arrowtext import gram_hashes, map_texts, mixed, send_small_batches, small_batches, text_slices, word_hashes
-from fleetsleuth.session import new_output_dir, read_table
+from fleetsleuth.llm.storage import stored
+from fleetsleuth.session import read_table
 
 WINDOW_WORDS = 50
 SEED_WORDS = 10
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """The rows as a table in the shared folder; its columns repeat much and take a fraction of a checkpoint's room."""
-    path = new_output_dir(df.sparkSession, "passages")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _anchors(seeds: np.ndarray, width: int) -> np.ndarray:
     """For each window of ``width`` seeds, the place of its smallest; of equal ones the first."""
     best = np.arange(len(seeds))
@@ -121,23 +115,24 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = S
     """
     stretches = passage_stretches(docs.filter("id IS NOT NULL"), window, seed)
     # Most anchors are in one document only; their stretches go before anything is stored.
-    met = stretches.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor")
-    stretches = _stored(stretches.join(met, "anchor", "left_semi"))
+    met = stored(stretches.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor"))
+    stretches = stored(stretches.join(met, "anchor", "left_semi"))
     distinct = stretches.groupBy("anchor", "content").agg(
         F.min(F.struct("id", "version", "start", "n")).alias("first"), F.max("id").alias("last_id")
     )
-    distinct = _stored(distinct)
+    distinct = stored(distinct)
     # Only where an anchor has different stretches can an equal window hide in unequal ones.
     varied = distinct.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a <> b").select("anchor")
+    varied = stored(varied)
     wanted = distinct.join(varied, "anchor", "left_semi").select("anchor", "content", "first.*")
     wanted = wanted.groupBy("id", "version").agg(F.collect_list(F.struct("start", "n", "anchor", "content")).alias("wanted"))
-    windows = _stored(_window_hashes(docs.join(wanted, ["id", "version"]), window))
+    windows = stored(_window_hashes(docs.join(wanted, ["id", "version"]), window))
     earliest = windows.groupBy("anchor", "hash").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).filter("earliest < latest")
     extended = windows.join(earliest.drop("latest"), ["anchor", "hash"]).filter("id > earliest")
     extended = extended.groupBy("anchor", "content").agg(F.collect_set("nth").alias("places"))
 
     matches = distinct.join(extended, ["anchor", "content"], "left").filter("last_id > first.id OR places IS NOT NULL")
-    matches = matches.select("anchor", "content", F.col("first.id").alias("first_id"), "places")
+    matches = stored(matches.select("anchor", "content", F.col("first.id").alias("first_id"), "places"))
     whole = F.array(F.struct("start", "n"))
     single = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).alias("n")))
     repeats = F.when(F.col("id") > F.col("first_id"), whole).otherwise(single)
