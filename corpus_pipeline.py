@@ -24,14 +24,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines that many sources share out of all texts but the first.  Every document stays, if only with an empty text."""
     cleaned = boilerplate.remove_shared_lines(docs)
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cleaned.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the smallest id."""
+    """Keep of each group of near copies the document with the smallest id.
+
+    Of rows that share id and text one stays.  Rows that share an id but not
+    the text all stay, as the groups don't tell which of them is a copy.  So do
+    rows without an id.
+    """
     groups = near_duplicates.similar_documents(docs.select("doc_id", "text"))
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.filter("doc_id <> component_id").select("doc_id", F.lit(True).alias("copy")).distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
+    several = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("version").alias("a"), F.max("version").alias("b")).filter("n > 1")
+    marks = copies.join(several.select("doc_id", (F.col("a") != F.col("b")).alias("differ")), "doc_id", "full_outer")
+    kept = rows.join(marks, "doc_id", "left").filter("copy IS NULL OR differ")
+    once, repeated = kept.filter("differ IS NULL"), kept.filter("differ IS NOT NULL").dropDuplicates(["doc_id", "version"])
+    return once.unionByName(repeated).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
