@@ -128,9 +128,12 @@ def sorted_manifest(manifest: DataFrame) -> DataFrame:
     return latest_snapshot(manifest).select("host", "path", "sha256").orderBy("host", "path")
 
 
-def diff_manifests(manifest: DataFrame) -> DataFrame:
-    """Label each path of a host added, removed, changed or unchanged between its first and last snapshot."""
-    m = manifest.join(snapshot_bounds(manifest), "host")
+def diff_manifests(manifest: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Label each path of a host added, removed, changed or unchanged between its first and last snapshot.
+
+    ``bounds`` has the dates of these (see ``snapshot_bounds``) if the manifest is only a part of the snapshots.
+    """
+    m = manifest.join(snapshot_bounds(manifest) if bounds is None else bounds, "host")
     is_old = F.col("snapshot_date") == F.col("_first")
     is_new = F.col("snapshot_date") == F.col("_last")
     per_path = (

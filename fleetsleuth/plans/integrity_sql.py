@@ -32,6 +32,8 @@ DIFF_MANIFESTS_SQL = _DIFF
 
 _PARENT = "CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/' ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END"
 
+CHANGED_FILES_SQL = f"SELECT * FROM ({DIFF_MANIFESTS_SQL}) WHERE status <> 'unchanged'"
+
 INTEGRITY_SUMMARY_SQL = f"""SELECT host,
   coalesce(list_sort(list(DISTINCT path) FILTER (WHERE status IN ('changed', 'added'))), []) AS changed_files,
   coalesce(list_sort(list(DISTINCT {_PARENT}) FILTER (WHERE status <> 'unchanged')), []) AS changed_dirs,
