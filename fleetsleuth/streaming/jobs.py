@@ -28,14 +28,20 @@ from fleetsleuth.sinks.tables import read_buckets, upsert_batch
 from fleetsleuth.sources import eventlogs as S
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` or ``<table>*.parquet``) landing in ``folder``."""
+BATCH_BYTES = 16 << 30
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files of ``table`` (``<table>.parquet`` or ``<table>*.parquet``) landing in ``folder``.
+
+    A micro-batch takes files of ``max_bytes`` in all, and at least one.
+    """
     # A table is a file or a folder of part files; the pattern names either.
     pattern = f"{folder.rstrip('/')}/{table}*.parquet"
     schema = spark.read.parquet(pattern).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", max_bytes)
         .parquet(pattern)
     )
 

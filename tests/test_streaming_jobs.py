@@ -61,3 +61,28 @@ def test_counts_survive_arrivals_and_restarts(spark, mid_dir):
 
     got = J.read_upserted(spark, table, streams.COUNTS_SCHEMA)
     _same(got, E.hourly_counts(S.read_fixed_event_logs(exports)))
+
+
+def _landing(spark, exports: range, folder: str | None = None) -> str:
+    """A folder in which made-up exports with the same ten records arrive as one file each."""
+    import datetime as dt
+
+    folder = folder or tempfile.mkdtemp(prefix="landing-")
+    for i in exports:
+        row = {"LogName": "System", "TimeCreated": "2024-01-01 10:00:00", "Message": f"from export {i}"}
+        lines = [S.FIXED_HEADER, *(",".join(f'"{(row | {"RecordId": str(k)}).get(c, "")}"' for c in S.FIXED_LOG_COLUMNS) for k in range(10))]
+        export = [(i, "h", f"/{i}.csv", dt.datetime(2024, 1, 1 + i), "\n".join(lines))]
+        rows = spark.createDataFrame(export, "export_id long, host string, path string, exported_ts timestamp_ntz, body string")
+        rows.write.parquet(f"{folder}/log_exports_{i}.parquet")
+    return folder
+
+
+def _batches(checkpoint: str) -> int:
+    return len([f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()])
+
+
+def test_counts_take_many_small_files_in_one_batch(spark, tmp_path):
+    table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
+    J.upsert_stream(J.hourly_counts_stream(spark, _landing(spark, range(5))), table, ["LogName", "hour_start"], ckpt)
+    assert _batches(ckpt) == 1
+    assert [r.n_events for r in J.read_upserted(spark, table, streams.COUNTS_SCHEMA).collect()] == [50]
