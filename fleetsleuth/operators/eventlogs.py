@@ -48,20 +48,32 @@ def drop_benign_events(logs: DataFrame, allowlist: DataFrame, keys: tuple[str, .
     return logs.join(allowlist.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def distinct_event_records(records: DataFrame) -> DataFrame:
-    """One row per (host, LogName, RecordId) with the number of copies.
+def event_copies(records: DataFrame) -> DataFrame:
+    """Records that have a log name and number, each as one copy for ``combine_copies``."""
+    keyed = records.filter(F.col("LogName").isNotNull() & F.col("RecordId").isNotNull())
+    return keyed.select(
+        "host", "LogName", "RecordId", F.lit(1).cast("bigint").alias("n_copies"),
+        "exported_ts", "export_id", "record_no", "Id", "TimeCreated", "Message",
+    )
+
+
+def combine_copies(copies: DataFrame) -> DataFrame:
+    """One row per (host, LogName, RecordId), in the same columns, so that results can be combined again.
 
     The kept copy is the one from the export with the greatest
     ``exported_ts``, then the greatest ``export_id``, then the smallest
     ``record_no``.  Copies of one record are combined on the map side, so a
     record repeated across many exports never lands in one task.
     """
-    keyed = records.filter(F.col("LogName").isNotNull() & F.col("RecordId").isNotNull())
     order = F.struct(F.col("exported_ts"), F.col("export_id"), (-F.col("record_no")).alias("_r"))
-    kept = F.struct("export_id", "Id", "TimeCreated", "Message")
-    return keyed.groupBy("host", "LogName", "RecordId").agg(
-        F.count(F.lit(1)).alias("n_copies"), F.max_by(kept, order).alias("_k")
-    ).select("host", "LogName", "RecordId", "n_copies", "_k.export_id", "_k.Id", "_k.TimeCreated", "_k.Message")
+    kept = F.struct("exported_ts", "export_id", "record_no", "Id", "TimeCreated", "Message")
+    combined = copies.groupBy("host", "LogName", "RecordId").agg(F.sum("n_copies").alias("n_copies"), F.max_by(kept, order).alias("_k"))
+    return combined.select("host", "LogName", "RecordId", "n_copies", "_k.*")
+
+
+def distinct_event_records(records: DataFrame) -> DataFrame:
+    """One row per (host, LogName, RecordId) with the number of copies; see ``combine_copies`` for the one kept."""
+    return combine_copies(event_copies(records)).drop("exported_ts", "record_no")
 
 
 _US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"

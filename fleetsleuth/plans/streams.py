@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetsleuth.operators.eventlogs import combine_copies
 from fleetsleuth.session import new_output_dir, read_table
 from fleetsleuth.streaming import jobs as J
 
@@ -55,10 +56,7 @@ def stream_event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event records deduplicated across overlapping exports as they arrive."""
-    return _upsert_twice(
-        spark,
-        lambda: J.distinct_records_stream(spark, data_dir),
-        ["host", "LogName", "RecordId"],
-        DISTINCT_SCHEMA,
-        "distinct-records",
-    )
+    table, ckpt = new_output_dir(spark, "distinct-records"), new_output_dir(spark, "distinct-records-checkpoint")
+    for _ in range(2):
+        J.merge_stream(J.event_copies_stream(spark, data_dir), table, ["host", "LogName", "RecordId"], ckpt, combine_copies)
+    return J.read_upserted(spark, table, DISTINCT_SCHEMA)

@@ -14,6 +14,7 @@ their files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,22 +120,35 @@ def replace_buckets(
     write_version(spark, table, {"buckets": index, **(parts or {})}, marks)
 
 
-def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` and add new keys, as a new version.
+def merge_batch(
+    spark: SparkSession, table: str, batch: DataFrame, keys: list[str], batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Store ``merge(stored rows, batch)`` for the buckets that the batch touches, as a new version.
 
     The version records ``batch_id``; a batch not newer than the last one
     recorded is skipped, so replaying a micro-batch after a restart changes
     nothing.  Keys must not be null.
     """
+    marks = (f"{_BATCH_MARK}{batch_id}",)
     current = latest_version(spark, table)
-    if current is not None:
-        done = _last_batch(spark, current)
-        if done is not None and done >= batch_id:
-            return
+    if current is None:  # nothing to merge with, so the batch is computed and written in one pass
+        replace_buckets(spark, table, batch, keys, marks=marks)
+        return
+    done = _last_batch(spark, current)
+    if done is not None and done >= batch_id:
+        return
     batch = batch.persist()
     try:
         old = read_buckets(spark, table, batch.schema, only=touched_buckets(batch, *keys))
-        merged = old.join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch)
-        replace_buckets(spark, table, merged, keys, marks=(f"{_BATCH_MARK}{batch_id}",))
+        replace_buckets(spark, table, merge(old, batch).select(*batch.columns), keys, marks=marks)
     finally:
         batch.unpersist()
+
+
+def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Replace the rows of ``keys`` present in ``batch`` and add new keys, as ``merge_batch`` does."""
+
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select(*keys), keys, "left_anti").select(*new.columns).unionByName(new)
+
+    merge_batch(spark, table, batch, keys, batch_id, replaced)

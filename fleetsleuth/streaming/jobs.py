@@ -7,16 +7,19 @@ off without losing or repeating rows:
 
 * row-wise jobs (filters, normalisation, stream-static joins) append to a
   Parquet file sink, whose commit log is part of the checkpoint;
-* aggregating jobs keep their state in the checkpoint's state store and
-  upsert each micro-batch's changed keys into a bucketed table; a batch
-  whose id is already recorded in the table is skipped on replay.
+* aggregating jobs aggregate each micro-batch alone and merge the result into
+  a bucketed table, which is all the state they need; a batch whose id is
+  already recorded in the table is skipped on replay.
 
-No watermark is set on the aggregations: the jobs must count records that
-arrive arbitrarily late, so state is kept per key for the life of the job.
+The stored table keeps every key for the life of the job, so records count
+however late they arrive.  A micro-batch takes files up to a total size, not one
+by one: each batch updates the stored table, which costs more than a file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from fleetsleuth.operators import eventlogs as E
 from fleetsleuth.operators import prefetch as PF
 from fleetsleuth.operators.timeline import filter_suspicious_executables, normalize_timeline
 from fleetsleuth.schemas import TIMELINE_RAW_COLUMNS
-from fleetsleuth.sinks.tables import read_buckets, upsert_batch
+from fleetsleuth.sinks.tables import merge_batch, read_buckets, upsert_batch
 from fleetsleuth.sources import eventlogs as S
 
 
@@ -72,6 +75,22 @@ def upsert_stream(df: DataFrame, table: str, keys: list[str], checkpoint: str) -
     )
 
 
+def merge_stream(
+    df: DataFrame, table: str, keys: list[str], checkpoint: str,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Run a row-wise stream, combining each batch with the rows of a versioned table.
+
+    ``combine`` turns rows into one for each of ``keys``.  It is applied to a
+    batch and then to its result together with the stored rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.sparkSession, table, combine(batch), keys, batch_id, lambda old, new: combine(old.unionByName(new)))
+
+    run_available(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
 def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return read_buckets(spark, table, schema)
 
@@ -107,6 +126,6 @@ def hourly_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return E.hourly_counts(fixed_records_stream(spark, folder))
 
 
-def distinct_records_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (host, LogName, RecordId) over all exports arrived so far."""
-    return E.distinct_event_records(fixed_records_stream(spark, folder))
+def event_copies_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copy of an event record in arriving exports, for ``combine_copies``."""
+    return E.event_copies(fixed_records_stream(spark, folder))

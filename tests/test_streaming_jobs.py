@@ -86,3 +86,16 @@ def test_counts_take_many_small_files_in_one_batch(spark, tmp_path):
     J.upsert_stream(J.hourly_counts_stream(spark, _landing(spark, range(5))), table, ["LogName", "hour_start"], ckpt)
     assert _batches(ckpt) == 1
     assert [r.n_events for r in J.read_upserted(spark, table, streams.COUNTS_SCHEMA).collect()] == [50]
+
+
+def test_distinct_records_combine_with_stored_ones(spark, tmp_path):
+    """Later batches add copies to stored records; the newest export's copy is kept, whatever arrives first."""
+    table, ckpt, folder = str(tmp_path / "t"), str(tmp_path / "c"), None
+    for arriving in (range(2, 5), range(0, 2), range(5, 6)):
+        folder = _landing(spark, arriving, folder)
+        J.merge_stream(J.event_copies_stream(spark, folder), table, ["host", "LogName", "RecordId"], ckpt, E.combine_copies)
+        got = J.read_upserted(spark, table, streams.DISTINCT_SCHEMA).collect()
+        newest = max(4, *arriving)
+        assert {(r.RecordId, r.n_copies, r.Message) for r in got} == {(str(k), 5 + (newest == 5) if arriving[0] != 2 else 3, f"from export {newest}") for k in range(10)}
+    assert _batches(ckpt) == 3
+    assert not os.path.exists(f"{ckpt}/state")
