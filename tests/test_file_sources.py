@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from fleetsleuth.schemas import TIMELINE_RAW_COLUMNS
+from fleetsleuth.sources import files
 from fleetsleuth.sources.reports import read_report_files, report_lines
 from fleetsleuth.sources.timeline import read_timeline_csv
 
@@ -110,3 +111,12 @@ def test_unreadable_file_gives_error_row(spark):
     files = spark.createDataFrame([("h1", "/missing", "/nonexistent-folder/missing")], "host string, path string, location string")
     row = read_file_contents(files).collect()[0]
     assert row.content is None and row.error
+
+
+def test_many_files_are_dealt_out_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "TASK_FILES", 2)
+    for i in range(40):
+        (tmp_path / f"{i}.txt").write_text(str(i))
+    read = files.read_file_contents(files.list_files(spark.createDataFrame([("h", str(tmp_path))], "host string, location string")))
+    assert read.rdd.getNumPartitions() == 20
+    assert {(r.path, bytes(r.content)) for r in read.collect()} == {(f"/{i}.txt", str(i).encode()) for i in range(40)}
