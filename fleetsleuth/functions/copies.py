@@ -5,6 +5,10 @@ re-uploaded).  Jobs that order or compare rows first collapse identical rows
 into one row with a count -- Spark's partial aggregation does that on the map
 side, so even one value repeated across a third of the table costs one row per
 task -- and expand the count again at the end.
+
+Where few rows repeat, collapsing all of them would hold nearly the whole table
+in the aggregation's memory and shuffle it once more.  ``collapse_frequent``
+collapses only those that come many times, found by a few bytes of each row.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 COUNT_COL = "_copies"
 CHUNK_ROWS = 1 << 20
+MOST_COPIES = 100
 
 
 def collapse_copies(df: DataFrame, count_col: str = COUNT_COL) -> DataFrame:
@@ -21,6 +26,19 @@ def collapse_copies(df: DataFrame, count_col: str = COUNT_COL) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def collapse_frequent(df: DataFrame, key: list[str], count_col: str = COUNT_COL, most: int = MOST_COPIES) -> DataFrame:
+    """The rows with a count each, of which those repeated more than ``most`` times are collapsed.
+
+    Copies must agree in ``key``.  Other rows count 1, so copies may remain, but
+    never more than ``most`` rows with the same key.
+    """
+    mark = F.xxhash64(*key)  # different keys with one hash are only collapsed without need
+    frequent = F.broadcast(df.groupBy(mark.alias("_mark")).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > most).select("_mark"))
+    marked = df.withColumn("_mark", mark)
+    single = marked.join(frequent, "_mark", "left_anti").select(*df.columns, F.lit(1).cast("bigint").alias(count_col))
+    return single.unionByName(collapse_copies(marked.join(frequent, "_mark", "left_semi").select(*df.columns), count_col))
+
+
 def expand_copies(
     df: DataFrame,
     count_col: str = COUNT_COL,

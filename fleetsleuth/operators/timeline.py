@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsleuth.functions import patterns as P
-from fleetsleuth.functions.copies import collapse_copies, expand_copies
+from fleetsleuth.functions.copies import collapse_frequent, expand_copies
 from fleetsleuth.functions.literals import matched_terms
 from fleetsleuth.functions.text import java_literal, matches_any
 from fleetsleuth.schemas import TIMELINE_RENAMES
@@ -27,6 +27,7 @@ _EVENT_TIME = (
     r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
     r" [0-9]{1,2}:[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?\z"
 )
+BLOCK_LINES = 1 << 16  # a task holds the rows of one block in memory
 _YEAR_LAST = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4}) "
 
 
@@ -58,18 +59,18 @@ def add_row_index(
     order_by: tuple[str, ...] = ("src_file",),
     position: str = "src_line",
     index_col: str = "row_index",
-    block_lines: int = 1 << 20,
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Number rows from 0 within ``partition_by`` in (``order_by``, ``position``) order.
 
-    Identical rows are collapsed first and take consecutive numbers when
-    expanded again.  Distinct rows are cut into blocks of ``block_lines``
+    Rows repeated very often are collapsed first and take consecutive numbers when
+    expanded again.  Rows are cut into blocks of ``block_lines``
     positions; a window numbers rows inside each block and a small table of
     block sizes, summed per partition key, gives each block its offset.  The
     result does not depend on how the input is split into files or tasks.
     """
     cols = df.columns
-    lines = collapse_copies(df, "_n").withColumn("_blk", F.floor(F.col(position) / block_lines))
+    lines = collapse_frequent(df, [*partition_by, *order_by, position], "_n").withColumn("_blk", F.floor(F.col(position) / block_lines))
     block_key = [*partition_by, *order_by, "_blk"]
 
     inside = Window.partitionBy(*block_key).orderBy(position, *[c for c in cols if c not in block_key and c != position])
@@ -347,7 +348,7 @@ def untrusted_executables_window(rows: DataFrame, start_date: str, end_date: str
     )
 
 
-def out_of_order_events(rows: DataFrame, block_lines: int = 1 << 20) -> DataFrame:
+def out_of_order_events(rows: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Rows whose time is earlier than the nearest earlier timed row of the same export.
 
     ``prev_ts`` is the ``event_ts`` of the nearest row with a smaller
@@ -357,13 +358,14 @@ def out_of_order_events(rows: DataFrame, block_lines: int = 1 << 20) -> DataFram
     a small per-block table.
     """
     cols = rows.columns
-    lines = collapse_copies(rows, "_n").withColumn("_blk", F.floor(F.col("src_line") / block_lines))
+    block = F.floor(F.col("src_line") / block_lines).alias("_blk")
+    lines = collapse_frequent(rows, ["src_file", "src_line"], "_n").select("*", block)
     key = ["src_file", "_blk"]
     inside = Window.partitionBy(*key).orderBy("src_line").rangeBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn("_local_prev", F.last("event_ts", ignorenulls=True).over(inside))
 
     timed = F.col("event_ts").isNotNull()
-    blocks = lines.groupBy(*key).agg(
+    blocks = rows.select("src_file", block, "src_line", "event_ts").groupBy(*key).agg(  # without the wide columns
         F.max_by(F.when(timed, F.col("event_ts")), F.when(timed, F.col("src_line"))).alias("_blk_last")
     )
     earlier = Window.partitionBy("src_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

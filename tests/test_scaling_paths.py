@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetsleuth.functions.copies import collapse_copies, expand_copies
+from fleetsleuth.functions.copies import collapse_copies, collapse_frequent, expand_copies
 from fleetsleuth.functions.scan import fill_forward
 from fleetsleuth.operators import memory as M
 from fleetsleuth.plans import memory as mem
@@ -76,3 +76,22 @@ def test_plan_has_no_product_or_row_udf(spark, small_dir, module, name, capsys):
     plan = capsys.readouterr().out
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, bad
+
+
+def test_only_frequent_rows_are_collapsed(spark):
+    rows = [("a", 1, "x")] * 7 + [("a", 2, "y")] * 2 + [("a", 3, None), (None, 1, "z")]
+    df = spark.createDataFrame(rows, "f string, line int, text string")
+    kept = collapse_frequent(df, ["f", "line"], "n", most=3)
+    assert sorted((tuple(r) for r in kept.collect()), key=repr) == sorted(
+        [("a", 1, "x", 7), ("a", 2, "y", 1), ("a", 2, "y", 1), ("a", 3, None, 1), (None, 1, "z", 1)], key=repr
+    )
+
+
+def test_timeline_scans_do_not_aggregate_wide_rows(spark, small_dir):
+    """Long text passes through one shuffle; only what is repeated often is aggregated whole."""
+    from fleetsleuth.plans import timeline
+
+    for job in (timeline.timeline_row_index, timeline.out_of_order_events):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        wide = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "filename" in line]
+        assert len(wide) <= 1, wide  # the repeated rows, collapsed
