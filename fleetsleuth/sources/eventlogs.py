@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsleuth.functions.csvtext import csv_records
+from fleetsleuth.functions.csvtext import iter_csv_records
 from fleetsleuth.functions.text import to_int
 from fleetsleuth.schemas import FIXED_LOG_COLUMNS, VIEWER_INT_COLUMNS, VIEWER_LOG_COLUMNS
+from fleetsleuth.session import send_small_batches
 from fleetsleuth.sources.files import host_of_file, path_below_host
 
 FIXED_HEADER = ",".join(f'"{c}"' for c in FIXED_LOG_COLUMNS)
@@ -53,10 +54,10 @@ def _split_records(batches):
             )
             cols = {name: [] for name in schema.names}
         meta = {name: batch.column(name).to_pylist() for name in carried}
-        for i, body in enumerate(batch.column("body").to_pylist()):
-            if not body:
-                continue
-            for no, record in enumerate(csv_records(body)[1:], start=1):
+        for i, body in enumerate(batch.column("body")):  # one body at a time as Python text
+            for no, record in enumerate(iter_csv_records(body.as_py() or "")):
+                if no == 0:
+                    continue
                 for name in carried:
                     cols[name].append(meta[name][i])
                 cols["record_no"].append(no)
@@ -68,17 +69,30 @@ def _split_records(batches):
 
 
 def _split_with_header(batches):
-    """Arrow task body: the fields of every record of every input body, and the header's fields with each."""
+    """Arrow task body: every record of every input body as column names and values, by the rules of ``read_any_event_logs``."""
     import pyarrow as pa
 
-    schema = pa.schema([("export_id", pa.int64()), ("host", pa.string()), ("record_no", pa.int32()), ("header", pa.list_(pa.string())), ("fields", pa.list_(pa.string()))])
+    def places(names):
+        """Where each name stands first, without those that are empty."""
+        first = {name: i for i, name in reversed([*enumerate(names)]) if name}
+        return [*first], [*first.values()]
+
+    schema = pa.schema([("export_id", pa.int64()), ("host", pa.string()), ("record_no", pa.int32()), ("names", pa.list_(pa.string())), ("fields", pa.list_(pa.string()))])
     rows = {name: [] for name in schema.names}
     for batch in batches:
-        for export_id, host, body in zip(*(batch.column(c).to_pylist() for c in ("export_id", "host", "body"))):
-            header, *records = csv_records(body)
-            for no, record in enumerate([None, *records]):
-                fields = record and [v or None for v in record]
-                for name, value in zip(schema.names, (export_id, host, no, header, fields)):
+        for export_id, host, body in zip(batch.column("export_id").to_pylist(), batch.column("host").to_pylist(), batch.column("body")):
+            layouts = {}
+            for no, record in enumerate(iter_csv_records(body.as_py())):
+                if no == 0:
+                    header = [name.replace(" ", "_") for name in record]
+                    layouts[len(header)] = places(header)
+                    if "Message" not in header:
+                        layouts[len(header) + 1] = places([*header, "Message"])
+                    record = [None] * len(header)
+                if len(record) not in layouts:
+                    continue
+                names, at = layouts[len(record)]
+                for name, value in zip(schema.names, (export_id, host, no, names, [record[i] or None for i in at])):
                     rows[name].append(value)
                 if len(rows["host"]) >= _BATCH_RECORDS:
                     yield pa.RecordBatch.from_pydict(rows, schema=schema)
@@ -95,15 +109,10 @@ def read_any_event_logs(exports: DataFrame) -> DataFrame:
     header lacks that name.  Others are dropped.  Record 0 is the header
     itself, with null values, so that columns without records are known too.
     """
+    send_small_batches(exports.sparkSession)
     whole = exports.filter("body <> ''").select("export_id", "host", "body")
-    split = whole.mapInArrow(_split_with_header, "export_id bigint, host string, record_no int, header array<string>, fields array<string>")
-    names = F.transform("header", lambda c: F.replace(c, F.lit(" "), F.lit("_")))
-    extra = (F.size("fields") == F.size("names") + 1) & ~F.array_contains("names", "Message")
-    fitting = split.withColumn("names", names).filter(F.col("fields").isNull() | (F.size("fields") == F.size("names")) | extra)
-    named = fitting.withColumn("names", F.when(extra, F.concat("names", F.array(F.lit("Message")))).otherwise(F.col("names")))
-    keys = F.array_remove(F.array_distinct("names"), "")
-    values = F.transform(keys, lambda k: F.get("fields", F.array_position("names", k).cast("int") - 1))
-    return named.select("export_id", "host", "record_no", F.map_from_arrays(keys, values).alias("cells"))
+    split = whole.mapInArrow(_split_with_header, "export_id bigint, host string, record_no int, names array<string>, fields array<string>")
+    return split.select("export_id", "host", "record_no", F.map_from_arrays("names", "fields").alias("cells"))
 
 
 def log_records(exports: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -113,6 +122,7 @@ def log_records(exports: DataFrame, carry: list[str] | None = None) -> DataFrame
     not, becomes null.  The header record is not returned; header-only and
     null bodies give no rows.
     """
+    send_small_batches(exports.sparkSession)
     carry = carry or META
     src = exports.filter(F.col("body").isNotNull()).select(
         *[F.col(c).cast("timestamp_ntz") if c == "exported_ts" else F.col(c) for c in carry], "body"

@@ -95,3 +95,21 @@ def test_timeline_scans_do_not_aggregate_wide_rows(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         wide = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "filename" in line]
         assert len(wide) <= 1, wide  # the repeated rows, collapsed
+
+
+def test_whole_files_are_sent_to_python_a_few_at_a_time(spark):
+    """Made-up exports of one megabyte each: a batch for a Python worker holds some of them, not all."""
+    from pyspark.sql import functions as F
+
+    from fleetsleuth.sources.eventlogs import log_records
+
+    def sizes(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    exports = spark.range(40, numPartitions=1).select(F.col("id").alias("export_id"), F.repeat(F.lit("x"), 1_000_000).alias("body"))
+    log_records(exports, carry=["export_id"])
+    assert max(r.n for r in exports.mapInArrow(sizes, "n long").collect()) <= 5
