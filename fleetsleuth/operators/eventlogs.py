@@ -76,29 +76,21 @@ def distinct_event_records(records: DataFrame) -> DataFrame:
     return combine_copies(event_copies(records)).drop("exported_ts", "record_no")
 
 
-_US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
-_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-9]{2}):([0-9]{2}) (?:AM|PM)\z"
+_ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}):([0-9]{2})\z"
 
 
 def parse_event_time(text) -> F.Column:
-    """``M/d/yyyy h:mm:ss AM|PM`` or ``yyyy-MM-dd HH:mm:ss`` as a zone-less timestamp, else null."""
-    def g(p, i):
-        return F.regexp_extract(text, p, i).try_cast("int")
-
-    us_hour = g(_US_TIME, 4)
-    pm = F.regexp_extract(text, _US_TIME, 7) == "PM"
-    hour24 = F.when(us_hour == 12, F.when(pm, 12).otherwise(0)).otherwise(F.when(pm, us_hour + 12).otherwise(us_hour))
-    us = F.when(
-        text.rlike(_US_TIME) & (us_hour >= 1) & (us_hour <= 12),
-        F.try_make_timestamp_ntz(g(_US_TIME, 3), g(_US_TIME, 1), g(_US_TIME, 2), hour24, g(_US_TIME, 5),
-                                 g(_US_TIME, 6).cast("decimal(8,6)")),
-    )
-    iso = F.when(
-        text.rlike(_ISO_TIME),
-        F.try_make_timestamp_ntz(g(_ISO_TIME, 1), g(_ISO_TIME, 2), g(_ISO_TIME, 3), g(_ISO_TIME, 4),
-                                 g(_ISO_TIME, 5), g(_ISO_TIME, 6).cast("decimal(8,6)")),
-    )
-    return F.coalesce(us, iso)
+    """``M/d/yyyy h:mm:ss AM|PM`` or ``yyyy-MM-dd HH:mm:ss`` as a zone-less timestamp, else null.
+
+    Few expressions on purpose: the JVM does not compile very long generated methods.
+    """
+    minute = F.regexp_replace(F.regexp_replace(text, _US_TIME, "$3-$1-$2 $4:$5:00"), _ISO_TIME, "$1:00")
+    seconds = F.regexp_extract(text, r":([0-9]{2})(?: [AP]M)?\z", 1).try_cast("int")
+    noon = text.contains(" 12:")
+    hours = F.when(text.endswith("AM") & noon, -12).when(text.endswith("PM") & ~noon, 12).otherwise(0)
+    time = minute.try_cast("timestamp_ntz") + F.make_dt_interval(hours=hours, secs=seconds.cast("decimal(18,6)"))
+    return F.when(text.rlike(f"{_US_TIME}|{_ISO_TIME}") & (seconds <= 60), time)
 
 
 def column_types(records: DataFrame) -> DataFrame:
@@ -111,11 +103,12 @@ def column_types(records: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     number = value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull()
+    time_like = F.octet_length(value).between(19, 22)  # no other length fits a time, and most values are no times
     cells = records.select("export_id", F.explode("cells").alias("name", "value"))
     files = cells.groupBy("name", "export_id").agg(
         F.count("value").alias("n"),
         F.count_if(number).alias("numbers"),
-        F.count_if(~number & parse_event_time(value).isNotNull()).alias("times"),
+        F.count_if(time_like & ~number & parse_event_time(value).isNotNull()).alias("times"),
     )
     total = files.groupBy("name").agg(*[F.sum(c).alias(c) for c in ("n", "numbers", "times")], F.count_if(F.col("n") > 0).alias("n_files"))
     kind = F.when(F.col("n") == 0, "string").when(F.col("numbers") == F.col("n"), "bigint").when(F.col("times") == F.col("n"), "timestamp")
