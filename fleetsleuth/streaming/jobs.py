@@ -7,13 +7,14 @@ off without losing or repeating rows:
 
 * row-wise jobs (filters, normalisation, stream-static joins) append to a
   Parquet file sink, whose commit log is part of the checkpoint;
-* aggregating jobs aggregate each micro-batch alone and merge the result into
-  a bucketed table, which is all the state they need; a batch whose id is
-  already recorded in the table is skipped on replay.
-
-The stored table keeps every key for the life of the job, so records count
-however late they arrive.  A micro-batch takes files up to a total size, not one
-by one: each batch updates the stored table, which costs more than a file.
+* hourly counts keep their few sums in the checkpoint's state store and upsert
+  each micro-batch's changed keys into a bucketed table;
+* distinct records are combined with the rows of such a table, which is all the
+  state they need.
+
+A batch whose id is already recorded in the table is skipped on replay.  No
+watermark is set: records count however late they arrive.  A micro-batch takes
+files up to a total size, not one by one, as each has a cost of its own.
 """
 
 from __future__ import annotations

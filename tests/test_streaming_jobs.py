@@ -99,3 +99,11 @@ def test_distinct_records_combine_with_stored_ones(spark, tmp_path):
         assert {(r.RecordId, r.n_copies, r.Message) for r in got} == {(str(k), 5 + (newest == 5) if arriving[0] != 2 else 3, f"from export {newest}") for k in range(10)}
     assert _batches(ckpt) == 3
     assert not os.path.exists(f"{ckpt}/state")
+
+
+def test_timeline_ingest_takes_many_small_files_in_one_batch(spark, small_dir, tmp_path):
+    folder, table, ckpt = (str(tmp_path / name) for name in ("landing", "t", "c"))
+    read_table(spark, small_dir, "timeline_rows").repartition(6).write.parquet(f"{folder}/timeline_rows.parquet")
+    J.append_stream(J.timeline_ingest_stream(spark, folder), table, ckpt)
+    assert _batches(ckpt) == 1
+    _same(spark.read.parquet(table), tl.normalize_timeline(spark, small_dir))
