@@ -8,7 +8,7 @@ task -- and expand the count again at the end.
 
 Where few rows repeat, collapsing all of them would hold nearly the whole table
 in the aggregation's memory and shuffle it once more.  ``collapse_frequent``
-collapses only those that come many times, found by a few bytes of each row.
+collapses only in groups that are too large for one task, found by counting.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 COUNT_COL = "_copies"
 CHUNK_ROWS = 1 << 20
-MOST_COPIES = 100
+MOST_ROWS = 1 << 19  # a task holds so many rows of one group in memory
 
 
 def collapse_copies(df: DataFrame, count_col: str = COUNT_COL) -> DataFrame:
@@ -26,11 +26,12 @@ def collapse_copies(df: DataFrame, count_col: str = COUNT_COL) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def collapse_frequent(df: DataFrame, key: list[str], count_col: str = COUNT_COL, most: int = MOST_COPIES) -> DataFrame:
-    """The rows with a count each, of which those repeated more than ``most`` times are collapsed.
+def collapse_frequent(df: DataFrame, key: list[str], count_col: str = COUNT_COL, most: int = MOST_ROWS) -> DataFrame:
+    """The rows with a count each; where more than ``most`` rows share a key, copies among them are collapsed.
 
-    Copies must agree in ``key``.  Other rows count 1, so copies may remain, but
-    never more than ``most`` rows with the same key.
+    Copies must agree in ``key``.  Rows of smaller groups count 1, copies or not.
+    Rows are counted by key first, so choose a key that many rows share: one for
+    each row would fill the memory of tasks with counts.
     """
     mark = F.xxhash64(*key)  # different keys with one hash are only collapsed without need
     frequent = F.broadcast(df.groupBy(mark.alias("_mark")).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > most).select("_mark"))

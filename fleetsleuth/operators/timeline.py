@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsleuth.functions import patterns as P
-from fleetsleuth.functions.copies import collapse_frequent, expand_copies
+from fleetsleuth.functions.copies import MOST_ROWS, collapse_frequent, expand_copies
 from fleetsleuth.functions.literals import matched_terms
 from fleetsleuth.functions.text import java_literal, matches_any
 from fleetsleuth.schemas import TIMELINE_RENAMES
@@ -60,18 +60,21 @@ def add_row_index(
     position: str = "src_line",
     index_col: str = "row_index",
     block_lines: int = BLOCK_LINES,
+    most_rows: int = MOST_ROWS,
 ) -> DataFrame:
     """Number rows from 0 within ``partition_by`` in (``order_by``, ``position``) order.
 
-    Rows repeated very often are collapsed first and take consecutive numbers when
-    expanded again.  Rows are cut into blocks of ``block_lines``
-    positions; a window numbers rows inside each block and a small table of
-    block sizes, summed per partition key, gives each block its offset.  The
-    result does not depend on how the input is split into files or tasks.
+    Rows are cut into blocks of ``block_lines`` positions; a window numbers
+    rows inside each block and a small table of block sizes, summed per
+    partition key, gives each block its offset.  Where repeated rows give a
+    block more than ``most_rows`` rows, they are collapsed first and take
+    consecutive numbers when expanded again.  The result does not depend on
+    how the input is split into files or tasks.
     """
     cols = df.columns
-    lines = collapse_frequent(df, [*partition_by, *order_by, position], "_n").withColumn("_blk", F.floor(F.col(position) / block_lines))
     block_key = [*partition_by, *order_by, "_blk"]
+    placed = df.withColumn("_blk", F.floor(F.col(position) / block_lines))
+    lines = collapse_frequent(placed, block_key, "_n", most_rows)
 
     inside = Window.partitionBy(*block_key).orderBy(position, *[c for c in cols if c not in block_key and c != position])
     lines = lines.withColumn(
@@ -79,7 +82,7 @@ def add_row_index(
         F.coalesce(F.sum("_n").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
     # Counted from the key columns alone, so the wide rows are not read for it.
-    blocks = df.withColumn("_blk", F.floor(F.col(position) / block_lines)).groupBy(*block_key).agg(F.count("*").alias("_bn"))
+    blocks = placed.groupBy(*block_key).agg(F.count("*").alias("_bn"))
     before = Window.partitionBy(*partition_by).orderBy(*order_by, "_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_base", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
 
@@ -359,8 +362,8 @@ def out_of_order_events(rows: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     """
     cols = rows.columns
     block = F.floor(F.col("src_line") / block_lines).alias("_blk")
-    lines = collapse_frequent(rows, ["src_file", "src_line"], "_n").select("*", block)
     key = ["src_file", "_blk"]
+    lines = collapse_frequent(rows.select("*", block), key, "_n")
     inside = Window.partitionBy(*key).orderBy("src_line").rangeBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn("_local_prev", F.last("event_ts", ignorenulls=True).over(inside))
 

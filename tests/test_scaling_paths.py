@@ -97,6 +97,30 @@ def test_timeline_scans_do_not_aggregate_wide_rows(spark, small_dir):
         assert len(wide) <= 1, wide  # the repeated rows, collapsed
 
 
+def test_timeline_scans_count_blocks_not_lines(spark, small_dir):
+    """Large groups are found by one count for each block of lines; one for each line would fill the memory of tasks."""
+    import re
+
+    from fleetsleuth.plans import timeline
+
+    for job in (timeline.timeline_row_index, timeline.out_of_order_events, timeline.timeline_triage_result):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "xxhash64(" in plan
+        assert not re.search(r"xxhash64\([^()]*src_line#", plan), job
+
+
+def test_large_blocks_of_repeated_rows_are_numbered_alike(spark):
+    from fleetsleuth.operators.timeline import add_row_index
+
+    # made-up lines, of which some come often
+    lines = [("h", "f", n, "x" * (n % 3)) for n in range(12) for _ in range(1 + 9 * (n in (2, 3, 8)))] + [("h", "e", 5, None)] * 4
+    df = spark.createDataFrame(lines, "host string, src_file string, src_line long, text string")
+    want = [(*line, i) for i, line in enumerate(sorted(lines, key=lambda r: r[1:3]))]
+    for most in (1, 5, 11, 1000):
+        got = add_row_index(df, block_lines=4, most_rows=most).orderBy("row_index").collect()
+        assert [tuple(r) for r in got] == want, most
+
+
 def test_whole_files_are_sent_to_python_a_few_at_a_time(spark):
     """Made-up exports of one megabyte each: a batch for a Python worker holds some of them, not all."""
     from pyspark.sql import functions as F
