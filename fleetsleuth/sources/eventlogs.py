@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetsleuth.functions.csvtext import iter_csv_records
 from fleetsleuth.functions.text import to_int
 from fleetsleuth.schemas import FIXED_LOG_COLUMNS, VIEWER_INT_COLUMNS, VIEWER_LOG_COLUMNS
-from fleetsleuth.session import send_small_batches
+from fleetsleuth.session import ARROW_BATCH_BYTES, send_small_batches
 from fleetsleuth.sources.files import host_of_file, path_below_host
 
 FIXED_HEADER = ",".join(f'"{c}"' for c in FIXED_LOG_COLUMNS)
@@ -32,12 +32,14 @@ _BATCH_RECORDS = 4096
 def _split_records(batches):
     """Arrow task body: one output row per data record of every input body.
 
-    Every input column other than ``body`` is copied onto each record.
+    Every input column other than ``body`` is copied onto each record.  Records
+    leave in batches that are small in bytes too, since messages can be long.
     """
     import pyarrow as pa
 
     schema = None
     cols: dict[str, list] = {}
+    size = 0
 
     def flush():
         batch = pa.RecordBatch.from_pydict(cols, schema=schema)
@@ -62,8 +64,10 @@ def _split_records(batches):
                     cols[name].append(meta[name][i])
                 cols["record_no"].append(no)
                 cols["fields"].append([None if v == "" else v for v in record])
-                if len(cols["record_no"]) >= _BATCH_RECORDS:
+                size += sum(map(len, record))
+                if len(cols["record_no"]) >= _BATCH_RECORDS or size >= ARROW_BATCH_BYTES:
                     yield flush()
+                    size = 0
     if schema is not None and cols["record_no"]:
         yield flush()
 
@@ -79,6 +83,7 @@ def _split_with_header(batches):
 
     schema = pa.schema([("export_id", pa.int64()), ("host", pa.string()), ("record_no", pa.int32()), ("names", pa.list_(pa.string())), ("fields", pa.list_(pa.string()))])
     rows = {name: [] for name in schema.names}
+    size = 0
     for batch in batches:
         for export_id, host, body in zip(batch.column("export_id").to_pylist(), batch.column("host").to_pylist(), batch.column("body")):
             layouts = {}
@@ -94,9 +99,11 @@ def _split_with_header(batches):
                 names, at = layouts[len(record)]
                 for name, value in zip(schema.names, (export_id, host, no, names, [record[i] or None for i in at])):
                     rows[name].append(value)
-                if len(rows["host"]) >= _BATCH_RECORDS:
+                size += sum(len(v) for v in record if v)
+                if len(rows["host"]) >= _BATCH_RECORDS or size >= ARROW_BATCH_BYTES:
                     yield pa.RecordBatch.from_pydict(rows, schema=schema)
                     rows = {name: [] for name in schema.names}
+                    size = 0
     yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
 

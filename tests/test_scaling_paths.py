@@ -137,3 +137,18 @@ def test_whole_files_are_sent_to_python_a_few_at_a_time(spark):
     exports = spark.range(40, numPartitions=1).select(F.col("id").alias("export_id"), F.repeat(F.lit("x"), 1_000_000).alias("body"))
     log_records(exports, carry=["export_id"])
     assert max(r.n for r in exports.mapInArrow(sizes, "n long").collect()) <= 5
+
+
+def test_long_messages_leave_python_a_few_at_a_time():
+    """Made-up logs whose messages have 100,000 characters each: a batch holds a few megabytes, not thousands of records."""
+    import pyarrow as pa
+
+    from fleetsleuth.session import ARROW_BATCH_BYTES
+    from fleetsleuth.sources.eventlogs import _split_records, _split_with_header
+
+    body = "Id,Message\n" + "".join(f"{i},{'x' * 100_000}\n" for i in range(150))
+    exports = pa.RecordBatch.from_pydict({"export_id": [1, 2], "host": ["h", "h"], "body": [body, body]})
+    for split, rows in ((_split_records, 300), (_split_with_header, 302)):
+        batches = list(split(iter([exports])))
+        assert sum(b.num_rows for b in batches) == rows
+        assert max(b.nbytes for b in batches) < 1.1 * ARROW_BATCH_BYTES
