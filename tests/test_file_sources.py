@@ -81,6 +81,31 @@ def test_timeline_fields_may_hold_pipes_quotes_and_line_breaks(spark):
     assert [(r.Date, r.Time, r.Desc, r.User, r.MACB) for r in rows] == [("2024-01-01", "10:00:00", 'a|"b"\r\nc', None, None), (None, " 1", "\\", "u", None)]
 
 
+def test_timeline_exports_are_read_once_each_by_its_own_header(spark):
+    base = tempfile.mkdtemp(prefix="mft-")
+    # made-up exports for the test: repeated and unknown names, blank lines, records of other lengths, no records at all
+    exports = {
+        "host=a/x": "Date|Time|User\n1|2|3\n\n|| \n4|5|6|7\n8\n", "host=a/empty": "", "host=a/header": "Date|Time\n",
+        "host=b/x": "\n\nUser|user|Date\n1|2|3\n", "host=b/y": "Date||Date\n1|2|3\n", "host=c/x": "Date|Time|User\nDate|Time|User\n1||\n",
+    }
+    for name, text in exports.items():
+        _write(os.path.join(base, name), text)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(batch)
+    spark.conf.set(batch, "2")
+    try:
+        df = read_timeline_csv(spark, base)
+        rows = sorted((r.host, r.src_file, r.src_line, r.Date, r.Time, r.User) for r in df.collect())
+    finally:
+        spark.conf.set(batch, old)
+    assert rows == [
+        ("a", "/x", 1, "1", "2", "3"), ("a", "/x", 2, None, None, " "), ("a", "/x", 3, "4", "5", "6"), ("a", "/x", 4, "8", None, None),
+        ("b", "/x", 1, "3", None, "1"), ("b", "/y", 1, "1", None, None), ("c", "/x", 1, "Date", "Time", "User"), ("c", "/x", 2, "1", None, None),
+    ]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "Exchange" not in plan
+
+
 def test_an_empty_log_folder_gives_an_empty_table(spark):
     from fleetsleuth.plans.eventlogs import consolidate_log_folder
 
