typed_log_store: cast only texts of digits to numbers when finding column types

Symptom: Finding the types of all columns took over half of the job's CPU time, and that grew with every value stored.
Evidence: The test for a number stood twice in one aggregation. Spark computes a repeated cast ahead for every value, also for those that the test for digits rules out, and each failed cast costs an exception. Over 427,299 records this stage took 40 s of task time; the same test standing once is cheap.
Fix: The test for a time no longer asks again whether the value is a number. No text is both, since a time has colons.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1149 -> 539 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 53 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6450 -> 1493 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 250 -> 69 s, peak JVM execution memory of a task 51 -> 51 MB; with hot keys, at 1 GB of input CPU 1518 -> 396 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 71 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -104,11 +104,12 @@ def column_types(records: DataFrame) -> DataFrame:
     value = F.col("value")
     number = value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull()
     time_like = F.octet_length(value).between(19, 22)  # no other length fits a time, and most values are no times
+    # The cast stands only once: Spark would compute a repeated one ahead for every text, where each failure is slow.
     cells = records.select("export_id", F.explode("cells").alias("name", "value"))
     files = cells.groupBy("name", "export_id").agg(
         F.count("value").alias("n"),
         F.count_if(number).alias("numbers"),
-        F.count_if(time_like & ~number & parse_event_time(value).isNotNull()).alias("times"),
+        F.count_if(time_like & parse_event_time(value).isNotNull()).alias("times"),
     )
     total = files.groupBy("name").agg(*[F.sum(c).alias(c) for c in ("n", "numbers", "times")], F.count_if(F.col("n") > 0).alias("n_files"))
     kind = F.when(F.col("n") == 0, "string").when(F.col("numbers") == F.col("n"), "bigint").when(F.col("times") == F.col("n"), "timestamp")

@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import re
 
+from fleetsleuth.operators.eventlogs import column_types
 from fleetsleuth.plans import eventlogs
 
 SCHEMA = "export_id long, host string, path string, exported_ts timestamp_ntz, body string"
@@ -35,6 +36,15 @@ def test_unknown_columns_and_types(spark, tmp_path):
     assert (stored[2]["When"], stored[3]["Message"]) == (dt.datetime(2024, 1, 2, 15, 4, 5), "a message without a name")
 
 
+def test_only_digits_are_cast_to_numbers(spark):
+    cells = [{"n": "-1", "digits": "9" * 20, "mixed": "2024-01-02 03:04:05", "none": None}, {"n": "0" * 21, "digits": "1", "mixed": "1234567890123456789", "none": None}, {}, None]
+    records = spark.createDataFrame([(1, c) for c in cells], "export_id long, cells map<string, string>")
+    types = column_types(records)
+    assert summary(types) == {"n": ("bigint", 1, 2), "digits": ("string", 1, 2), "mixed": ("string", 1, 2), "none": ("string", 0, 0)}
+    # A cast that stands twice is computed for every value, not only for those of digits.
+    assert types._jdf.queryExecution().optimizedPlan().toString().count("as bigint)") == 1
+
+
 def test_whole_table(spark, odd_dir):
     number, columns = re.compile(r"-?[0-9]+\Z"), {}
     time = re.compile(r"[0-9]{4}(-[0-9]{2}){2} [0-9:]{8}\Z|([0-9]{1,2}/){2}[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M\Z")
