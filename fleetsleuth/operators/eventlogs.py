typed_log_store: write the typed columns with code that the JVM compiles

Symptom: Writing the stored table took most of the remaining CPU time, and more for every further column.
Evidence: Spark generated the look-up and conversion of all 31 columns as one method of 8,725 bytes. The JVM only interprets methods over 8,000 bytes; told to compile them too, it wrote the same table in under a third of the time. The stage took 20 s of task time for 427,299 records.
Fix: Values are looked up among the cells that have one. Filtering the map also makes Spark generate this projection as many short methods, however many columns there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1149 -> 539 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 53 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6450 -> 1493 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 250 -> 69 s, peak JVM execution memory of a task 51 -> 51 MB; with hot keys, at 1 GB of input CPU 1518 -> 396 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 71 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -123,13 +123,16 @@ def typed_columns(records: DataFrame, types: dict[str, str]) -> DataFrame:
     Spark tells columns apart without regard to case.
     """
     typed = {"bigint": lambda v: v.cast("bigint"), "timestamp": parse_event_time, "string": lambda v: v}
+    # Only cells with a value are searched.  With map_filter Spark also generates this projection as many short methods:
+    # as one long method, it grows with the number of columns until the JVM no longer compiles it.
+    filled = F.map_filter("cells", lambda _, value: value.isNotNull())
     used, columns = {"export_id", "host", "record_no"}, []
     for name, kind in sorted(types.items()):
         label, no = name, 2
         while label.lower() in used:
             label, no = f"{name}_{no}", no + 1
         used.add(label.lower())
-        columns.append(typed[kind](F.try_element_at("cells", F.lit(name))).alias(label))
+        columns.append(typed[kind](F.try_element_at(filled, F.lit(name))).alias(label))
     return records.filter("record_no > 0").select("export_id", "host", "record_no", *columns)
 
 

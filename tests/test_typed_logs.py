@@ -7,7 +7,7 @@ import datetime as dt
 import io
 import re
 
-from fleetsleuth.operators.eventlogs import column_types
+from fleetsleuth.operators.eventlogs import column_types, typed_columns
 from fleetsleuth.plans import eventlogs
 
 SCHEMA = "export_id long, host string, path string, exported_ts timestamp_ntz, body string"
@@ -45,6 +45,22 @@ def test_only_digits_are_cast_to_numbers(spark):
     assert types._jdf.queryExecution().optimizedPlan().toString().count("as bigint)") == 1
 
 
+def test_many_columns_are_read_by_methods_short_enough_to_compile(spark, capsys):
+    names = [f"c{i:02}" for i in range(60)]
+    kinds = {name: ("string", "bigint", "timestamp")[i % 3] for i, name in enumerate(names)}
+    value = {"string": "", "bigint": "-7", "timestamp": "1/2/2024 3:04:05 PM"}
+    full = {name: value[kind] for name, kind in kinds.items()}
+    cells = [full, {**full, "c01": None, "c02": None}, {"c00": "x", "other": "y"}, {}, None]
+    records = spark.createDataFrame([(1, "h", no, c) for no, c in enumerate([full, *cells])], "export_id long, host string, record_no int, cells map<string, string>")
+    typed = typed_columns(records, kinds)
+    found = [(r.record_no, r.c00, r.c01, r.c02, r.c58) for r in typed.orderBy("record_no").collect()]
+    number, time = -7, dt.datetime(2024, 1, 2, 15, 4, 5)
+    assert found == [(1, "", number, time, number), (2, "", None, None, number), (3, "x", None, None, None), (4, None, None, None, None), (5, None, None, None, None)]
+    typed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)
+    assert all(int(size) < 8000 for size in sizes)  # the JVM interprets longer methods
+
+
 def test_whole_table(spark, odd_dir):
     number, columns = re.compile(r"-?[0-9]+\Z"), {}
     time = re.compile(r"[0-9]{4}(-[0-9]{2}){2} [0-9:]{8}\Z|([0-9]{1,2}/){2}[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M\Z")
